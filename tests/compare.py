@@ -1,0 +1,80 @@
+"""Comparing a Spark result with a DuckDB statement over the same tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ("transactions", "product_metadata", "consumer_insights", "geography_occasion",
+          "competitor_pricing")
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return v
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return v.item()
+        except Exception:
+            return v
+    return v
+
+
+def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
+    return [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
+
+
+def _close(a, b, rel: float, abs_: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+        except (TypeError, ValueError):
+            return False
+    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        return pd.Timestamp(a) == pd.Timestamp(b)
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+
+def compare(spark_df, con, sql: str, ordered: bool = False, rel: float = 1e-9,
+            abs_: float = 1e-9) -> list[str]:
+    """Differences between the Spark rows and the SQL rows (empty when equal)."""
+    got = spark_df.toPandas()
+    want = con.execute(sql).fetchdf()
+    cols = list(spark_df.columns)
+    problems = []
+    if sorted(cols) != sorted(want.columns):
+        return [f"columns differ: spark {cols} vs sql {list(want.columns)}"]
+    a, b = rows_of(got, cols), rows_of(want, cols)
+    if len(a) != len(b):
+        problems.append(f"row count {len(a)} vs {len(b)}")
+    if not ordered:
+        a, b = sorted(a, key=_sort_key), sorted(b, key=_sort_key)
+    for i, (x, y) in enumerate(zip(a, b)):
+        if not all(_close(u, v, rel, abs_) for u, v in zip(x, y)):
+            problems.append(f"row {i}: spark {x} vs sql {y}")
+            if len(problems) > 5:
+                break
+    return problems
