@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import clamp, exact_mean, exact_sum, round_half_away
 from pricewise.operators.order_stats import ceil_rank, discrete_percentiles, select_kth
+from pricewise.sources.store import cut_lineage
 
 
 def _sort_key(cols: list[str]) -> Column:
@@ -45,8 +46,9 @@ def trim_price_outliers(master: DataFrame, unit: list[str] | None = None,
     unit = unit or ["product_id"]
     keep = keep or ["product_id", "category", "order_id", "price", "quantity"]
     rows = master.select(*dict.fromkeys(unit + keep))
-    bounds = discrete_percentiles(rows, unit, "price", {"p5": cfg.trim_low, "p95": cfg.trim_high},
-                                  big_group_rows=cfg.big_group_rows)
+    bounds = cut_lineage(discrete_percentiles(
+        rows, unit, "price", {"p5": cfg.trim_low, "p95": cfg.trim_high},
+        big_group_rows=cfg.big_group_rows))
     return (rows.join(bounds, unit, "inner")
             .where((F.col("price") >= F.col("p5")) & (F.col("price") <= F.col("p95")))
             .select(*dict.fromkeys(keep + unit), "p5", "p95"))
@@ -63,7 +65,7 @@ def band_cuts(trimmed: DataFrame, unit: list[str], order_cols: list[str],
     """
     k = cfg.n_bands
     keyed = trimmed.select(*unit, _sort_key(order_cols).alias("_key"))
-    counts = keyed.groupBy(*unit).agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(keyed.groupBy(*unit).agg(F.count(F.lit(1)).alias("n")))
     base, rem = F.floor(F.col("n") / F.lit(k)), F.col("n") % F.lit(k)
     targets = counts.select(
         *unit, "n",
@@ -84,10 +86,10 @@ def price_bands(trimmed: DataFrame, unit: list[str] | None = None,
     order_cols = order_cols or ["price", "order_id"]
     cols = trimmed.columns
     cuts = band_cuts(trimmed, unit, order_cols, cfg)
-    wide = cuts.groupBy(*unit).agg(*[
+    wide = cut_lineage(cuts.groupBy(*unit).agg(*[
         F.max(F.when(F.col("cut") == b, F.struct(F.col("cut_key").alias("key"),
                                                  F.col("cut_take").alias("take")))).alias(f"_c{b}")
-        for b in range(1, cfg.n_bands)])
+        for b in range(1, cfg.n_bands)]))
     keyed = trimmed.join(wide, unit, "inner").withColumn("_key", _sort_key(order_cols))
     is_tie = None
     for b in range(1, cfg.n_bands):

@@ -29,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewise.sources.store import cut_lineage
+
 _KEY, _N, _SPLITS, _BUCKET = "_os_key", "_os_n", "_os_splits", "_os_bucket"
 _GROUP0 = "_os_group"
 # Binary search depth; split arrays are capped below 2 ** _LEVELS.
@@ -45,7 +47,8 @@ def ceil_rank(n: Column, num: int, den: int) -> Column:
 
 def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
                targets: DataFrame, rank_col: str = "rank", *,
-               big_group_rows: int = 2_000_000, counts: DataFrame | None = None) -> DataFrame:
+               big_group_rows: int = 2_000_000, counts: DataFrame | None = None,
+               weight: str | None = None) -> DataFrame:
     """For every target (group, rank) row, the key at that 1-based rank.
 
     `rows` holds the group columns and the key (any orderable type, structs
@@ -55,6 +58,11 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
     * `value`: the key at that rank in ascending order;
     * `value_before`: rows of the group whose key is strictly smaller;
     * `value_copies`: rows of the group whose key equals `value`.
+
+    With `weight`, each input row stands for that many rows (a histogram of
+    distinct keys with their counts, which is how percentiles of a value
+    with few distinct levels are computed cheaply). The result is a small
+    table, one row per target, checkpointed so later plans read it as a leaf.
     """
     key = F.col(key) if isinstance(key, str) else key
     spark_rows = rows
@@ -63,10 +71,11 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
         spark_rows = spark_rows.withColumn(_GROUP0, F.lit(0))
         targets = targets.withColumn(_GROUP0, F.lit(0))
         g = [_GROUP0]
-    r = spark_rows.select(*g, key.alias(_KEY))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    r = spark_rows.select(*g, key.alias(_KEY), w.alias("_os_w"))
 
     if counts is None:
-        counts = r.groupBy(*g).agg(F.count(F.lit(1)).alias(_N))
+        counts = r.groupBy(*g).agg(F.sum("_os_w").alias(_N))
     else:
         if not group_cols:
             counts = counts.withColumn(_GROUP0, F.lit(0))
@@ -93,22 +102,23 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
     # Binary lifting: the count of split points <= key, one lambda per row.
     steps = F.array(*[F.lit(1 << level) for level in reversed(range(_LEVELS))])
     rb = rb.withColumn(_BUCKET, F.when(size == 0, F.lit(0)).otherwise(F.aggregate(steps, F.lit(0), lift)))
-    rb = rb.select(*g, _BUCKET, _KEY)
+    rb = rb.select(*g, _BUCKET, _KEY, "_os_w")
 
     # Rows per bucket and the running count over a group's buckets.
     wb = Window.partitionBy(*g).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = (rb.groupBy(*g, _BUCKET).agg(F.count(F.lit(1)).alias("_os_bn"))
+    per_bucket = (rb.groupBy(*g, _BUCKET).agg(F.sum("_os_w").alias("_os_bn"))
                   .withColumn("_os_through", F.sum("_os_bn").over(wb))
                   .withColumn("_os_bbefore", F.col("_os_through") - F.col("_os_bn")))
     located = (targets.join(per_bucket, g, "inner")
                .where((F.col(rank_col) > F.col("_os_bbefore")) & (F.col(rank_col) <= F.col("_os_through")))
                .drop("_os_bn", "_os_through"))
+    located = cut_lineage(located)
 
     # Histogram of distinct keys inside the target buckets only.
     wanted = located.select(*g, _BUCKET).distinct()
     wk = Window.partitionBy(*g, _BUCKET).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
     hist = (rb.join(wanted, g + [_BUCKET], "left_semi")
-            .groupBy(*g, _BUCKET, _KEY).agg(F.count(F.lit(1)).alias("_os_c"))
+            .groupBy(*g, _BUCKET, _KEY).agg(F.sum("_os_w").alias("_os_c"))
             .withColumn("_os_ct", F.sum("_os_c").over(wk))
             .withColumn("_os_cb", F.col("_os_ct") - F.col("_os_c")))
     local = F.col(rank_col) - F.col("_os_bbefore")
@@ -120,7 +130,7 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
            .drop(_BUCKET, _KEY, "_os_bbefore", "_os_c", "_os_ct", "_os_cb"))
     if _GROUP0 in out.columns:
         out = out.drop(_GROUP0)
-    return out
+    return cut_lineage(out)
 
 
 def discrete_percentiles(rows: DataFrame, group_cols: list[str], value: str,
@@ -132,15 +142,18 @@ def discrete_percentiles(rows: DataFrame, group_cols: list[str], value: str,
     nulls when there are no rows).
     """
     g = list(group_cols)
-    base = rows.select(*g, F.col(value).alias("_os_v")).where(F.col("_os_v").isNotNull())
-    counts = base.groupBy(*g).agg(F.count(F.lit(1)).alias(_N)) if g else \
-        base.agg(F.count(F.lit(1)).alias(_N)).where(F.col(_N) > 0)
+    # Histogram of distinct values per group (combined map-side), then select on it.
+    base = (rows.select(*g, F.col(value).alias("_os_v")).where(F.col("_os_v").isNotNull())
+            .groupBy(*g, "_os_v").agg(F.count(F.lit(1)).alias("_os_cnt")))
+    counts = base.groupBy(*g).agg(F.sum("_os_cnt").alias(_N)) if g else \
+        base.agg(F.sum("_os_cnt").alias(_N)).where(F.col(_N) > 0)
+    counts = cut_lineage(counts)
     targets = None
     for name, (num, den) in probs.items():
         t = counts.select(*g, F.lit(name).alias("_os_name"), ceil_rank(F.col(_N), num, den).alias("rank"))
         targets = t if targets is None else targets.unionByName(t)
     picked = select_kth(base, g, "_os_v", targets, "rank",
-                        big_group_rows=big_group_rows, counts=counts)
+                        big_group_rows=big_group_rows, counts=counts, weight="_os_cnt")
     aggs = [F.max(F.when(F.col("_os_name") == F.lit(name), F.col("value"))).alias(name) for name in probs]
     if g:
         return picked.groupBy(*g).agg(*aggs)

@@ -64,3 +64,18 @@ class TableStore:
         jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS"))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint a small intermediate result and return it as a plan leaf.
+
+    Used for per-group results (percentile bounds, band cut keys) that many
+    later steps read: without it every reader would carry, and re-run, the
+    whole plan that produced them. The checkpoint goes to the session's
+    checkpoint folder (set to <storage root>/checkpoints only when the
+    session names none).
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(storage_root(df.sparkSession), NAMESPACE, "checkpoints"))
+    return df.checkpoint(eager=True)
