@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT, PricingConfig
-from pricewise.operators import cleaning, demand, elasticity, insights, signals as sig
-from pricewise.plans import recommend
+from pricewise.operators import cleaning, demand, diagnostics, elasticity, insights, signals as sig
+from pricewise.plans import recommend, refresh
 from pricewise.plans.run import PricingRun
+from pricewise.sources.store import TableStore
 
 
 def _run(spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT) -> PricingRun:
@@ -286,3 +287,111 @@ def corrected_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations with every opt-in correction switched on."""
     run = _run(spark, data_dir, DEFAULT.corrected())
     return recommend.price_recommendations(_signals(run), run.cfg)
+
+
+# Diagnostics -----------------------------------------------------------------
+
+def _recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_recommendations(spark, data_dir)
+
+
+def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended products per elasticity class."""
+    return diagnostics.label_counts(_recommendations(spark, data_dir), "elasticity_class")
+
+
+def action_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended products per pricing action."""
+    return diagnostics.label_counts(_recommendations(spark, data_dir), "action")
+
+
+def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended products per risk label."""
+    return diagnostics.label_counts(_recommendations(spark, data_dir), "risk_level")
+
+
+def elasticity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of elasticity over all recommendations."""
+    return diagnostics.elasticity_summary(_recommendations(spark, data_dir))
+
+
+def recommendation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current and projected revenue and units over all recommendations."""
+    return diagnostics.recommendation_totals(_recommendations(spark, data_dir))
+
+
+def category_recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and revenue impact per category and action."""
+    return diagnostics.category_recommendation_summary(_recommendations(spark, data_dir))
+
+
+def deep_cut_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations that cut the price by more than 20%."""
+    return diagnostics.deep_cut_review(_recommendations(spark, data_dir))
+
+
+def cliff_below_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose demand cliff lies below their current price."""
+    run = _run(spark, data_dir)
+    current = sig.current_metrics(sig.product_metrics(run.master))
+    cliffs = demand.demand_cliff(demand.band_volume_change(demand.demand_bands(run.master, run.cfg)), run.cfg)
+    return diagnostics.cliff_below_current_price(current, cliffs)
+
+
+def missing_estimate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined products with no elasticity estimate, with the counts that explain why."""
+    run = _run(spark, data_dir)
+    current = sig.current_metrics(sig.product_metrics(run.master))
+    trimmed = elasticity.trim_price_outliers(run.master, cfg=run.cfg)
+    return diagnostics.missing_estimate_products(current, run.model, run.master, trimmed)
+
+
+def competitor_sku_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations and price range per competitor SKU."""
+    return diagnostics.competitor_sku_stats(_run(spark, data_dir).raw("competitor_pricing"))
+
+
+def repeated_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys repeated in buyer profiles or order geography."""
+    run = _run(spark, data_dir)
+    return diagnostics.repeated_dimension_keys(run.raw("consumer_insights"), run.raw("geography_occasion"))
+
+
+def unmatched_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogued clean orders without a profile or geography row."""
+    run = _run(spark, data_dir)
+    return diagnostics.unmatched_dimension_keys(run.clean_transactions, run.clean_products,
+                                                run.clean_consumers, run.clean_geography)
+
+
+def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order rows that do not reach the joined table, written to the quarantine table."""
+    run = _run(spark, data_dir)
+    rejected = diagnostics.rejected_orders(run.raw("transactions"), run.raw("product_metadata"), run.cfg)
+    return run.store.save(rejected, "quarantine_orders")
+
+
+def order_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows lost per reason, and rows kept."""
+    run = _run(spark, data_dir)
+    return diagnostics.order_rejection_report(run.raw("transactions"), run.raw("product_metadata"), run.cfg)
+
+
+# Ingest, export, refresh -------------------------------------------------------
+
+def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five raw inputs with their declared schemas; rows stored per table."""
+    return refresh.ingest_raw_tables(spark, data_dir, _run(spark, data_dir).store)
+
+
+def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the recommendations as CSV and return the rows read back."""
+    run = _run(spark, data_dir)
+    return refresh.export_recommendations(
+        spark, price_recommendations(spark, data_dir), run.store.path("exports/price_recommendations_csv"))
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job: ingest, joined table, model, reports, export; returns the recommendations."""
+    run = _run(spark, data_dir)
+    return refresh.full_refresh(spark, data_dir, run.cfg, TableStore(spark, run.store_scope + "-refresh"))

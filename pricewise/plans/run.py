@@ -53,7 +53,8 @@ class PricingRun:
         self.data_dir = data_dir
         self.cfg = cfg
         self.fmt = fmt
-        self.store = store or TableStore(spark, _scope_for(data_dir, cfg))
+        self.store_scope = _scope_for(data_dir, cfg)
+        self.store = store or TableStore(spark, self.store_scope)
 
     @classmethod
     def shared(cls, spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT) -> "PricingRun":

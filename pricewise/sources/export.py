@@ -28,6 +28,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export written by `write_csv` with the given schema."""
+    """Read an export written by `write_csv` with the given schema.
+
+    An unquoted empty field is null and a quoted "" is the empty string. The
+    reader's null marker is set to a character that never occurs in text,
+    because with the default ("") a quoted "" would also read as null.
+    """
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
+            .option("nullValue", "\u0000")
             .option("mode", "FAILFAST").csv(path))
