@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise import streaming
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.operators import cleaning, demand, diagnostics, elasticity, insights, signals as sig
 from pricewise.plans import recommend, refresh
@@ -395,3 +396,34 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: ingest, joined table, model, reports, export; returns the recommendations."""
     run = _run(spark, data_dir)
     return refresh.full_refresh(spark, data_dir, run.cfg, TableStore(spark, run.store_scope + "-refresh"))
+
+
+# Streams -----------------------------------------------------------------------
+
+def _dims(run: PricingRun) -> dict[str, DataFrame]:
+    return {"products": run.clean_products, "consumers": run.clean_consumers,
+            "geography": run.clean_geography}
+
+
+def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed cleaned continuously; the result once everything is consumed."""
+    run = _run(spark, data_dir)
+    return streaming.clean_orders_stream(spark, data_dir, run.store, run.cfg)
+
+
+def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category performance maintained as orders stream in."""
+    run = _run(spark, data_dir)
+    return streaming.category_revenue_stream(spark, data_dir, run.store, _dims(run), run.cfg)
+
+
+def stream_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue and units per category over event time, late rows included."""
+    run = _run(spark, data_dir)
+    return streaming.daily_category_revenue_stream(spark, data_dir, run.store, _dims(run), run.cfg)
+
+
+def stream_competitor_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-wide competitor price statistics maintained from the observation stream."""
+    run = _run(spark, data_dir)
+    return streaming.competitor_market_stream(spark, data_dir, run.store, run.cfg)

@@ -51,7 +51,8 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
                weight: str | None = None) -> DataFrame:
     """For every target (group, rank) row, the key at that 1-based rank.
 
-    `rows` holds the group columns and the key (any orderable type, structs
+    `counts` (group columns and `n` or `_os_n`), when given, must be a
+    materialised table. `rows` holds the group columns and the key (any orderable type, structs
     included); `targets` holds the group columns, `rank_col` (1 <= rank <= n)
     and any other columns, which are kept. Added columns:
 
@@ -75,12 +76,46 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
     r = spark_rows.select(*g, key.alias(_KEY), w.alias("_os_w"))
 
     if counts is None:
-        counts = r.groupBy(*g).agg(F.sum("_os_w").alias(_N))
+        counts = cut_lineage(r.groupBy(*g).agg(F.sum("_os_w").alias(_N)))
     else:
+        # Callers pass counts they already materialised (their targets derive from them).
         if not group_cols:
             counts = counts.withColumn(_GROUP0, F.lit(0))
         counts = counts.select(*g, F.col(_N) if _N in counts.columns else F.col("n").alias(_N))
 
+    # One number decides the plan: with no group above big_group_rows, a single
+    # window over each group's histogram (bounded by big_group_rows rows) is enough.
+    largest = counts.agg(F.max(_N)).first()[0]
+    if largest is None or largest <= big_group_rows:
+        out = _select_in_histograms(r, g, targets, rank_col)
+    else:
+        out = _select_with_splits(r, g, targets, rank_col, counts, big_group_rows)
+    if _GROUP0 in out.columns:
+        out = out.drop(_GROUP0)
+    return cut_lineage(out)
+
+
+def _histogram_ranks(hist_rows: DataFrame, part: list[str]) -> DataFrame:
+    """Distinct keys with their weight and the running weight over `part`, ascending."""
+    wk = Window.partitionBy(*part).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
+    return (hist_rows.groupBy(*part, _KEY).agg(F.sum("_os_w").alias("_os_c"))
+            .withColumn("_os_ct", F.sum("_os_c").over(wk))
+            .withColumn("_os_cb", F.col("_os_ct") - F.col("_os_c")))
+
+
+def _select_in_histograms(r: DataFrame, g: list[str], targets: DataFrame, rank_col: str) -> DataFrame:
+    hist = _histogram_ranks(r, g)
+    rank = F.col(rank_col)
+    return (targets.join(hist, g, "inner")
+            .where((rank > F.col("_os_cb")) & (rank <= F.col("_os_ct")))
+            .withColumn("value", F.col(_KEY))
+            .withColumn("value_before", F.col("_os_cb"))
+            .withColumn("value_copies", F.col("_os_c"))
+            .drop(_KEY, "_os_c", "_os_ct", "_os_cb"))
+
+
+def _select_with_splits(r: DataFrame, g: list[str], targets: DataFrame, rank_col: str,
+                        counts: DataFrame, big_group_rows: int) -> DataFrame:
     # Split points for the large groups only; about 4 per big_group_rows rows.
     large = counts.where(F.col(_N) > F.lit(big_group_rows)).withColumn(
         "_os_s", F.least(F.lit(_MAX_SPLITS).cast("long"),
@@ -128,9 +163,7 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
            .withColumn("value_before", F.col("_os_bbefore") + F.col("_os_cb"))
            .withColumn("value_copies", F.col("_os_c"))
            .drop(_BUCKET, _KEY, "_os_bbefore", "_os_c", "_os_ct", "_os_cb"))
-    if _GROUP0 in out.columns:
-        out = out.drop(_GROUP0)
-    return cut_lineage(out)
+    return out
 
 
 def discrete_percentiles(rows: DataFrame, group_cols: list[str], value: str,

@@ -105,7 +105,9 @@ class PricingRun:
     @cached_property
     def model(self) -> DataFrame:
         """The elasticity model, written to the store (replacing any earlier one) and read back."""
-        return self.store.save(elasticity.product_elasticity(self.master, self.cfg), "product_elasticity")
+        model = self.store.save(elasticity.product_elasticity(self.master, self.cfg), "product_elasticity")
+        model.createOrReplaceTempView("product_elasticity")
+        return model
 
     def publish_views(self) -> None:
         """Register the cleaned tables and the joined table by name for SQL."""
@@ -115,4 +117,3 @@ class PricingRun:
         self.clean_geography.createOrReplaceTempView("clean_geography_occasion")
         self.competitor_means.createOrReplaceTempView("clean_competitor_pricing")
         self.master.createOrReplaceTempView("master_view")
-        self.model.createOrReplaceTempView("product_elasticity")

@@ -15,6 +15,7 @@ Nothing is written to a folder the session does not name.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,15 +68,17 @@ class TableStore:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint a small intermediate result and return it as a plan leaf.
-
-    Used for per-group results (percentile bounds, band cut keys) that many
-    later steps read: without it every reader would carry, and re-run, the
-    whole plan that produced them. The checkpoint goes to the session's
-    checkpoint folder (set to <storage root>/checkpoints only when the
-    session names none).
+    """Write a small intermediate result as Parquet in the shared folder and read it back.
+
+    Used for per-group results (group counts, percentile bounds, band cut
+    keys) that many later steps read: without it every reader would carry,
+    and re-run, the whole plan that produced them. One write job cuts the
+    lineage, and the Parquet files give the planner exact sizes, so such
+    tables can be broadcast on their measured size. Files go to
+    <storage root>/pricewise/work/<application id>/<unique name>.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(storage_root(df.sparkSession), NAMESPACE, "checkpoints"))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(storage_root(spark), NAMESPACE, "work",
+                        spark.sparkContext.applicationId, uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
