@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pricewise import streaming
 from pricewise.config import DEFAULT, PricingConfig
-from pricewise.operators import cleaning, demand, diagnostics, elasticity, insights, signals as sig
+from pricewise.operators import approx, cleaning, demand, diagnostics, elasticity, insights, regression
+from pricewise.operators import signals as sig
 from pricewise.plans import recommend, refresh
 from pricewise.plans.run import PricingRun
 from pricewise.sources.store import TableStore
@@ -427,3 +428,46 @@ def stream_competitor_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide competitor price statistics maintained from the observation stream."""
     run = _run(spark, data_dir)
     return streaming.competitor_market_stream(spark, data_dir, run.store, run.cfg)
+
+
+# Approximate variants and statistical checks ----------------------------------
+
+def approx_market_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based quartiles of competitor SKU means."""
+    run = _run(spark, data_dir)
+    return approx.approx_market_quartiles(run.competitor_means, run.cfg)
+
+
+def approx_category_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category performance with sketch-based distinct order counts."""
+    return approx.approx_category_orders(_run(spark, data_dir).master)
+
+
+def approx_persona_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persona spend with sketch-based distinct buyer counts."""
+    return approx.approx_persona_customers(_run(spark, data_dir).master)
+
+
+def approx_trimmed_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product elasticity with sketch-based percentile trimming."""
+    run = _run(spark, data_dir)
+    return approx.approx_trimmed_elasticity(run.master, run.cfg)
+
+
+def approx_elasticity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elasticity summary with sketch-based quartiles."""
+    return diagnostics.elasticity_summary(_recommendations(spark, data_dir),
+                                          approx_accuracy=approx.QUANTILE_ACCURACY)
+
+
+def loglog_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product least-squares fit of ln quantity on ln price."""
+    return regression.loglog_demand_regression(_run(spark, data_dir).master)
+
+
+def bootstrap_elasticity_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap confidence interval of each modelled product's elasticity."""
+    run = _run(spark, data_dir)
+    trimmed = elasticity.trim_price_outliers(run.master, cfg=run.cfg)
+    banded = elasticity.price_bands(trimmed, cfg=run.cfg)
+    return regression.bootstrap_elasticity_interval(banded, run.cfg)

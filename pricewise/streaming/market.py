@@ -13,11 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise import schemas
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import exact_mean
 from pricewise.operators.order_stats import discrete_percentiles
 from pricewise.sources.store import TableStore
+from pricewise.streaming.orders import table_stream
 
 
 def competitor_market_stream(spark: SparkSession, data_dir: str, store: TableStore,
@@ -25,11 +25,8 @@ def competitor_market_stream(spark: SparkSession, data_dir: str, store: TableSto
     """One row: SKUs with a valid price, mean of SKU means, and the discrete quartiles."""
     base = store.path("streams/competitor_market")
     changelog = os.path.join(base, "changelog")
-    reader = spark.readStream.schema(schemas.COMPETITOR_PRICING).option("pathGlobFilter", "competitor_pricing*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     valid = F.when(F.col("price") > 0, F.col("price"))
-    totals = reader.parquet(data_dir).groupBy("competitor_product_id").agg(
+    totals = table_stream(spark, data_dir, "competitor_pricing", files_per_batch).groupBy("competitor_product_id").agg(
         F.sum(valid.cast("decimal(38,6)")).alias("price_sum"), F.count(valid).alias("valid_n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

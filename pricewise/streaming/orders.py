@@ -39,13 +39,25 @@ from pricewise.sources.store import TableStore
 TX_COLUMNS = [f.name for f in schemas.TRANSACTIONS.fields]
 
 
-def transactions_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw order feed as a stream of the folder's transactions file(s), in file order."""
-    reader = (spark.readStream.schema(schemas.TRANSACTIONS)
-              .option("pathGlobFilter", "transactions*.parquet"))
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A raw table read as a stream, file by file in arrival order.
+
+    `<data_dir>/<name>.parquet` may be a folder of Parquet files (new files
+    are picked up as they land) or a single file; files named
+    `<name>*.parquet` directly in `data_dir` are then the feed.
+    """
+    reader = spark.readStream.schema(schemas.RAW_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    folder = os.path.join(data_dir, f"{name}.parquet")
+    if os.path.isdir(folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+
+
+def transactions_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw order feed as a stream."""
+    return table_stream(spark, data_dir, "transactions", files_per_batch)
 
 
 def kept_row_updates(stream: DataFrame) -> DataFrame:

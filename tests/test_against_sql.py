@@ -1,0 +1,43 @@
+"""Every job with a DuckDB statement returns the same rows as that statement."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import compare, duck
+from pricewise import duckdb_sql, jobs
+
+ORDERED = {"category_performance", "persona_spend", "top_states", "occasion_volume",
+           "competitor_benchmark", "price_recommendations", "most_sensitive_products",
+           "export_recommendations", "full_refresh_run", "class_distribution",
+           "action_distribution", "risk_distribution"}
+
+NAMES = sorted(n.lower() for n in dir(duckdb_sql)
+               if n.isupper() and not n.endswith("_CTES") and not n.endswith("_CTE")
+               and n not in ("RECOMMENDATION_COLUMNS",) and hasattr(jobs, n.lower()))
+
+
+@pytest.fixture(scope="module")
+def con_sf001(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_sql_sf001(spark, sf001, con_sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    problems = compare(df, con_sf001, getattr(duckdb_sql, name.upper()), ordered=name in ORDERED)
+    assert not problems, problems
+
+
+ODD_NAMES = ["dedup_orders", "clean_transactions", "clean_product_metadata", "clean_geography_occasion",
+             "clean_consumer_insights", "build_master_view", "price_bands", "fit_product_elasticity",
+             "elasticity_by_category", "price_recommendations", "rejected_orders", "order_rejection_report",
+             "repeated_dimension_keys", "unmatched_dimension_keys", "export_recommendations",
+             "stream_category_revenue", "loglog_demand_regression", "missing_estimate_products"]
+
+
+@pytest.mark.parametrize("name", ODD_NAMES)
+def test_job_matches_sql_odd(spark, odd_dir, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    problems = compare(df, duck(odd_dir), getattr(duckdb_sql, name.upper()), ordered=name in ORDERED)
+    assert not problems, problems
