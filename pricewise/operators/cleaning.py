@@ -45,9 +45,18 @@ def dedup_orders(tx: DataFrame, key: str = "order_id", order: list[str] | None =
 
 
 def valid_order(cfg: PricingConfig = DEFAULT) -> Column:
-    """0 < price < max_price and quantity > 0; a null in either fails."""
+    """0 < price < max_price and quantity > 0 (null when either is null).
+
+    As a filter, null drops the row; kept plain so the Parquet scan gets the
+    comparisons pushed down.
+    """
     price, qty = F.col("price"), F.col("quantity")
-    return (F.coalesce((price > 0) & (price < F.lit(cfg.max_price)) & (qty > 0), F.lit(False)))
+    return (price > 0) & (price < F.lit(cfg.max_price)) & (qty > 0)
+
+
+def is_valid_order(cfg: PricingConfig = DEFAULT) -> Column:
+    """valid_order as a true/false flag: a null price or quantity is invalid."""
+    return F.coalesce(valid_order(cfg), F.lit(False))
 
 
 def filter_valid_orders(tx: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:

@@ -152,7 +152,7 @@ def rejected_orders(tx: DataFrame, products: DataFrame, cfg: PricingConfig = DEF
         is_kept = same if is_kept is None else (is_kept & same)
     catalog = products.select(F.col("product_id").alias("_cat_id")).distinct()
     joined = joined.withColumn("_is_kept", is_kept)
-    valid = cleaning.valid_order(cfg)
+    valid = cleaning.is_valid_order(cfg)
     with_cat = joined.join(catalog, joined["product_id"] == catalog["_cat_id"], "left")
     kept_reason = (F.when(~valid, F.lit("invalid_price_or_quantity"))
                    .when(F.col("_cat_id").isNull(), F.lit("unknown_product")))
@@ -185,7 +185,7 @@ def order_rejection_report(tx: DataFrame, products: DataFrame, cfg: PricingConfi
     with_cat = valid.join(catalog.withColumn("_in", F.lit(True)), "product_id", "left")
     per_order = deduped.agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count(F.when(cleaning.valid_order(cfg), F.lit(1))).alias("valid"))
+        F.count(F.when(cleaning.is_valid_order(cfg), F.lit(1))).alias("valid"))
     matched = with_cat.agg(F.count(F.when(F.col("_in"), F.lit(1))).alias("matched"))
     one = total.crossJoin(per_order).crossJoin(matched)
     return one.select(F.explode(F.array(
