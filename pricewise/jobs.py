@@ -227,8 +227,7 @@ def competitor_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signals(run: PricingRun) -> DataFrame:
-    return recommend.signal_inputs(run.master, run.clean_products, run.model,
-                                   run.competitor_means, run.cfg)
+    return run.signals
 
 
 def pricing_signals(spark: SparkSession, data_dir: str) -> DataFrame:

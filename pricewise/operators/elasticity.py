@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import clamp, exact_mean, exact_sum, round_half_away
-from pricewise.operators.order_stats import ceil_rank, discrete_percentiles, select_kth
+from pricewise.operators.order_stats import discrete_percentiles, select_kth
 from pricewise.sources.store import cut_lineage
 
 
@@ -46,9 +46,9 @@ def trim_price_outliers(master: DataFrame, unit: list[str] | None = None,
     unit = unit or ["product_id"]
     keep = keep or ["product_id", "category", "order_id", "price", "quantity"]
     rows = master.select(*dict.fromkeys(unit + keep))
-    bounds = cut_lineage(discrete_percentiles(
-        rows, unit, "price", {"p5": cfg.trim_low, "p95": cfg.trim_high},
-        big_group_rows=cfg.big_group_rows))
+    # A small pivot over the stored selection: one row per unit.
+    bounds = discrete_percentiles(rows, unit, "price", {"p5": cfg.trim_low, "p95": cfg.trim_high},
+                                  big_group_rows=cfg.big_group_rows)
     return (rows.join(bounds, unit, "inner")
             .where((F.col("price") >= F.col("p5")) & (F.col("price") <= F.col("p95")))
             .select(*dict.fromkeys(keep + unit), "p5", "p95"))
@@ -62,21 +62,39 @@ def band_cuts(trimmed: DataFrame, unit: list[str], order_cols: list[str],
     the cut after band b is at rank c_b = b * (n // k) + min(b, n % k).
     Columns: unit..., cut (1-based), cut_key, cut_take (rows equal to cut_key
     that still belong to band `cut`).
+
+    Two levels keep the work small: the price at each cut comes from the
+    unit's price histogram (partial aggregation), and only the rows at those
+    few boundary prices are ranked by the remaining sort columns.
     """
     k = cfg.n_bands
-    keyed = trimmed.select(*unit, _sort_key(order_cols).alias("_key"))
-    counts = cut_lineage(keyed.groupBy(*unit).agg(F.count(F.lit(1)).alias("n")))
+    price_col, rest = order_cols[0], order_cols[1:]
+    hist = trimmed.groupBy(*unit, price_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = cut_lineage(hist.groupBy(*unit).agg(F.sum("_cnt").alias("n")))
     base, rem = F.floor(F.col("n") / F.lit(k)), F.col("n") % F.lit(k)
     targets = counts.select(
-        *unit, "n",
+        *unit,
         F.explode(F.array(*[F.struct(F.lit(b).alias("cut"),
                                      (F.lit(b) * base + F.least(F.lit(b), rem)).cast("long").alias("rank"))
                             for b in range(1, k)])).alias("_t"),
-    ).select(*unit, "n", "_t.cut", "_t.rank")
-    picked = select_kth(keyed, unit, "_key", targets, "rank",
-                        big_group_rows=cfg.big_group_rows, counts=counts)
-    return picked.select(*unit, "cut", F.col("value").alias("cut_key"),
-                         (F.col("rank") - F.col("value_before")).alias("cut_take"))
+    ).select(*unit, "_t.cut", "_t.rank")
+    level1 = select_kth(hist, unit, price_col, targets, "rank",
+                        big_group_rows=cfg.big_group_rows, counts=counts, weight="_cnt")
+    # Rows at a boundary price, ranked by the remaining columns within (unit, price).
+    boundary = level1.select(*unit, "cut", F.col("value").alias(price_col),
+                             (F.col("rank") - F.col("value_before")).alias("rank2"),
+                             F.col("value_before").alias("_before1"))
+    at_prices = boundary.select(*unit, price_col).distinct()
+    rows2 = trimmed.join(at_prices, unit + [price_col], "left_semi") \
+        .select(*unit, price_col, _sort_key(rest).alias("_key2"))
+    counts2 = level1.select(*unit, F.col("value").alias(price_col), F.col("value_copies").alias("n")).distinct()
+    level2 = select_kth(rows2, unit + [price_col], "_key2", boundary, "rank2",
+                        big_group_rows=cfg.big_group_rows, counts=counts2)
+    fields = [F.lit(False).alias(f"_null_{price_col}"), F.col(price_col).alias(price_col)]
+    for c in rest:
+        fields += [F.col(f"value._null_{c}").alias(f"_null_{c}"), F.col(f"value.{c}").alias(c)]
+    return level2.select(*unit, "cut", F.struct(*fields).alias("cut_key"),
+                         (F.col("rank2") - F.col("value_before")).alias("cut_take"))
 
 
 def price_bands(trimmed: DataFrame, unit: list[str] | None = None,
@@ -86,7 +104,7 @@ def price_bands(trimmed: DataFrame, unit: list[str] | None = None,
     order_cols = order_cols or ["price", "order_id"]
     cols = trimmed.columns
     cuts = band_cuts(trimmed, unit, order_cols, cfg)
-    wide = cut_lineage(cuts.groupBy(*unit).agg(*[
+    wide = (cuts.groupBy(*unit).agg(*[
         F.max(F.when(F.col("cut") == b, F.struct(F.col("cut_key").alias("key"),
                                                  F.col("cut_take").alias("take")))).alias(f"_c{b}")
         for b in range(1, cfg.n_bands)]))

@@ -15,6 +15,11 @@ def build_master_view(clean_tx: DataFrame, clean_products: DataFrame,
     joins to buyer profiles on user_id and to geography on order_id. Repeated
     profile or geography keys multiply an order; null keys never match.
 
+    Geography is joined first: deduplication already leaves the orders
+    hash-partitioned by order_id, so that join shuffles only the geography
+    side. The joins commute (the inner join filters on order columns only),
+    so the result is the same as joining the catalog first.
+
     No side is forced to broadcast: the catalog and profiles grow with the
     data and geography has a row per order. Adaptive execution picks a
     broadcast when a side turns out small at run time, and splits the skewed
@@ -23,7 +28,7 @@ def build_master_view(clean_tx: DataFrame, clean_products: DataFrame,
     products = clean_products.select(
         "product_id", "category", "pack_size", "is_high_protein", "is_plant_based", "is_low_sugar")
     return (clean_tx
+            .join(clean_geo, "order_id", "left")
             .join(products, "product_id", "inner")
             .join(clean_consumers, "user_id", "left")
-            .join(clean_geo, "order_id", "left")
             .select(*MASTER_COLUMNS))

@@ -109,6 +109,15 @@ class PricingRun:
         model.createOrReplaceTempView("product_elasticity")
         return model
 
+    @cached_property
+    def signals(self) -> DataFrame:
+        """Per-product pricing signals (one row per joined product), stored once per run."""
+        from pricewise.plans import recommend
+
+        plan = recommend.signal_inputs(self.master, self.clean_products, self.model,
+                                       self.competitor_means, self.cfg)
+        return self.store.save(plan, "pricing_signals")
+
     def publish_views(self) -> None:
         """Register the cleaned tables and the joined table by name for SQL."""
         self.clean_transactions.createOrReplaceTempView("clean_transactions")
