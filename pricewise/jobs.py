@@ -16,7 +16,7 @@ from pricewise.config import DEFAULT, PricingConfig
 from pricewise.operators import approx, cleaning, demand, diagnostics, elasticity, insights, regression
 from pricewise.operators import signals as sig
 from pricewise.plans import recommend, refresh
-from pricewise.plans.run import PricingRun
+from pricewise.plans.run import ROW_ID, PricingRun
 from pricewise.sources.store import TableStore
 
 
@@ -78,7 +78,7 @@ def build_master_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined analysis table, stored once and published as views for SQL."""
     run = _run(spark, data_dir)
     run.publish_views()
-    return run.master
+    return run.master.drop(ROW_ID)
 
 
 def master_row_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ from pricewise.functions import clamp, exact_mean, exact_sum, round_half_away
 from pricewise.operators.order_stats import discrete_percentiles, select_kth
 from pricewise.sources.store import cut_lineage
 
+# Unique row id of the stored joined table (see plans.run); used as the last tie-break.
+ROW_ID = "_row_id"
+
 
 def _sort_key(cols: list[str]) -> Column:
     """Ascending sort key over the columns, nulls last, as one struct."""
@@ -45,6 +48,8 @@ def trim_price_outliers(master: DataFrame, unit: list[str] | None = None,
     """Orders priced within their unit's discrete [p5, p95], with p5 and p95 attached."""
     unit = unit or ["product_id"]
     keep = keep or ["product_id", "category", "order_id", "price", "quantity"]
+    if ROW_ID in master.columns and ROW_ID not in keep:
+        keep = keep + [ROW_ID]
     rows = master.select(*dict.fromkeys(unit + keep))
     # A small pivot over the stored selection: one row per unit.
     bounds = discrete_percentiles(rows, unit, "price", {"p5": cfg.trim_low, "p95": cfg.trim_high},
@@ -69,8 +74,8 @@ def band_cuts(trimmed: DataFrame, unit: list[str], order_cols: list[str],
     """
     k = cfg.n_bands
     price_col, rest = order_cols[0], order_cols[1:]
-    hist = trimmed.groupBy(*unit, price_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    counts = cut_lineage(hist.groupBy(*unit).agg(F.sum("_cnt").alias("n")))
+    hist = cut_lineage(trimmed.groupBy(*unit, price_col).agg(F.count(F.lit(1)).alias("_cnt")))
+    counts = hist.groupBy(*unit).agg(F.sum("_cnt").alias("n"))
     base, rem = F.floor(F.col("n") / F.lit(k)), F.col("n") % F.lit(k)
     targets = counts.select(
         *unit,
@@ -89,7 +94,8 @@ def band_cuts(trimmed: DataFrame, unit: list[str], order_cols: list[str],
         .select(*unit, price_col, _sort_key(rest).alias("_key2"))
     counts2 = level1.select(*unit, F.col("value").alias(price_col), F.col("value_copies").alias("n")).distinct()
     level2 = select_kth(rows2, unit + [price_col], "_key2", boundary, "rank2",
-                        big_group_rows=cfg.big_group_rows, counts=counts2)
+                        big_group_rows=cfg.big_group_rows, counts=counts2,
+                        unique_keys=bool(rest) and rest[-1] == ROW_ID)
     fields = [F.lit(False).alias(f"_null_{price_col}"), F.col(price_col).alias(price_col)]
     for c in rest:
         fields += [F.col(f"value._null_{c}").alias(f"_null_{c}"), F.col(f"value.{c}").alias(c)]
@@ -99,9 +105,18 @@ def band_cuts(trimmed: DataFrame, unit: list[str], order_cols: list[str],
 
 def price_bands(trimmed: DataFrame, unit: list[str] | None = None,
                 order_cols: list[str] | None = None, cfg: PricingConfig = DEFAULT) -> DataFrame:
-    """Each trimmed row with its equal-count price band (1..n_bands)."""
+    """Each trimmed row with its equal-count price band (1..n_bands).
+
+    When the rows carry the joined table's unique row id it ends the sort
+    key, every key is unique, and a row's band is 1 plus the number of cut
+    keys it sorts after. Otherwise rows equal to a cut key are copies and
+    are numbered so that the right count of them stays below the cut.
+    """
     unit = unit or ["product_id"]
-    order_cols = order_cols or ["price", "order_id"]
+    order_cols = list(order_cols or ["price", "order_id"])
+    unique = ROW_ID in trimmed.columns
+    if unique and ROW_ID not in order_cols:
+        order_cols.append(ROW_ID)
     cols = trimmed.columns
     cuts = band_cuts(trimmed, unit, order_cols, cfg)
     wide = (cuts.groupBy(*unit).agg(*[
@@ -125,6 +140,8 @@ def price_bands(trimmed: DataFrame, unit: list[str] | None = None,
             after = after + F.when(F.coalesce(beyond, F.lit(False)), 1).otherwise(0)
         return after.cast("long")
 
+    if unique:
+        return keyed.withColumn("price_band", band(None)).select(*cols, "price_band")
     plain = keyed.where(~is_tie).withColumn("price_band", band(None))
     # Rows equal to a cut key are copies of one sort key; number them so the
     # right count of copies stays below the cut. Such groups are small.

@@ -48,11 +48,11 @@ def ceil_rank(n: Column, num: int, den: int) -> Column:
 def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
                targets: DataFrame, rank_col: str = "rank", *,
                big_group_rows: int = 2_000_000, counts: DataFrame | None = None,
-               weight: str | None = None) -> DataFrame:
+               weight: str | None = None, unique_keys: bool = False) -> DataFrame:
     """For every target (group, rank) row, the key at that 1-based rank.
 
-    `counts` (group columns and `n` or `_os_n`), when given, must be a
-    materialised table. `rows` holds the group columns and the key (any orderable type, structs
+    `counts` (group columns and `n` or `_os_n`), when given, should be cheap
+    to recompute (a small stored table or an aggregate of one). `rows` holds the group columns and the key (any orderable type, structs
     included); `targets` holds the group columns, `rank_col` (1 <= rank <= n)
     and any other columns, which are kept. Added columns:
 
@@ -64,6 +64,8 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
     distinct keys with their counts, which is how percentiles of a value
     with few distinct levels are computed cheaply). The result is a small
     table, one row per target, checkpointed so later plans read it as a leaf.
+    With `unique_keys` the caller promises no two rows of a group share a
+    key, so the histogram step is skipped.
     """
     key = F.col(key) if isinstance(key, str) else key
     spark_rows = rows
@@ -78,7 +80,6 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
     if counts is None:
         counts = cut_lineage(r.groupBy(*g).agg(F.sum("_os_w").alias(_N)))
     else:
-        # Callers pass counts they already materialised (their targets derive from them).
         if not group_cols:
             counts = counts.withColumn(_GROUP0, F.lit(0))
         counts = counts.select(*g, F.col(_N) if _N in counts.columns else F.col("n").alias(_N))
@@ -87,7 +88,7 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
     # window over each group's histogram (bounded by big_group_rows rows) is enough.
     largest = counts.agg(F.max(_N)).first()[0]
     if largest is None or largest <= big_group_rows:
-        out = _select_in_histograms(r, g, targets, rank_col)
+        out = _select_in_histograms(r, g, targets, rank_col, unique_keys)
     else:
         out = _select_with_splits(r, g, targets, rank_col, counts, big_group_rows)
     if _GROUP0 in out.columns:
@@ -95,16 +96,18 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
     return cut_lineage(out)
 
 
-def _histogram_ranks(hist_rows: DataFrame, part: list[str]) -> DataFrame:
+def _histogram_ranks(hist_rows: DataFrame, part: list[str], unique_keys: bool = False) -> DataFrame:
     """Distinct keys with their weight and the running weight over `part`, ascending."""
     wk = Window.partitionBy(*part).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    return (hist_rows.groupBy(*part, _KEY).agg(F.sum("_os_w").alias("_os_c"))
-            .withColumn("_os_ct", F.sum("_os_c").over(wk))
+    hist = (hist_rows.withColumnRenamed("_os_w", "_os_c") if unique_keys
+            else hist_rows.groupBy(*part, _KEY).agg(F.sum("_os_w").alias("_os_c")))
+    return (hist.withColumn("_os_ct", F.sum("_os_c").over(wk))
             .withColumn("_os_cb", F.col("_os_ct") - F.col("_os_c")))
 
 
-def _select_in_histograms(r: DataFrame, g: list[str], targets: DataFrame, rank_col: str) -> DataFrame:
-    hist = _histogram_ranks(r, g)
+def _select_in_histograms(r: DataFrame, g: list[str], targets: DataFrame, rank_col: str,
+                          unique_keys: bool = False) -> DataFrame:
+    hist = _histogram_ranks(r, g, unique_keys)
     rank = F.col(rank_col)
     return (targets.join(hist, g, "inner")
             .where((rank > F.col("_os_cb")) & (rank <= F.col("_os_ct")))
@@ -175,12 +178,12 @@ def discrete_percentiles(rows: DataFrame, group_cols: list[str], value: str,
     nulls when there are no rows).
     """
     g = list(group_cols)
-    # Histogram of distinct values per group (combined map-side), then select on it.
-    base = (rows.select(*g, F.col(value).alias("_os_v")).where(F.col("_os_v").isNotNull())
-            .groupBy(*g, "_os_v").agg(F.count(F.lit(1)).alias("_os_cnt")))
+    # Histogram of distinct values per group (combined map-side), stored once;
+    # counts, targets and the selection all read the small stored histogram.
+    base = cut_lineage(rows.select(*g, F.col(value).alias("_os_v")).where(F.col("_os_v").isNotNull())
+                       .groupBy(*g, "_os_v").agg(F.count(F.lit(1)).alias("_os_cnt")))
     counts = base.groupBy(*g).agg(F.sum("_os_cnt").alias(_N)) if g else \
         base.agg(F.sum("_os_cnt").alias(_N)).where(F.col(_N) > 0)
-    counts = cut_lineage(counts)
     targets = None
     for name, (num, den) in probs.items():
         t = counts.select(*g, F.lit(name).alias("_os_name"), ceil_rank(F.col(_N), num, den).alias("rank"))

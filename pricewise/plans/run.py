@@ -16,12 +16,14 @@ import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.operators import cleaning, elasticity, master as master_ops
 from pricewise.sources.raw import read_raw_table
 from pricewise.sources.store import TableStore
 
+ROW_ID = "_row_id"
 _RUNS: dict[tuple, "PricingRun"] = {}
 _LOCK = threading.Lock()
 
@@ -99,8 +101,15 @@ class PricingRun:
 
     @cached_property
     def master(self) -> DataFrame:
-        """The joined table, written once to the store and read back."""
-        return self.store.save(self.master_plan(), "master_view")
+        """The joined table, written once to the store and read back.
+
+        The stored copy carries `_row_id`, unique per row and fixed once
+        written; the elasticity model uses it as the last tie-break, which
+        makes every sort key unique (rows equal in price and order id are
+        interchangeable copies, so any fixed order among them is valid).
+        """
+        plan = self.master_plan().withColumn(ROW_ID, F.monotonically_increasing_id())
+        return self.store.save(plan, "master_view")
 
     @cached_property
     def model(self) -> DataFrame:
@@ -125,4 +134,4 @@ class PricingRun:
         self.clean_consumers.createOrReplaceTempView("clean_consumer_insights")
         self.clean_geography.createOrReplaceTempView("clean_geography_occasion")
         self.competitor_means.createOrReplaceTempView("clean_competitor_pricing")
-        self.master.createOrReplaceTempView("master_view")
+        self.master.drop(ROW_ID).createOrReplaceTempView("master_view")
