@@ -388,8 +388,7 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the recommendations as CSV and return the rows read back."""
     run = _run(spark, data_dir)
-    return refresh.export_recommendations(
-        spark, price_recommendations(spark, data_dir), run.store.path("exports/price_recommendations_csv"))
+    return refresh.export_recommendations(spark, price_recommendations(spark, data_dir), run.store)
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,6 +399,19 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams -----------------------------------------------------------------------
 
+# Version of the streams' state layout; a new layout starts new checkpoints.
+STREAM_STATE_VERSION = "v2"
+
+
+def _stream_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """A fixed folder per input folder, so a restarted stream resumes from its saved progress."""
+    import hashlib
+    import os
+
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return TableStore(spark, f"streams-{STREAM_STATE_VERSION}-{digest}")
+
+
 def _dims(run: PricingRun) -> dict[str, DataFrame]:
     return {"products": run.clean_products, "consumers": run.clean_consumers,
             "geography": run.clean_geography}
@@ -408,25 +420,25 @@ def _dims(run: PricingRun) -> dict[str, DataFrame]:
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed cleaned continuously; the result once everything is consumed."""
     run = _run(spark, data_dir)
-    return streaming.clean_orders_stream(spark, data_dir, run.store, run.cfg)
+    return streaming.clean_orders_stream(spark, data_dir, _stream_store(spark, data_dir), run.cfg)
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category performance maintained as orders stream in."""
     run = _run(spark, data_dir)
-    return streaming.category_revenue_stream(spark, data_dir, run.store, _dims(run), run.cfg)
+    return streaming.category_revenue_stream(spark, data_dir, _stream_store(spark, data_dir), _dims(run), run.cfg)
 
 
 def stream_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and units per category over event time, late rows included."""
     run = _run(spark, data_dir)
-    return streaming.daily_category_revenue_stream(spark, data_dir, run.store, _dims(run), run.cfg)
+    return streaming.daily_category_revenue_stream(spark, data_dir, _stream_store(spark, data_dir), _dims(run), run.cfg)
 
 
 def stream_competitor_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide competitor price statistics maintained from the observation stream."""
     run = _run(spark, data_dir)
-    return streaming.competitor_market_stream(spark, data_dir, run.store, run.cfg)
+    return streaming.competitor_market_stream(spark, data_dir, _stream_store(spark, data_dir), run.cfg)
 
 
 # Approximate variants and statistical checks ----------------------------------

@@ -10,8 +10,6 @@ model.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,28 +23,36 @@ from pricewise.sources.raw import read_raw_table
 from pricewise.sources.store import TableStore
 
 
+def store_raw_tables(spark: SparkSession, data_dir: str, store: TableStore,
+                     fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Store each raw input with its declared schema as table `raw/<name>`; the stored tables."""
+    return {name: store.save(read_raw_table(spark, data_dir, name, fmt), f"raw/{name}")
+            for name in schemas.RAW_TABLES}
+
+
+def stored_row_counts(stored: dict[str, DataFrame]) -> DataFrame:
+    """One row per stored table with its row count, counted from the stored files."""
+    out = None
+    for name, df in stored.items():
+        row = df.agg(F.count(F.lit(1)).alias("stored_rows")).select(
+            F.lit(name).alias("table_name"), "stored_rows")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def ingest_raw_tables(spark: SparkSession, data_dir: str, store: TableStore,
                       fmt: str = "parquet") -> DataFrame:
-    """Store each raw input as `<store>/raw/<name>.parquet`; one row per table with its row count.
-
-    The counts come from the stored files, so they prove what was stored.
-    """
-    rows = []
-    for name in schemas.RAW_TABLES:
-        df = read_raw_table(spark, data_dir, name, fmt)
-        stored = store.save(df, os.path.join("raw", f"{name}.parquet"))
-        rows.append(stored.agg(F.count(F.lit(1)).alias("stored_rows"))
-                    .select(F.lit(name).alias("table_name"), "stored_rows"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    """Store the five raw inputs, replacing earlier copies; rows stored per table."""
+    return stored_row_counts(store_raw_tables(spark, data_dir, store, fmt))
 
 
-def export_recommendations(spark: SparkSession, recs: DataFrame, path: str) -> DataFrame:
-    """Write recommendations as headed UTF-8 CSV and read the written files back, in order."""
-    write_csv(recs, path)
-    return (read_csv(spark, path, schemas.RECOMMENDATIONS)
+def export_recommendations(spark: SparkSession, recs: DataFrame, store: TableStore,
+                           name: str = "exports/price_recommendations_csv") -> DataFrame:
+    """Write recommendations as a new headed UTF-8 CSV version and read it back, in order."""
+    target = store.new_version(name)
+    write_csv(recs, target)
+    # The committer writes _SUCCESS last, so readers of the newest version see a whole file set.
+    return (read_csv(spark, target, schemas.RECOMMENDATIONS)
             .orderBy(F.desc("revenue_impact"), F.asc("product_id")))
 
 
@@ -58,8 +64,8 @@ def full_refresh(spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAUL
                  store: TableStore | None = None) -> DataFrame:
     """The whole job from raw inputs to stored model, reports and exported recommendations."""
     store = store or TableStore(spark, "refresh")
-    ingest_raw_tables(spark, data_dir, store).collect()
-    run = PricingRun(spark, store.path("raw"), cfg, store=store)
+    raw = store_raw_tables(spark, data_dir, store)
+    run = PricingRun(spark, data_dir, cfg, store=store, raw_tables=raw)
     master = run.master           # built once, stored
     model = run.model             # replaces the stored model
     run.publish_views()
@@ -73,8 +79,6 @@ def full_refresh(spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAUL
         "master_row_check": insights.master_row_check(master),
     }
     for name, df in reports.items():
-        store.save(df, os.path.join("reports", name))
-    signals = recommend.signal_inputs(master, run.clean_products, model, run.competitor_means, cfg)
-    recs = store.save(recommend.price_recommendations(signals, cfg), "price_recommendations")
-    return export_recommendations(spark, recs.orderBy(F.desc("revenue_impact"), F.asc("product_id")),
-                                  store.path(os.path.join("exports", "price_recommendations_csv")))
+        store.save(df, f"reports/{name}")
+    recs = store.save(recommend.price_recommendations(run.signals, cfg), "price_recommendations")
+    return export_recommendations(spark, recs.orderBy(F.desc("revenue_impact"), F.asc("product_id")), store)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,9 @@ _LOCK = threading.Lock()
 
 
 def _scope_for(data_dir: str, cfg: PricingConfig) -> str:
+    """A folder name of its own for every run, so two runs never overwrite each other's tables."""
     digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{cfg!r}".encode()).hexdigest()[:12]
-    return f"run-{digest}"
+    return f"run-{digest}-{uuid.uuid4().hex[:8]}"
 
 
 def _input_signature(data_dir: str) -> tuple:
@@ -50,11 +52,13 @@ class PricingRun:
     """Lazily built tables of one run; the joined table and model are stored once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT,
-                 store: TableStore | None = None, fmt: str = "parquet"):
+                 store: TableStore | None = None, fmt: str = "parquet",
+                 raw_tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
         self.fmt = fmt
+        self.raw_tables = raw_tables or {}
         self.store_scope = _scope_for(data_dir, cfg)
         self.store = store or TableStore(spark, self.store_scope)
 
@@ -72,6 +76,8 @@ class PricingRun:
 
     # Raw inputs.
     def raw(self, name: str) -> DataFrame:
+        if name in self.raw_tables:
+            return self.raw_tables[name]
         return read_raw_table(self.spark, self.data_dir, name, self.fmt)
 
     # Cleaned inputs.

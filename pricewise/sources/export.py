@@ -18,13 +18,15 @@ _CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as CSV part files with one header each, replacing an earlier export.
+    """Write `df` as CSV part files with one header each into a new folder `path`.
 
     Rows keep the DataFrame's order: a sorted DataFrame is range-partitioned,
     so part files in name order hold the rows in sort order. The export is
-    not funnelled through a single task.
+    not funnelled through a single task. The folder must not exist yet;
+    replacing an earlier export means writing a new version next to it
+    (see TableStore.new_version).
     """
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

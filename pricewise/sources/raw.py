@@ -61,3 +61,13 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "pa
 def read_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All five raw inputs keyed by table name."""
     return {name: read_raw_table(spark, data_dir, name, fmt) for name in schemas.RAW_TABLES}
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A headed CSV file or folder: quoted fields may hold commas, padding is kept,
+    empty fields are null. Column types are inferred when no schema is given
+    (one extra pass over the input); pass a schema for production inputs."""
+    reader = (spark.read.option("header", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)

@@ -1,10 +1,16 @@
 """Materialised tables in the cluster's shared checkpoint folder.
 
 Stages that later steps reread (the raw inputs, the joined analysis table,
-the elasticity model, reports, the quarantine) are written as Parquet under
-one namespace folder and read back. Writing cuts the lineage, so a lost
-executor only recomputes from the stored table, and later readers get
-column pruning and filter pushdown from the Parquet scan.
+the elasticity model, reports, the quarantine, exports) are written as
+Parquet under one namespace folder and read back. Writing cuts the lineage,
+so a lost executor only recomputes from the stored table, and later readers
+get column pruning and filter pushdown from the Parquet scan.
+
+Every save writes a new version folder `<table>/v=<time>-<id>/`; readers
+take the newest version that has its `_SUCCESS` marker. Saving therefore
+replaces a table for every later reader without deleting anything, and a
+save stopped part-way is never read (a rerun simply writes a newer version).
+Old versions stay for rollback; removing them is left to the operator.
 
 The root comes from the session: `spark.checkpoint.dir` (or the directory
 set with SparkContext.setCheckpointDir), else the session's warehouse
@@ -15,11 +21,13 @@ Nothing is written to a folder the session does not name.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 NAMESPACE = "pricewise"
+_VERSION_PREFIX = "v="
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -36,35 +44,73 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
-class TableStore:
-    """Named Parquet tables under <root>/pricewise/<scope>/.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
-    `save` replaces any earlier version of the table (overwrite), so a rerun
-    after a stop part-way replaces partial output.
-    """
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of `path` (empty when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def new_version_name() -> str:
+    return f"{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_complete(spark: SparkSession, folder: str, prefix: str = _VERSION_PREFIX) -> str | None:
+    """The newest sub-folder named `<prefix>...` that holds a `_SUCCESS` marker."""
+    for name in reversed(list_dirs(spark, folder)):
+        if name.startswith(prefix) and path_exists(spark, os.path.join(folder, name, "_SUCCESS")):
+            return os.path.join(folder, name)
+    return None
+
+
+class TableStore:
+    """Named, versioned Parquet tables under <root>/pricewise/<scope>/."""
 
     def __init__(self, spark: SparkSession, scope: str = "default", root: str | None = None):
         self.spark = spark
         self.base = os.path.join(root or storage_root(spark), NAMESPACE, scope)
 
     def path(self, name: str) -> str:
+        """The folder holding the versions of table `name`."""
         return os.path.join(self.base, name)
 
+    def new_version(self, name: str) -> str:
+        """A fresh folder for the next version of `name` (nothing exists there yet)."""
+        return os.path.join(self.path(name), new_version_name())
+
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
+        """Write `df` as the newest version of `name` and return it read back."""
+        target = self.new_version(name)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.load(name)
+        writer.parquet(target)
+        return self.spark.read.parquet(target)
+
+    def current(self, name: str) -> str | None:
+        """Folder of the newest complete version of `name`, or None."""
+        return latest_complete(self.spark, self.path(name))
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        target = self.current(name)
+        if target is None:
+            raise FileNotFoundError(f"no complete version of table {name!r} under {self.path(name)}")
+        return self.spark.read.parquet(target)
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS"))
+        return self.current(name) is not None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Per-SKU sums and counts of valid prices are the state of a streaming
 aggregation (update mode); each micro-batch appends the changed SKU totals
-to a changelog partitioned by batch id (overwritten on replay). The market
+to a changelog partitioned by batch id and attempt; readers keep the newest
+attempt of each batch, so a replayed batch counts once. The market
 statistics are computed from the newest totals of every SKU.
 """
 
@@ -17,7 +18,7 @@ from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import exact_mean
 from pricewise.operators.order_stats import discrete_percentiles
 from pricewise.sources.store import TableStore
-from pricewise.streaming.orders import table_stream
+from pricewise.streaming.orders import batch_output_path, read_log, table_stream
 
 
 def competitor_market_stream(spark: SparkSession, data_dir: str, store: TableStore,
@@ -30,13 +31,16 @@ def competitor_market_stream(spark: SparkSession, data_dir: str, store: TableSto
         F.sum(valid.cast("decimal(38,6)")).alias("price_sum"), F.count(valid).alias("valid_n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(changelog, f"batch={batch_id}"))
+        batch.write.parquet(batch_output_path(changelog, batch_id))
 
     (totals.writeStream.outputMode("update").foreachBatch(handle)
      .option("checkpointLocation", os.path.join(base, "checkpoint"))
      .trigger(availableNow=True).start().awaitTermination())
 
-    logged = spark.read.parquet(changelog)
+    logged = read_log(spark, changelog)
+    if logged is None:
+        logged = spark.createDataFrame([], "competitor_product_id string, price_sum decimal(38,6), "
+                                           "valid_n bigint, batch int")
     latest = (logged.groupBy("competitor_product_id")
               .agg(F.max_by(F.struct("price_sum", "valid_n"), F.col("batch")).alias("t"))
               .where(F.col("t.valid_n") > 0)

@@ -10,8 +10,9 @@ exactly as in the batch job.
 Each micro-batch is handled by foreachBatch:
 
 * the changed kept rows are appended to a changelog partitioned by batch id
-  (`batch=<id>`, overwritten on replay, so a batch retried after a stop is
-  written once);
+  and attempt (`batch=<id>/attempt=<time>-<id>`); readers keep only the
+  newest committed attempt of each batch, so a batch replayed after a stop
+  counts once and nothing is ever deleted;
 * report streams also turn the change into deltas: the new contribution of
   each changed order minus the contribution of its previous kept row, read
   from the changelog before this batch. Deltas are additive, so a report is
@@ -25,6 +26,8 @@ double-counting rows.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,11 +88,29 @@ def _latest_per_order(changes: DataFrame) -> DataFrame:
             .select(*TX_COLUMNS))
 
 
+def committed(log: DataFrame) -> DataFrame:
+    """Rows of the newest attempt of every batch in a batch/attempt-partitioned log."""
+    newest = log.select("batch", "attempt").distinct().groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return log.join(newest, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+def batch_output_path(folder: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing a micro-batch's output."""
+    return os.path.join(folder, f"batch={batch_id}", f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_log(spark: SparkSession, folder: str) -> DataFrame | None:
+    if not _exists(spark, folder):
+        return None
+    return committed(spark.read.parquet(folder))
+
+
 def current_kept_rows(spark: SparkSession, changelog: str) -> DataFrame:
     """The kept raw row of every order id as of the last written batch."""
-    if not _exists(spark, changelog):
+    log = read_log(spark, changelog)
+    if log is None:
         return spark.createDataFrame([], schemas.TRANSACTIONS)
-    return _latest_per_order(spark.read.parquet(changelog))
+    return _latest_per_order(log)
 
 
 DeltaFn = Callable[[DataFrame, DataFrame], DataFrame]
@@ -104,15 +125,16 @@ def _run_order_stream(spark: SparkSession, data_dir: str, base: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_rows = _flatten(batch)
         if delta is not None:
-            if _exists(spark, changelog):
-                logged = spark.read.parquet(changelog).where(F.col("batch") < F.lit(batch_id))
+            log = read_log(spark, changelog)
+            if log is not None:
+                logged = log.where(F.col("batch") < F.lit(batch_id))
                 changed = new_rows.select("order_id")
                 prev = _latest_per_order(logged.join(changed, logged["order_id"].eqNullSafe(changed["order_id"]),
                                                      "left_semi"))
             else:
                 prev = spark.createDataFrame([], schemas.TRANSACTIONS)
-            delta(new_rows, prev).write.mode("overwrite").parquet(os.path.join(deltas, f"batch={batch_id}"))
-        new_rows.write.mode("overwrite").parquet(os.path.join(changelog, f"batch={batch_id}"))
+            delta(new_rows, prev).write.parquet(batch_output_path(deltas, batch_id))
+        new_rows.write.parquet(batch_output_path(changelog, batch_id))
 
     query = (kept_row_updates(transactions_stream(spark, data_dir, files_per_batch))
              .writeStream.outputMode("update")
@@ -174,10 +196,10 @@ def _report_stream(spark: SparkSession, data_dir: str, base: str, dims: dict[str
                                          ("orders", "units", "revenue_sum", "price_sum", "rows")])
 
     _run_order_stream(spark, data_dir, base, delta, files_per_batch)
-    deltas = os.path.join(base, "deltas")
-    if not _exists(spark, deltas):
+    logged = read_log(spark, os.path.join(base, "deltas"))
+    if logged is None:
         return None
-    all_deltas = spark.read.parquet(deltas).drop("batch")
+    all_deltas = logged.drop("batch")
     names = [c for c in all_deltas.columns if c not in ("orders", "units", "revenue_sum", "price_sum", "rows")]
     return (all_deltas.groupBy(*names)
             .agg(*[F.sum(c).alias(c) for c in ("orders", "units", "revenue_sum", "price_sum", "rows")])

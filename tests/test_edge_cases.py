@@ -208,3 +208,16 @@ def test_dedup_then_validate_order_is_kept_by_cleaning_module(spark):
                                "quantity bigint, timestamp timestamp_ntz, channel string")
     assert cleaning.clean_transactions(tx).count() == 0
     assert cleaning.filter_valid_orders(tx).count() == 1
+
+
+def test_rules_on_one_product_by_hand(spark):
+    # -6 base (|e| = 3) + 3 trend - 2 competitor = -5 points: 105.54 * 0.95 = 100.263 -> 100.26;
+    # d = -0.0500284, units 2015 * (1 + 3 * 0.0500284) = 2317.4 -> 2317; |d| > 0.05 and |e| > 2.
+    signals = spark.createDataFrame(
+        [("P1", 105.54, 100000.0, 2015, -3.0, 500.0, 3, 0, -2)],
+        "product_id string, current_price double, current_revenue double, current_units bigint, "
+        "elasticity double, cliff_price double, trend_bonus_pp int, geo_bonus_pp int, comp_bonus_pp int")
+    r = rules.apply_rules(signals).collect()[0]
+    assert (r.total_adj_pp, r.recommended_price, r.expected_units) == (-5.0, 100.26, 2317.0)
+    assert (r.price_change_pct, r.action, r.risk_level) == (-5.0, "SLIGHT REDUCE", "HIGH — monitor weekly")
+    assert r.pct_price_change == -0.050028

@@ -1,0 +1,29 @@
+"""The model gives the same answer when every group takes the split path.
+
+With big_group_rows far below the group sizes, percentiles and band cuts go
+through sampled split points and bucketed selection, the plan used for a
+product or category holding a large share of all rows.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from compare import compare, duck
+from pricewise import duckdb_sql
+from pricewise.config import DEFAULT
+from pricewise.operators import elasticity
+from pricewise.plans.run import PricingRun
+
+
+def test_product_and_category_models_on_the_split_path(spark, sf001):
+    cfg = replace(DEFAULT, big_group_rows=50)
+    run = PricingRun(spark, sf001, cfg)
+    con = duck(sf001)
+    model = elasticity.product_elasticity(run.master, cfg)
+    assert not compare(model, con, duckdb_sql.FIT_PRODUCT_ELASTICITY)
+    by_category = elasticity.category_elasticity(run.master, cfg)
+    assert not compare(by_category, con, duckdb_sql.ELASTICITY_BY_CATEGORY)
+    trimmed = elasticity.trim_price_outliers(run.master, cfg=cfg).select(
+        "product_id", "category", "order_id", "price", "quantity", "p5", "p95")
+    assert not compare(trimmed, con, duckdb_sql.TRIM_PRICE_OUTLIERS)
