@@ -71,3 +71,11 @@ def test_rejections_account_for_every_raw_row(spark, odd_dir):
     raw = read_raw_table(spark, odd_dir, "transactions").count()
     assert sum(report.values()) == raw
     assert jobs.rejected_orders(spark, odd_dir).count() == raw - report["kept"]
+
+
+@pytest.mark.parametrize("name", ["price_recommendations", "band_volume_change", "elasticity_by_category"])
+def test_no_unpartitioned_windows(spark, sf001, name):
+    import re
+
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan)
