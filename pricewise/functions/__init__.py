@@ -4,9 +4,8 @@ from pricewise.functions.columns import (
     clamp,
     exact_mean,
     exact_sum,
-    null_last_key,
     round_half_away,
     utrim,
 )
 
-__all__ = ["clamp", "exact_mean", "exact_sum", "null_last_key", "round_half_away", "utrim"]
+__all__ = ["clamp", "exact_mean", "exact_sum", "round_half_away", "utrim"]

@@ -58,18 +58,3 @@ def exact_mean(c: Column | str) -> Column:
     c = _col(c)
     n = F.count(c)
     return F.when(n > 0, F.sum(c.cast("decimal(38,6)")).cast("double") / n)
-
-
-def null_last_key(*cols: Column | str) -> Column:
-    """A struct that orders ascending by the given columns with nulls last.
-
-    Spark orders nulls first inside structs, so every column is preceded by
-    its null flag (false sorts before true). Used with min() to pick the first
-    row of a group without a window.
-    """
-    parts: list[Column] = []
-    for i, c in enumerate(cols):
-        c = _col(c)
-        parts.append(c.isNull().alias(f"n{i}"))
-        parts.append(c.alias(f"v{i}"))
-    return F.struct(*parts)

@@ -221,3 +221,12 @@ def test_rules_on_one_product_by_hand(spark):
     assert (r.total_adj_pp, r.recommended_price, r.expected_units) == (-5.0, 100.26, 2317.0)
     assert (r.price_change_pct, r.action, r.risk_level) == (-5.0, "SLIGHT REDUCE", "HIGH — monitor weekly")
     assert r.pct_price_change == -0.050028
+
+
+def test_repeated_catalog_product_fails_the_trend_lookup(spark):
+    # The catalog promises one row per product id; a repeat would multiply the
+    # product's orders and make its trend lookup ambiguous, so the job stops.
+    folder = write_inputs(spark, {"transactions": [order("O1", "P1", 10.0, 1)],
+                                  "product_metadata": [product("P1", "Bar", "vegan"), product("P1", "Shake")]})
+    with pytest.raises(Exception, match="product_id repeats in the catalog"):
+        jobs.trend_bonus(spark, folder).collect()

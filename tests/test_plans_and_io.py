@@ -79,3 +79,21 @@ def test_no_unpartitioned_windows(spark, sf001, name):
 
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan)
+
+
+def test_csv_inputs_read_with_declared_or_inferred_types(spark):
+    from pricewise.sources.raw import read_csv_table
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "product_metadata.csv")
+    # Made-up catalog rows: a quoted comma, padding and an empty field.
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('product_id,category,claims,ingredient_tags,pack_size\n'
+                  'P1,Protein bar ,"High-Protein, vegan",,Single\n'
+                  'P2,Proten Shake,plant based,whey,4-Pack\n')
+    declared = read_raw_table(spark, folder, "product_metadata", fmt="csv").collect()
+    assert [tuple(r) for r in declared] == [("P1", "Protein bar ", "High-Protein, vegan", None, "Single"),
+                                            ("P2", "Proten Shake", "plant based", "whey", "4-Pack")]
+    inferred = read_csv_table(spark, path)
+    assert inferred.columns == ["product_id", "category", "claims", "ingredient_tags", "pack_size"]
+    assert inferred.count() == 2
