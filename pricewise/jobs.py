@@ -28,7 +28,7 @@ def _run(spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT) -> Pr
 
 def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest raw row of every order id (null ids are one order)."""
-    return cleaning.dedup_orders(_run(spark, data_dir).raw("transactions"))
+    return _run(spark, data_dir).kept_orders
 
 
 def filter_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,14 +368,16 @@ def unmatched_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order rows that do not reach the joined table, written to the quarantine table."""
     run = _run(spark, data_dir)
-    rejected = diagnostics.rejected_orders(run.raw("transactions"), run.raw("product_metadata"), run.cfg)
+    rejected = diagnostics.rejected_orders(run.raw("transactions"), run.raw("product_metadata"), run.cfg,
+                                           kept=run.kept_orders)
     return run.store.save(rejected, "quarantine_orders")
 
 
 def order_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows lost per reason, and rows kept."""
     run = _run(spark, data_dir)
-    return diagnostics.order_rejection_report(run.raw("transactions"), run.raw("product_metadata"), run.cfg)
+    return diagnostics.order_rejection_report(run.raw("transactions"), run.raw("product_metadata"), run.cfg,
+                                              kept=run.kept_orders)
 
 
 # Ingest, export, refresh -------------------------------------------------------

@@ -134,17 +134,20 @@ def unmatched_dimension_keys(clean_tx: DataFrame, clean_products: DataFrame,
                      .select(F.lit("geography_occasion").alias("dimension"), "orders_unmatched"))
 
 
-def rejected_orders(tx: DataFrame, products: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
+def rejected_orders(tx: DataFrame, products: DataFrame, cfg: PricingConfig = DEFAULT,
+                    kept: DataFrame | None = None) -> DataFrame:
     """Every raw order row that does not reach the joined table, with its reason.
 
     Raw rows are first counted per distinct full row (combined map-side), so
     exact re-sends never pile up in one task; the kept row of each order id
-    is found by the same aggregation as dedup_orders. Output rows are the
-    raw rows, repeated as often as they were received, plus the reason.
+    is found by the same aggregation as dedup_orders (or passed in as
+    `kept` when already stored). Output rows are the raw rows, repeated as
+    often as they were received, plus the reason.
     """
     cols = list(tx.columns)
-    per_row = tx.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    kept = cleaning.dedup_orders(tx).select(*[F.col(c).alias(f"_k_{c}") for c in cols])
+    per_row = cleaning.spread(tx).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    kept = (kept if kept is not None else cleaning.dedup_orders(tx)).select(
+        *[F.col(c).alias(f"_k_{c}") for c in cols])
     joined = per_row.join(kept, per_row["order_id"].eqNullSafe(kept["_k_order_id"]), "inner")
     is_kept = None
     for c in cols:
@@ -176,10 +179,11 @@ def rejected_orders(tx: DataFrame, products: DataFrame, cfg: PricingConfig = DEF
             .select(*cols, "reason"))
 
 
-def order_rejection_report(tx: DataFrame, products: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
+def order_rejection_report(tx: DataFrame, products: DataFrame, cfg: PricingConfig = DEFAULT,
+                           kept: DataFrame | None = None) -> DataFrame:
     """Raw rows lost per rejection reason and the rows kept; the four add up to all rows."""
     total = tx.agg(F.count(F.lit(1)).alias("n"))
-    deduped = cleaning.dedup_orders(tx)
+    deduped = kept if kept is not None else cleaning.dedup_orders(tx)
     catalog = products.select("product_id").distinct()
     valid = deduped.where(cleaning.valid_order(cfg))
     with_cat = valid.join(catalog.withColumn("_in", F.lit(True)), "product_id", "left")

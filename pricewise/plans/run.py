@@ -81,9 +81,18 @@ class PricingRun:
         return read_raw_table(self.spark, self.data_dir, name, self.fmt)
 
     # Cleaned inputs.
+    @cached_property
+    def kept_orders(self) -> DataFrame:
+        """The earliest raw row of every order id, stored once.
+
+        The joined table, the quarantine and the rejection report all start
+        from it, so the sort-based deduplication runs once per run.
+        """
+        return self.store.save(cleaning.dedup_orders(self.raw("transactions")), "kept_orders")
+
     @cached_property
     def clean_transactions(self) -> DataFrame:
-        return cleaning.clean_transactions(self.raw("transactions"), self.cfg)
+        return cleaning.with_revenue(cleaning.filter_valid_orders(self.kept_orders, self.cfg))
 
     @cached_property
     def clean_products(self) -> DataFrame:
