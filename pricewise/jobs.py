@@ -147,6 +147,12 @@ def elasticity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticity.category_elasticity(run.master, run.cfg)
 
 
+def elasticity_by_persona(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product estimator applied with the buyer persona as the unit."""
+    run = _run(spark, data_dir)
+    return elasticity.persona_elasticity(run.master, run.cfg)
+
+
 # Reports --------------------------------------------------------------------
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,6 +241,16 @@ def category_elasticity(master: DataFrame, cfg: PricingConfig = DEFAULT) -> Data
     return fit_elasticity(master, ["category"], ["price", "order_id", "product_id"], cfg, [])
 
 
+def persona_elasticity(master: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
+    """The same estimator with the buyer persona as the unit (buyers with a profile only)."""
+    with_persona = master.where(F.col("persona").isNotNull())
+    trimmed = trim_price_outliers(with_persona, ["persona"], cfg,
+                                  keep=["persona", "product_id", "order_id", "price", "quantity"])
+    banded = price_bands(trimmed, ["persona"], ["price", "order_id", "product_id"], cfg)
+    stats = band_stats(banded, ["persona"], cfg, [])
+    return weighted_elasticity(step_elasticity(stats, ["persona"], cfg, []), ["persona"], cfg, [])
+
+
 def elasticity_class(e: Column | str, cfg: PricingConfig = DEFAULT) -> Column:
     """Label by |elasticity|: below 0.5, below 1, below 2, else highly elastic."""
     a = F.abs(F.col(e) if isinstance(e, str) else e)
