@@ -29,19 +29,6 @@ def _first_row_struct(order: list[str]) -> Column:
     return F.struct(*fields)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a skinny input (fewer partitions than task slots) over all slots.
-
-    The partial aggregation of dedup is sort-based; a large input stored as
-    one or two unsplittable files would otherwise sort in one or two tasks.
-    Inputs that already span the cluster are left as they are.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def dedup_orders(tx: DataFrame, key: str = "order_id", order: list[str] | None = None) -> DataFrame:
     """Keep the earliest raw row per order id; all null ids form one order.
 
@@ -52,7 +39,6 @@ def dedup_orders(tx: DataFrame, key: str = "order_id", order: list[str] | None =
     order = order or DEDUP_ORDER
     others = [c for c in tx.columns if c != key]
     missing = [c for c in others if c not in order]
-    tx = spread(tx)
     kept = (tx.groupBy(key)
               .agg(F.min(_first_row_struct(order + missing)).alias("_first")))
     return kept.select(key, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*tx.columns)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import clamp, exact_mean, exact_sum, round_half_away
-from pricewise.operators.order_stats import discrete_percentiles, select_kth
+from pricewise.operators.order_stats import percentiles_from_histogram, select_kth, value_histogram
 from pricewise.sources.store import cut_lineage
 
 # Unique row id of the stored joined table (see plans.run); used as the last tie-break.
@@ -42,25 +42,42 @@ def _sort_key(cols: list[str]) -> Column:
     return F.struct(*parts)
 
 
-def trim_price_outliers(master: DataFrame, unit: list[str] | None = None,
-                        cfg: PricingConfig = DEFAULT,
-                        keep: list[str] | None = None) -> DataFrame:
-    """Orders priced within their unit's discrete [p5, p95], with p5 and p95 attached."""
-    unit = unit or ["product_id"]
+def trim_bounds(hist: DataFrame, unit: list[str], cfg: PricingConfig = DEFAULT) -> DataFrame:
+    """Per unit, the discrete p5 and p95 price from the unit's price histogram."""
+    return percentiles_from_histogram(hist, unit, "price", {"p5": cfg.trim_low, "p95": cfg.trim_high},
+                                      big_group_rows=cfg.big_group_rows)
+
+
+def _trimmed_rows(master: DataFrame, unit: list[str], keep: list[str] | None,
+                  cfg: PricingConfig) -> tuple[DataFrame, DataFrame]:
+    """Trimmed rows (with p5 and p95) and the trimmed rows' price histogram.
+
+    Trimming keeps a price range, so the trimmed histogram is the unit's
+    price histogram restricted to [p5, p95]: the joined table is scanned and
+    aggregated once for both the bounds and the band cuts.
+    """
     keep = keep or ["product_id", "category", "order_id", "price", "quantity"]
     if ROW_ID in master.columns and ROW_ID not in keep:
         keep = keep + [ROW_ID]
     rows = master.select(*dict.fromkeys(unit + keep))
-    # A small pivot over the stored selection: one row per unit.
-    bounds = discrete_percentiles(rows, unit, "price", {"p5": cfg.trim_low, "p95": cfg.trim_high},
-                                  big_group_rows=cfg.big_group_rows)
-    return (rows.join(bounds, unit, "inner")
-            .where((F.col("price") >= F.col("p5")) & (F.col("price") <= F.col("p95")))
-            .select(*dict.fromkeys(keep + unit), "p5", "p95"))
+    hist = value_histogram(rows, unit, "price")
+    bounds = trim_bounds(hist, unit, cfg)
+    inside = (F.col("price") >= F.col("p5")) & (F.col("price") <= F.col("p95"))
+    trimmed = (rows.join(bounds, unit, "inner").where(inside)
+               .select(*dict.fromkeys(keep + unit), "p5", "p95"))
+    trimmed_hist = hist.join(bounds, unit, "inner").where(inside).select(*unit, "price", F.col("_os_cnt").alias("_cnt"))
+    return trimmed, trimmed_hist
+
+
+def trim_price_outliers(master: DataFrame, unit: list[str] | None = None,
+                        cfg: PricingConfig = DEFAULT,
+                        keep: list[str] | None = None) -> DataFrame:
+    """Orders priced within their unit's discrete [p5, p95], with p5 and p95 attached."""
+    return _trimmed_rows(master, unit or ["product_id"], keep, cfg)[0]
 
 
 def band_cuts(trimmed: DataFrame, unit: list[str], order_cols: list[str],
-              cfg: PricingConfig = DEFAULT) -> DataFrame:
+              cfg: PricingConfig = DEFAULT, price_hist: DataFrame | None = None) -> DataFrame:
     """Per unit, the sort key at the end of each of the first n_bands - 1 bands.
 
     With n rows, band b holds n // k rows plus one for the first n % k bands;
@@ -69,12 +86,14 @@ def band_cuts(trimmed: DataFrame, unit: list[str], order_cols: list[str],
     that still belong to band `cut`).
 
     Two levels keep the work small: the price at each cut comes from the
-    unit's price histogram (partial aggregation), and only the rows at those
-    few boundary prices are ranked by the remaining sort columns.
+    unit's price histogram (partial aggregation, or `price_hist` with
+    columns unit..., price, _cnt when the caller has it), and only the rows
+    at those few boundary prices are ranked by the remaining sort columns.
     """
     k = cfg.n_bands
     price_col, rest = order_cols[0], order_cols[1:]
-    hist = cut_lineage(trimmed.groupBy(*unit, price_col).agg(F.count(F.lit(1)).alias("_cnt")))
+    hist = price_hist if price_hist is not None else cut_lineage(
+        trimmed.groupBy(*unit, price_col).agg(F.count(F.lit(1)).alias("_cnt")))
     counts = hist.groupBy(*unit).agg(F.sum("_cnt").alias("n"))
     base, rem = F.floor(F.col("n") / F.lit(k)), F.col("n") % F.lit(k)
     targets = counts.select(
@@ -104,7 +123,8 @@ def band_cuts(trimmed: DataFrame, unit: list[str], order_cols: list[str],
 
 
 def price_bands(trimmed: DataFrame, unit: list[str] | None = None,
-                order_cols: list[str] | None = None, cfg: PricingConfig = DEFAULT) -> DataFrame:
+                order_cols: list[str] | None = None, cfg: PricingConfig = DEFAULT,
+                price_hist: DataFrame | None = None) -> DataFrame:
     """Each trimmed row with its equal-count price band (1..n_bands).
 
     When the rows carry the joined table's unique row id it ends the sort
@@ -118,7 +138,7 @@ def price_bands(trimmed: DataFrame, unit: list[str] | None = None,
     if unique and ROW_ID not in order_cols:
         order_cols.append(ROW_ID)
     cols = trimmed.columns
-    cuts = band_cuts(trimmed, unit, order_cols, cfg)
+    cuts = band_cuts(trimmed, unit, order_cols, cfg, price_hist)
     wide = (cuts.groupBy(*unit).agg(*[
         F.max(F.when(F.col("cut") == b, F.struct(F.col("cut_key").alias("key"),
                                                  F.col("cut_take").alias("take")))).alias(f"_c{b}")
@@ -221,8 +241,8 @@ def fit_elasticity(master: DataFrame, unit: list[str] | None = None,
                    carry: list[str] | None = None) -> DataFrame:
     """Trim, band, summarise and step: one estimate per unit with a usable step."""
     unit = unit or ["product_id"]
-    trimmed = trim_price_outliers(master, unit, cfg)
-    banded = price_bands(trimmed, unit, order_cols, cfg)
+    trimmed, trimmed_hist = _trimmed_rows(master, unit, None, cfg)
+    banded = price_bands(trimmed, unit, order_cols, cfg, trimmed_hist)
     stats = band_stats(banded, unit, cfg, carry)
     steps = step_elasticity(stats, unit, cfg, carry)
     return weighted_elasticity(steps, unit, cfg, carry)
@@ -244,9 +264,9 @@ def category_elasticity(master: DataFrame, cfg: PricingConfig = DEFAULT) -> Data
 def persona_elasticity(master: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
     """The same estimator with the buyer persona as the unit (buyers with a profile only)."""
     with_persona = master.where(F.col("persona").isNotNull())
-    trimmed = trim_price_outliers(with_persona, ["persona"], cfg,
-                                  keep=["persona", "product_id", "order_id", "price", "quantity"])
-    banded = price_bands(trimmed, ["persona"], ["price", "order_id", "product_id"], cfg)
+    trimmed, trimmed_hist = _trimmed_rows(with_persona, ["persona"],
+                                          ["persona", "product_id", "order_id", "price", "quantity"], cfg)
+    banded = price_bands(trimmed, ["persona"], ["price", "order_id", "product_id"], cfg, trimmed_hist)
     stats = band_stats(banded, ["persona"], cfg, [])
     return weighted_elasticity(step_elasticity(stats, ["persona"], cfg, []), ["persona"], cfg, [])
 

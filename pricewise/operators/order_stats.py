@@ -169,28 +169,43 @@ def _select_with_splits(r: DataFrame, g: list[str], targets: DataFrame, rank_col
     return out
 
 
-def discrete_percentiles(rows: DataFrame, group_cols: list[str], value: str,
-                         probs: dict[str, tuple[int, int]], *,
-                         big_group_rows: int = 2_000_000) -> DataFrame:
-    """Per group, the value at 1-based rank ceil(p * n) for each named p = num/den.
+def value_histogram(rows: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """Stored histogram of the non-null values per group: group..., `value`, `_os_cnt`.
 
-    One row per group with one column per name (for no grouping: one row,
-    nulls when there are no rows).
+    Built by one aggregation (combined map-side), so its size is the number
+    of distinct values per group, whatever the number of rows.
     """
     g = list(group_cols)
-    # Histogram of distinct values per group (combined map-side), stored once;
-    # counts, targets and the selection all read the small stored histogram.
-    base = cut_lineage(rows.select(*g, F.col(value).alias("_os_v")).where(F.col("_os_v").isNotNull())
-                       .groupBy(*g, "_os_v").agg(F.count(F.lit(1)).alias("_os_cnt")))
-    counts = base.groupBy(*g).agg(F.sum("_os_cnt").alias(_N)) if g else \
-        base.agg(F.sum("_os_cnt").alias(_N)).where(F.col(_N) > 0)
+    return cut_lineage(rows.select(*g, value).where(F.col(value).isNotNull())
+                       .groupBy(*g, value).agg(F.count(F.lit(1)).alias("_os_cnt")))
+
+
+def percentiles_from_histogram(hist: DataFrame, group_cols: list[str], value: str,
+                               probs: dict[str, tuple[int, int]], *,
+                               big_group_rows: int = 2_000_000) -> DataFrame:
+    """Per group, the value at 1-based rank ceil(p * n) of a `value_histogram`."""
+    g = list(group_cols)
+    counts = hist.groupBy(*g).agg(F.sum("_os_cnt").alias(_N)) if g else \
+        hist.agg(F.sum("_os_cnt").alias(_N)).where(F.col(_N) > 0)
     targets = None
     for name, (num, den) in probs.items():
         t = counts.select(*g, F.lit(name).alias("_os_name"), ceil_rank(F.col(_N), num, den).alias("rank"))
         targets = t if targets is None else targets.unionByName(t)
-    picked = select_kth(base, g, "_os_v", targets, "rank",
+    picked = select_kth(hist, g, value, targets, "rank",
                         big_group_rows=big_group_rows, counts=counts, weight="_os_cnt")
     aggs = [F.max(F.when(F.col("_os_name") == F.lit(name), F.col("value"))).alias(name) for name in probs]
     if g:
         return picked.groupBy(*g).agg(*aggs)
     return picked.agg(*aggs)
+
+
+def discrete_percentiles(rows: DataFrame, group_cols: list[str], value: str,
+                         probs: dict[str, tuple[int, int]], *,
+                         big_group_rows: int = 2_000_000) -> DataFrame:
+    """Per group, the value at 1-based rank ceil(p * n) for each named p = num/den.
+
+    One row per group with one column per name (for no grouping: one row,
+    nulls when there are no rows).
+    """
+    hist = value_histogram(rows, group_cols, value)
+    return percentiles_from_histogram(hist, group_cols, value, probs, big_group_rows=big_group_rows)
