@@ -84,13 +84,18 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
             counts = counts.withColumn(_GROUP0, F.lit(0))
         counts = counts.select(*g, F.col(_N) if _N in counts.columns else F.col("n").alias(_N))
 
+    # Input rows per group (histogram rows when weighted): that, not the
+    # weighted total, is what one window task would hold. A product with
+    # billions of orders but a thousand distinct prices stays on the simple path.
+    sizes = (r.groupBy(*g).agg(F.count(F.lit(1)).alias(_N)) if weight
+             else counts.select(*g, _N))
     # One number decides the plan: with no group above big_group_rows, a single
     # window over each group's histogram (bounded by big_group_rows rows) is enough.
-    largest = counts.agg(F.max(_N)).first()[0]
+    largest = sizes.agg(F.max(_N)).first()[0]
     if largest is None or largest <= big_group_rows:
         out = _select_in_histograms(r, g, targets, rank_col, unique_keys)
     else:
-        out = _select_with_splits(r, g, targets, rank_col, counts, big_group_rows)
+        out = _select_with_splits(r, g, targets, rank_col, sizes, big_group_rows)
     if _GROUP0 in out.columns:
         out = out.drop(_GROUP0)
     return cut_lineage(out)
@@ -118,9 +123,9 @@ def _select_in_histograms(r: DataFrame, g: list[str], targets: DataFrame, rank_c
 
 
 def _select_with_splits(r: DataFrame, g: list[str], targets: DataFrame, rank_col: str,
-                        counts: DataFrame, big_group_rows: int) -> DataFrame:
-    # Split points for the large groups only; about 4 per big_group_rows rows.
-    large = counts.where(F.col(_N) > F.lit(big_group_rows)).withColumn(
+                        sizes: DataFrame, big_group_rows: int) -> DataFrame:
+    # Split points for the large groups only; about 4 per big_group_rows input rows.
+    large = sizes.where(F.col(_N) > F.lit(big_group_rows)).withColumn(
         "_os_s", F.least(F.lit(_MAX_SPLITS).cast("long"),
                          F.ceil(F.col(_N) * F.lit(4.0 / big_group_rows)).cast("long")))
     splits = (r.join(large, g, "inner")

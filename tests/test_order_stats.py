@@ -43,8 +43,10 @@ def test_select_kth_matches_sorting(spark, big_group_rows):
         assert r.value_copies == sum(1 for x in ordered if x == want)
 
 
-@pytest.mark.parametrize("big_group_rows", [50, 10_000_000])
+@pytest.mark.parametrize("big_group_rows", [5, 10_000_000])
 def test_discrete_percentiles_use_ceil_rank(spark, big_group_rows):
+    # Percentiles select over per-group histograms (40 distinct prices here), so a
+    # limit of 5 histogram rows sends the larger groups down the split path.
     data = _rows()
     df = spark.createDataFrame(data, "g string, price double, oid string")
     got = {r.g: (r.p5, r.p95) for r in discrete_percentiles(
