@@ -434,13 +434,15 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category performance maintained as orders stream in."""
     run = _run(spark, data_dir)
-    return streaming.category_revenue_stream(spark, data_dir, _stream_store(spark, data_dir), _dims(run), run.cfg)
+    store = _stream_store(spark, data_dir)
+    return streaming.category_revenue_stream(spark, data_dir, store, _dims(run), run.cfg)
 
 
 def stream_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and units per category over event time, late rows included."""
     run = _run(spark, data_dir)
-    return streaming.daily_category_revenue_stream(spark, data_dir, _stream_store(spark, data_dir), _dims(run), run.cfg)
+    store = _stream_store(spark, data_dir)
+    return streaming.daily_category_revenue_stream(spark, data_dir, store, _dims(run), run.cfg)
 
 
 def stream_competitor_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def _trimmed_rows(master: DataFrame, unit: list[str], keep: list[str] | None,
     inside = (F.col("price") >= F.col("p5")) & (F.col("price") <= F.col("p95"))
     trimmed = (rows.join(bounds, unit, "inner").where(inside)
                .select(*dict.fromkeys(keep + unit), "p5", "p95"))
-    trimmed_hist = hist.join(bounds, unit, "inner").where(inside).select(*unit, "price", F.col("_os_cnt").alias("_cnt"))
+    trimmed_hist = (hist.join(bounds, unit, "inner").where(inside)
+                    .select(*unit, "price", F.col("_os_cnt").alias("_cnt")))
     return trimmed, trimmed_hist
 
 

@@ -10,8 +10,8 @@ a third of all rows. `select_kth` answers it with aggregations instead:
 2. Groups above `big_group_rows` get split points: a deterministic hash
    sample of about 4 * n / big_group_rows keys, sorted. Every row of such a
    group is assigned the bucket between two split points by a branch-free
-   binary search written as one built-in aggregate() over the split array. Small groups form
-   a single bucket.
+   binary search written as one built-in aggregate() over the split array.
+   Small groups form a single bucket.
 3. Counting rows per bucket and a running sum over the (few) buckets of a
    group tells which bucket holds rank k and how many rows come before it.
 4. Only the target buckets are reduced to a histogram of distinct keys
@@ -51,10 +51,11 @@ def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
                weight: str | None = None, unique_keys: bool = False) -> DataFrame:
     """For every target (group, rank) row, the key at that 1-based rank.
 
-    `counts` (group columns and `n` or `_os_n`), when given, should be cheap
-    to recompute (a small stored table or an aggregate of one). `rows` holds the group columns and the key (any orderable type, structs
+    `rows` holds the group columns and the key (any orderable type, structs
     included); `targets` holds the group columns, `rank_col` (1 <= rank <= n)
-    and any other columns, which are kept. Added columns:
+    and any other columns, which are kept. `counts` (group columns and `n`
+    or `_os_n`), when given, should be cheap to recompute (a small stored
+    table or an aggregate of one). Added columns:
 
     * `value`: the key at that rank in ascending order;
     * `value_before`: rows of the group whose key is strictly smaller;
