@@ -123,7 +123,14 @@ def _run_order_stream(spark: SparkSession, data_dir: str, base: str,
     deltas = os.path.join(base, "deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows = _flatten(batch)
+        # Two writes read the batch; keep it for the duration of this handler only.
+        new_rows = _flatten(batch).persist()
+        try:
+            _write_batch(new_rows, batch_id)
+        finally:
+            new_rows.unpersist()
+
+    def _write_batch(new_rows: DataFrame, batch_id: int) -> None:
         if delta is not None:
             log = read_log(spark, changelog)
             if log is not None:
