@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm.compression import quality
+from pricewise.llm.decontamination import leaked_passages
 from pricewise.llm.lines import drop_shared_lines
+from pricewise.llm.mixing import mix, repeating_weights
 from pricewise.llm.simhash import near_duplicates
 
 
@@ -37,3 +39,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("doc").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of 150% of all words takes, with sources weighing 5, 2, 1 in turn."""
+    mixed = mix(_table(spark, data_dir, "documents"), repeating_weights(), share=1.5, limit=2)
+    return mixed.select(F.col("doc").alias("doc_id"), "source", "size", "source_size", "target", "copies",
+                        (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the longest overlap of each pair."""
+    found = leaked_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "start", "words", "equal_words")
