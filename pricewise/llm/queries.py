@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.compression import quality
 from pricewise.llm.decontamination import leaked_passages
+from pricewise.llm.importance import resample
+from pricewise.llm.licenses import find_templates, license_notices
 from pricewise.llm.lines import drop_shared_lines
 from pricewise.llm.mixing import mix, repeating_weights
+from pricewise.llm.repeats import drop_repeats
+from pricewise.llm.secrets import FORMS, find_secrets, span_list
 from pricewise.llm.simhash import near_duplicates
 
 
@@ -52,3 +56,33 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the longest overlap of each pair."""
     found = leaked_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "start", "words", "equal_words")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of passwords, keys and random strings in every document."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    number = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind, *_ in FORMS]
+    return found.select(F.col("doc").alias("doc_id"), *number, F.sha2(span_list(F.col("known")), 256).alias("base_sha256"),
+                        span_list(F.sort_array(F.concat("known", "random"))).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight against texts labelled good, and whether the sample keeps it."""
+    good = _table(spark, data_dir, "labels").where("quality = 1")
+    found = resample(_table(spark, data_dir, "documents"), good)
+    return found.select(F.col("doc").alias("doc_id"), "log_weight", "kept")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices that documents hold, with the share of each notice's word runs that was found."""
+    found = find_templates(_table(spark, data_dir, "documents"), license_notices(spark))
+    return found.select(F.col("doc").alias("doc_id"), F.col("name").alias("license"), "containment", "start", "words")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to passages of 400 bytes that stand elsewhere too."""
+    found = drop_repeats(_table(spark, data_dir, "documents"), keep_as=lambda kept: F.sha2(kept, 256))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(F.col("doc").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.col("kept").alias("kept_sha256"))
