@@ -73,7 +73,8 @@ def units(text: bytes, length: int, piece: int) -> Iterator[tuple[np.ndarray, ..
 
     first and last are the starts of a unit's first and last string, which
     share the place of their least piece (the leftmost of equal ones). So no
-    string occurs twice in one unit.
+    string occurs twice in one unit. A piece as long as the strings is the
+    whole unit, whose own hash is then 0.
     """
     for at, block in blocks(text, length):
         hashes = Hashes(block)
@@ -84,7 +85,10 @@ def units(text: bytes, length: int, piece: int) -> Iterator[tuple[np.ndarray, ..
         first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
         last = np.concatenate((first[1:], [len(least)])) - 1
         place = (least[first] & np.uint64((1 << 20) - 1)).astype(np.int64)
-        yield pieces[place], hashes.of(first, last + length) ^ (last - first).astype(np.uint64), first + at, last + at
+        if piece == length:
+            yield pieces[place], np.zeros(len(first), np.uint64), first + at, last + at
+        else:
+            yield pieces[place], hashes.of(first, last + length) ^ (last - first).astype(np.uint64), first + at, last + at
 
 
 def merged(ranges: list[dict], more: int = 0) -> list[tuple[int, int]]:
@@ -125,8 +129,9 @@ def _ranges(rows: DataFrame) -> DataFrame:
 
     Of equal units, one stands for all from here on.
     """
+    rows = cut_lineage(rows)
     again = rows.groupBy("piece").count().where("count > 1").select("piece")
-    some = rows.join(again, "piece")
+    some = cut_lineage(rows.join(again, "piece"))
     place = F.struct("doc", "body", "first")
     kinds = some.groupBy("piece", "unit").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("one"))
     unlike = kinds.groupBy("piece").count().where("count > 1").select("piece", F.lit(True).alias("unlike"))
@@ -170,7 +175,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     everywhere = F.expr("cast(null as array<struct<first: long, last: long>>)")
     content = F.coalesce(F.col(text), F.lit(""))
     read = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(content).alias("body"), content.alias("content"))
-    first = with_ranges(read, _ranges(cut_lineage(_unit_rows(read.withColumn("open", everywhere), length, length // 2))))
+    first = with_ranges(read, _ranges(_unit_rows(read.withColumn("open", everywhere), length, length // 2)))
     settled = F.coalesce(F.size("open"), F.lit(0)) == 0
     done = cut_lineage(finished(first.where(settled)))
     rest = cut_lineage(first.where(~settled))
@@ -180,5 +185,5 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
         ranges = cut_lineage(_ranges(_unit_rows(looked_at, length, piece)))
         found = found.unionAll(ranges.select("doc", "body", "sure"))
         looked_at = with_ranges(rest.drop("sure", "open"), ranges).where(F.size("open") > 0)
-    all_found = found.groupBy("doc", "body").agg(F.array_distinct(F.flatten(F.collect_list("sure"))).alias("sure"), F.lit(None).alias("open"))
+    all_found = found.groupBy("doc", "body").agg(F.flatten(F.collect_list("sure")).alias("sure"), F.lit(None).alias("open"))
     return done.unionAll(finished(with_ranges(rest.drop("sure", "open"), all_found)))
