@@ -61,8 +61,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and places of passwords, keys and random strings in every document."""
     found = find_secrets(_table(spark, data_dir, "documents"))
-    number = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind, *_ in FORMS]
+    kinds = F.col("known.kind")
+    number = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind, *_ in FORMS]
     return found.select(F.col("doc").alias("doc_id"), *number, F.sha2(span_list(F.col("known")), 256).alias("base_sha256"),
                         span_list(F.sort_array(F.concat("known", "random"))).alias("spans"))
 
