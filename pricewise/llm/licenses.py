@@ -2,10 +2,10 @@
 
 Texts are cut into overlapping windows of a few sizes. A template is compared
 with windows of at least twice and less than four times its length, and lies
-whole in at least one of them, so the two share at least a fifth of
-their word runs even when one in five is changed. The number of bands follows
-from that: it makes a common band as likely as `certainty` asks. What
-the bands retrieve is then checked word run by word run.
+whole in at least one of them, so it is known how much the two have in common
+at least, even when one word run in five is changed. The number of bands follows
+from that: it makes a common band as likely as `certainty` asks. What the
+bands retrieve is then checked word run by word run.
 """
 
 from __future__ import annotations
@@ -48,11 +48,13 @@ class Search:
     containment: float = 0.8
     certainty: float = 0.999
 
-    @property
-    def bands(self) -> int:
-        """Bands of one value each, so that a template and its window share one with `certainty`."""
-        # m of a template's runs meet a window of less than 4m; c*m of them are in both.
-        alike = self.containment / (4 + 1 - self.containment)
+    def bands(self, half: int) -> int:
+        """Bands of one value each that make a common one as likely as `certainty` for windows of 2 * `half` runs.
+
+        Such windows hold templates of more than half / 2 and at most half runs.
+        """
+        shared = {m: math.ceil(self.containment * m) for m in range(half // 2 + 1, half + 1)}
+        alike = min(k / (2 * half + m - k) for m, k in shared.items())
         return math.ceil(math.log(1 - self.certainty) / math.log(1 - alike))
 
 
@@ -108,7 +110,7 @@ def find_templates(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id"
                 found = np.unique(runs(memory.of(content)[0], rule.shingle))
                 if len(found):
                     half = half_window(len(found))
-                    rows.append((name, half, found.view(np.int64), band_keys(found, max(half, len(found)), rule.bands)[0]))
+                    rows.append((name, half, found.view(np.int64), band_keys(found, half, rule.bands(half))[0]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
                  pa.array([r[2] for r in rows], pa.list_(pa.int64())),
@@ -127,7 +129,7 @@ def find_templates(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id"
             for doc, content in enumerate(texts(batch.column(2))):
                 found = runs(memory.of(content)[0], rule.shingle)
                 for half in halves if len(found) else ():
-                    keys = band_keys(found, half, rule.bands)
+                    keys = band_keys(found, half, rule.bands(half))
                     hits = present.may_hold(keys.ravel()).reshape(keys.shape)
                     for window in np.flatnonzero(hits.any(axis=1)).tolist():
                         inside = found[window * half:(window + 2) * half]
