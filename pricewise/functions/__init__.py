@@ -4,8 +4,9 @@ from pricewise.functions.columns import (
     clamp,
     exact_mean,
     exact_sum,
+    round_exact_cents,
     round_half_away,
     utrim,
 )
 
-__all__ = ["clamp", "exact_mean", "exact_sum", "round_half_away", "utrim"]
+__all__ = ["clamp", "exact_mean", "exact_sum", "round_exact_cents", "round_half_away", "utrim"]

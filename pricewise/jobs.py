@@ -17,7 +17,7 @@ from pricewise.operators import approx, cleaning, demand, diagnostics, elasticit
 from pricewise.operators import signals as sig
 from pricewise.plans import recommend, refresh
 from pricewise.plans.run import ROW_ID, PricingRun
-from pricewise.sources.store import TableStore
+from pricewise.sources.store import TableStore, full_path
 
 
 def _run(spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT) -> PricingRun:
@@ -414,9 +414,8 @@ STREAM_STATE_VERSION = "v2"
 def _stream_store(spark: SparkSession, data_dir: str) -> TableStore:
     """A fixed folder per input folder, so a restarted stream resumes from its saved progress."""
     import hashlib
-    import os
 
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(full_path(spark, data_dir).encode()).hexdigest()[:12]
     return TableStore(spark, f"streams-{STREAM_STATE_VERSION}-{digest}")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT, PricingConfig
-from pricewise.functions import exact_mean, round_half_away, utrim
+from pricewise.functions import exact_mean, round_exact_cents, utrim
 
 TX_COLUMNS = ["order_id", "user_id", "product_id", "price", "quantity", "timestamp", "channel"]
 # Order of preference inside one order id: earliest timestamp, then these, all
@@ -68,7 +68,7 @@ def with_revenue(tx: DataFrame) -> DataFrame:
     """revenue = price x quantity to 2 places; order_ts = timestamp."""
     return tx.select(
         "order_id", "user_id", "product_id", "price", "quantity",
-        round_half_away(F.col("price") * F.col("quantity"), 2).alias("revenue"),
+        round_exact_cents(F.col("price") * F.col("quantity")).alias("revenue"),
         F.col("timestamp").cast("timestamp_ntz").alias("order_ts"),
         "channel",
     )

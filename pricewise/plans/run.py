@@ -22,30 +22,22 @@ from pyspark.sql import functions as F
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.operators import cleaning, elasticity, master as master_ops
 from pricewise.sources.raw import read_raw_table
-from pricewise.sources.store import TableStore
+from pricewise.sources.store import TableStore, content_signature, full_path
 
 ROW_ID = "_row_id"
 _RUNS: dict[tuple, "PricingRun"] = {}
 _LOCK = threading.Lock()
 
 
-def _scope_for(data_dir: str, cfg: PricingConfig) -> str:
+def _scope_for(spark: SparkSession, data_dir: str, cfg: PricingConfig) -> str:
     """A folder name of its own for every run, so two runs never overwrite each other's tables."""
-    digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{cfg!r}".encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{full_path(spark, data_dir)}|{cfg!r}".encode()).hexdigest()[:12]
     return f"run-{digest}-{uuid.uuid4().hex[:8]}"
 
 
-def _input_signature(data_dir: str) -> tuple:
-    sig = []
-    for name in ("transactions", "product_metadata", "consumer_insights",
-                 "geography_occasion", "competitor_pricing"):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            sig.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((name, None, None))
-    return tuple(sig)
+def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    return tuple(content_signature(spark, os.path.join(data_dir, f"{name}.parquet")) for name in (
+        "transactions", "product_metadata", "consumer_insights", "geography_occasion", "competitor_pricing"))
 
 
 class PricingRun:
@@ -59,14 +51,14 @@ class PricingRun:
         self.cfg = cfg
         self.fmt = fmt
         self.raw_tables = raw_tables or {}
-        self.store_scope = _scope_for(data_dir, cfg)
+        self.store_scope = _scope_for(spark, data_dir, cfg)
         self.store = store or TableStore(spark, self.store_scope)
 
     @classmethod
     def shared(cls, spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT) -> "PricingRun":
         """The run for this session, folder and config, reused while the inputs are unchanged."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), cfg,
-               _input_signature(data_dir))
+        key = (spark.sparkContext.applicationId, full_path(spark, data_dir), cfg,
+               _input_signature(spark, data_dir))
         with _LOCK:
             run = _RUNS.get(key)
             if run is None:

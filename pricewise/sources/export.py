@@ -37,5 +37,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     because with the default ("") a quoted "" would also read as null.
     """
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
-            .option("nullValue", "\u0000")
+            .option("nullValue", "\u0000").option("multiLine", True)
             .option("mode", "FAILFAST").csv(path))

@@ -47,9 +47,12 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "pa
         _check_schema(name, found.schema, declared)
         return found.select(*[f.name for f in declared.fields])
     if fmt == "csv":
-        # Quoted fields may hold commas; padding is kept; empty fields are null.
+        # Quoted fields may hold commas and line breaks; padding is kept; empty fields are null.
+        # A header in another order than the schema fails instead of mixing up columns.
         return (spark.read.schema(declared)
                 .option("header", True)
+                .option("enforceSchema", False)
+                .option("multiLine", True)
                 .option("escape", '"')
                 .option("mode", "FAILFAST")
                 .option("ignoreLeadingWhiteSpace", False)

@@ -55,6 +55,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and no relative parts, the same for every spelling of it."""
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def content_signature(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the files at `path`, which change when its content does."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return ()
+    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(jpath)))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of `path` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)

@@ -37,7 +37,7 @@ from pricewise import schemas
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import round_half_away
 from pricewise.operators import cleaning
-from pricewise.sources.store import TableStore
+from pricewise.sources.store import TableStore, is_dir
 
 TX_COLUMNS = [f.name for f in schemas.TRANSACTIONS.fields]
 
@@ -53,7 +53,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.isdir(folder):
+    if is_dir(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 

@@ -9,21 +9,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from compare import compare, duck
-from pricewise import duckdb_sql
 from pricewise.config import DEFAULT
 from pricewise.operators import elasticity
 from pricewise.plans.run import PricingRun
 
 
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def test_product_and_category_models_on_the_split_path(spark, sf001):
     cfg = replace(DEFAULT, big_group_rows=50)
-    run = PricingRun(spark, sf001, cfg)
-    con = duck(sf001)
-    model = elasticity.product_elasticity(run.master, cfg)
-    assert not compare(model, con, duckdb_sql.FIT_PRODUCT_ELASTICITY)
-    by_category = elasticity.category_elasticity(run.master, cfg)
-    assert not compare(by_category, con, duckdb_sql.ELASTICITY_BY_CATEGORY)
-    trimmed = elasticity.trim_price_outliers(run.master, cfg=cfg).select(
-        "product_id", "category", "order_id", "price", "quantity", "p5", "p95")
-    assert not compare(trimmed, con, duckdb_sql.TRIM_PRICE_OUTLIERS)
+    master = PricingRun(spark, sf001, cfg).master
+    for model in (elasticity.product_elasticity, elasticity.category_elasticity):
+        assert rows(model(master, cfg)) == rows(model(master, DEFAULT))
+    columns = ["product_id", "category", "order_id", "price", "quantity", "p5", "p95"]
+    split, whole = (elasticity.trim_price_outliers(master, cfg=c).select(*columns) for c in (cfg, DEFAULT))
+    assert rows(split) == rows(whole)

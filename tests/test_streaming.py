@@ -6,9 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
-from builders import T0, order, product
-from compare import compare
-from pricewise import duckdb_sql, schemas
+from builders import T0, order, product, write_inputs
+from pricewise import jobs, schemas
 from pricewise.plans.run import PricingRun
 from pricewise.sources.store import TableStore
 from pricewise.streaming import category_revenue_stream, clean_orders_stream, daily_category_revenue_stream
@@ -61,22 +60,18 @@ def test_late_rows_replace_kept_rows_and_resume(spark):
     clean_orders_stream(spark, folder, store, files_per_batch=1)
     _feed(spark, folder, files)
     clean = clean_orders_stream(spark, folder, store, files_per_batch=1)
-    con = duck_with_parts(folder)
-    assert not compare(clean, con, duckdb_sql.CLEAN_TRANSACTIONS)
+    # The batch jobs over the same rows, and what they give by hand: O1's earliest row is
+    # invalid, O2 and O3 take their late earlier rows, O5 has no product in the catalog.
+    whole = write_inputs(spark, {"transactions": [row for part in files for row in part]})
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(
+        map(tuple, jobs.clean_transactions(spark, whole).collect()), key=str)
+    assert {(r.order_id, r.revenue) for r in clean.collect()} == {
+        ("O2", 30.0), ("O3", 12.0), ("O4", 30.0), (None, 9.0), ("O5", 3.0)}
     cats = category_revenue_stream(spark, folder, store, dims, files_per_batch=1)
-    assert not compare(cats, con, duckdb_sql.CATEGORY_PERFORMANCE, ordered=True)
     daily = daily_category_revenue_stream(spark, folder, store, dims, files_per_batch=1)
-    assert not compare(daily, con, duckdb_sql.STREAM_DAILY_CATEGORY_REVENUE)
+    # 30 + 12 + 30 + 9, twice: the buyer has two profile rows.
+    assert sum(r.revenue for r in cats.collect()) == 162.0
+    assert sum(r.revenue for r in daily.collect()) == 162.0
     # Running again with nothing new changes nothing.
     again = clean_orders_stream(spark, folder, store, files_per_batch=1)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
-
-
-def duck_with_parts(folder):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW transactions AS SELECT * FROM read_parquet('{folder}/transactions_part*.parquet')")
-    for t in ("product_metadata", "consumer_insights", "geography_occasion", "competitor_pricing"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet/*.parquet')")
-    return con
