@@ -103,8 +103,7 @@ def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _band_stats(run: PricingRun) -> DataFrame:
-    trimmed = elasticity.trim_price_outliers(run.master, cfg=run.cfg)
-    return elasticity.band_stats(elasticity.price_bands(trimmed, cfg=run.cfg), cfg=run.cfg)
+    return elasticity.band_stats(elasticity.banded_cells(run.master, cfg=run.cfg), cfg=run.cfg)
 
 
 def band_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,14 +59,7 @@ def approx_trimmed_elasticity(master: DataFrame, cfg: PricingConfig = DEFAULT) -
     weighted steps are then exactly those of the product model.
     """
     unit = ["product_id"]
-    rows = master.select("product_id", "category", "order_id", "price", "quantity")
-    bounds = approx_trim_bounds(rows, unit, cfg)
-    trimmed = (rows.join(bounds, unit, "inner")
-               .where((F.col("price") >= F.col("p5")) & (F.col("price") <= F.col("p95"))))
-    banded = elasticity.price_bands(trimmed, unit, ["price", "order_id"], cfg)
-    stats = elasticity.band_stats(banded, unit, cfg, ["category"])
-    steps = elasticity.step_elasticity(stats, unit, cfg, ["category"])
-    fitted = elasticity.weighted_elasticity(steps, unit, cfg, ["category"])
+    fitted = elasticity.fit_elasticity(master, unit, ["order_id"], cfg, ["category"], approx_trim_bounds(master, unit, cfg))
     return (fitted.join(elasticity.product_totals(master), "product_id", "inner")
             .select("product_id", "category", "elasticity", "estimation_confidence",
                     "avg_price", "total_revenue", "total_units"))

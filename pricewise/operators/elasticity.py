@@ -13,173 +13,159 @@ Method, for each unit (a product, or a category):
 5. The unit's elasticity is the mean of its steps weighted by the smaller
    order count of each step, clamped to +/-3 and rounded to 4 places.
 
-Percentiles and band cut points come from `order_stats.select_kth`, so a
-product or category holding a third of all orders is never sorted in one
-task. Rows get their band by comparing their sort key with the unit's three
-cut keys, a join with one row per unit.
+Steps 1 to 3 work on price cells, the number of orders and units per unit and
+price. A unit has far fewer prices than orders, so a product or category that
+holds a third of all orders is small here. Only where a band ends between
+orders of the same price do the orders themselves decide, and only those of
+that price are read and ranked.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import clamp, exact_mean, exact_sum, round_half_away
-from pricewise.operators.order_stats import percentiles_from_histogram, select_kth, value_histogram
+from pricewise.operators.order_stats import ceil_rank, ranked
 from pricewise.sources.store import cut_lineage
 
 # Unique row id of the stored joined table (see plans.run); used as the last tie-break.
 ROW_ID = "_row_id"
 
 
-def _sort_key(cols: list[str]) -> Column:
-    """Ascending sort key over the columns, nulls last, as one struct."""
-    parts = []
-    for c in cols:
-        parts.append(F.col(c).isNull().alias(f"_null_{c}"))
-        parts.append(F.col(c).alias(c))
-    return F.struct(*parts)
+def price_cells(rows: DataFrame, unit: list[str], carry: list[str] | None = None) -> DataFrame:
+    """Orders and units per unit, carried columns and price."""
+    return (rows.where(F.col("price").isNotNull()).groupBy(*unit, *(carry or []), "price")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units")))
 
 
-def trim_bounds(hist: DataFrame, unit: list[str], cfg: PricingConfig = DEFAULT) -> DataFrame:
-    """Per unit, the discrete p5 and p95 price from the unit's price histogram."""
-    return percentiles_from_histogram(hist, unit, "price", {"p5": cfg.trim_low, "p95": cfg.trim_high},
-                                      big_group_rows=cfg.big_group_rows)
+def _running(cells: DataFrame, unit: list[str]) -> DataFrame:
+    """One row per unit and price: its orders, those up to this price (`through`) and the unit's (`n`)."""
+    whole = Window.partitionBy(*unit)
+    return (cells.groupBy(*unit, "price").agg(F.sum("orders").alias("orders"))
+            .withColumn("through", F.sum("orders").over(whole.orderBy("price")))
+            .withColumn("n", F.sum("orders").over(whole)))
 
 
-def _trimmed_rows(master: DataFrame, unit: list[str], keep: list[str] | None,
-                  cfg: PricingConfig) -> tuple[DataFrame, DataFrame]:
-    """Trimmed rows (with p5 and p95) and the trimmed rows' price histogram.
+def trim_bounds(cells: DataFrame, unit: list[str], cfg: PricingConfig = DEFAULT) -> DataFrame:
+    """Per unit, the discrete p5 and p95 price."""
+    return _running(cells, unit).groupBy(*unit).agg(*[
+        F.min(F.when(F.col("through") >= ceil_rank(F.col("n"), *p), F.col("price"))).alias(name)
+        for name, p in (("p5", cfg.trim_low), ("p95", cfg.trim_high))])
 
-    Trimming keeps a price range, so the trimmed histogram is the unit's
-    price histogram restricted to [p5, p95]: the joined table is scanned and
-    aggregated once for both the bounds and the band cuts.
-    """
-    keep = keep or ["product_id", "category", "order_id", "price", "quantity"]
-    if ROW_ID in master.columns and ROW_ID not in keep:
-        keep = keep + [ROW_ID]
-    rows = master.select(*dict.fromkeys(unit + keep))
-    hist = value_histogram(rows, unit, "price")
-    bounds = trim_bounds(hist, unit, cfg)
-    inside = (F.col("price") >= F.col("p5")) & (F.col("price") <= F.col("p95"))
-    trimmed = (rows.join(bounds, unit, "inner").where(inside)
-               .select(*dict.fromkeys(keep + unit), "p5", "p95"))
-    trimmed_hist = (hist.join(bounds, unit, "inner").where(inside)
-                    .select(*unit, "price", F.col("_os_cnt").alias("_cnt")))
-    return trimmed, trimmed_hist
+
+def _inside() -> Column:
+    return (F.col("price") >= F.col("p5")) & (F.col("price") <= F.col("p95"))
 
 
 def trim_price_outliers(master: DataFrame, unit: list[str] | None = None,
-                        cfg: PricingConfig = DEFAULT,
-                        keep: list[str] | None = None) -> DataFrame:
-    """Orders priced within their unit's discrete [p5, p95], with p5 and p95 attached."""
-    return _trimmed_rows(master, unit or ["product_id"], keep, cfg)[0]
+                        cfg: PricingConfig = DEFAULT) -> DataFrame:
+    """Orders priced within their unit's discrete [p5, p95], with p5 and p95 attached.
 
+    The bounds are stored before the join, so that adaptive execution can
+    split a hot unit's orders over many tasks.
+    """
+    unit = unit or ["product_id"]
+    bounds = cut_lineage(trim_bounds(price_cells(master, unit), unit, cfg))
+    keep = ["product_id", "category", "order_id", "price", "quantity", *[c for c in [ROW_ID] if c in master.columns]]
+    return master.select(*dict.fromkeys(keep + unit)).join(bounds, unit).where(_inside())
 
-def band_cuts(trimmed: DataFrame, unit: list[str], order_cols: list[str],
-              cfg: PricingConfig = DEFAULT, price_hist: DataFrame | None = None) -> DataFrame:
-    """Per unit, the sort key at the end of each of the first n_bands - 1 bands.
 
-    With n rows, band b holds n // k rows plus one for the first n % k bands;
-    the cut after band b is at rank c_b = b * (n // k) + min(b, n % k).
-    Columns: unit..., cut (1-based), cut_key, cut_take (rows equal to cut_key
-    that still belong to band `cut`).
+def band_cuts(cells: DataFrame, unit: list[str], cfg: PricingConfig = DEFAULT) -> DataFrame:
+    """Per unit, where each of the first n_bands - 1 bands ends: columns cut1, cut2, ...
 
-    Two levels keep the work small: the price at each cut comes from the
-    unit's price histogram (partial aggregation, or `price_hist` with
-    columns unit..., price, _cnt when the caller has it), and only the rows
-    at those few boundary prices are ranked by the remaining sort columns.
+    With n orders, band b holds n // k plus one for the first n % k bands. A
+    cut is the price of the band's last order, the number of orders of that
+    price up to it (`take`), and whether these are all of them (`whole`).
     """
-    k = cfg.n_bands
-    price_col, rest = order_cols[0], order_cols[1:]
-    hist = price_hist if price_hist is not None else cut_lineage(
-        trimmed.groupBy(*unit, price_col).agg(F.count(F.lit(1)).alias("_cnt")))
-    counts = hist.groupBy(*unit).agg(F.sum("_cnt").alias("n"))
-    base, rem = F.floor(F.col("n") / F.lit(k)), F.col("n") % F.lit(k)
-    targets = counts.select(
-        *unit,
-        F.explode(F.array(*[F.struct(F.lit(b).alias("cut"),
-                                     (F.lit(b) * base + F.least(F.lit(b), rem)).cast("long").alias("rank"))
-                            for b in range(1, k)])).alias("_t"),
-    ).select(*unit, "_t.cut", "_t.rank")
-    level1 = select_kth(hist, unit, price_col, targets, "rank",
-                        big_group_rows=cfg.big_group_rows, counts=counts, weight="_cnt")
-    # Rows at a boundary price, ranked by the remaining columns within (unit, price).
-    boundary = level1.select(*unit, "cut", F.col("value").alias(price_col),
-                             (F.col("rank") - F.col("value_before")).alias("rank2"),
-                             F.col("value_before").alias("_before1"))
-    at_prices = boundary.select(*unit, price_col).distinct()
-    rows2 = trimmed.join(at_prices, unit + [price_col], "left_semi") \
-        .select(*unit, price_col, _sort_key(rest).alias("_key2"))
-    counts2 = level1.select(*unit, F.col("value").alias(price_col), F.col("value_copies").alias("n")).distinct()
-    level2 = select_kth(rows2, unit + [price_col], "_key2", boundary, "rank2",
-                        big_group_rows=cfg.big_group_rows, counts=counts2,
-                        unique_keys=bool(rest) and rest[-1] == ROW_ID)
-    fields = [F.lit(False).alias(f"_null_{price_col}"), F.col(price_col).alias(price_col)]
-    for c in rest:
-        fields += [F.col(f"value._null_{c}").alias(f"_null_{c}"), F.col(f"value.{c}").alias(c)]
-    return level2.select(*unit, "cut", F.struct(*fields).alias("cut_key"),
-                         (F.col("rank2") - F.col("value_before")).alias("cut_take"))
-
-
-def price_bands(trimmed: DataFrame, unit: list[str] | None = None,
-                order_cols: list[str] | None = None, cfg: PricingConfig = DEFAULT,
-                price_hist: DataFrame | None = None) -> DataFrame:
-    """Each trimmed row with its equal-count price band (1..n_bands).
-
-    When the rows carry the joined table's unique row id it ends the sort
-    key, every key is unique, and a row's band is 1 plus the number of cut
-    keys it sorts after. Otherwise rows equal to a cut key are copies and
-    are numbered so that the right count of them stays below the cut.
+    k, n = cfg.n_bands, F.col("n")
+    before = F.col("through") - F.col("orders")
+
+    def cut(b: int) -> Column:
+        last = b * F.floor(n / k) + F.least(F.lit(b), n % k)
+        return F.min(F.when(F.col("through") >= last, F.struct(
+            "price", (last - before).alias("take"), (F.col("through") == last).alias("whole")))).alias(f"cut{b}")
+
+    return _running(cells, unit).groupBy(*unit).agg(*[cut(b) for b in range(1, k)])
+
+
+def _cut_columns(cfg: PricingConfig) -> list[str]:
+    return [f"cut{b}" for b in range(1, cfg.n_bands)]
+
+
+def _divided(cfg: PricingConfig) -> Column:
+    """Whether a band ends between orders of this row's price."""
+    return reduce(or_, [(F.col("price") == F.col(c)["price"]) & ~F.col(c)["whole"] for c in _cut_columns(cfg)])
+
+
+def _band(cfg: PricingConfig, rank: Column | None = None) -> Column:
+    """1 plus the number of cuts that lie before the row; `rank` is its place among orders of its price."""
+    def passed(cut: Column) -> Column:
+        beyond = F.col("price") > cut["price"]
+        return beyond if rank is None else beyond | ((F.col("price") == cut["price"]) & (rank > cut["take"]))
+
+    return sum((passed(F.col(c)).cast("long") for c in _cut_columns(cfg)), F.lit(1).cast("long"))
+
+
+def _ranked_at_price(rows: DataFrame, unit: list[str], ties: list[str]) -> DataFrame:
+    last = [ROW_ID] if ROW_ID in rows.columns else ["quantity"]
+    return ranked(rows, [*unit, "price"], [*ties, *last])
+
+
+def price_bands(trimmed: DataFrame, unit: list[str] | None = None, ties: list[str] | None = None,
+                cfg: PricingConfig = DEFAULT) -> DataFrame:
+    """Each trimmed order with its equal-count price band (1..n_bands).
+
+    Orders of one price are ordered by `ties` (the order id), then by the
+    joined table's row id.
     """
-    unit = unit or ["product_id"]
-    order_cols = list(order_cols or ["price", "order_id"])
-    unique = ROW_ID in trimmed.columns
-    if unique and ROW_ID not in order_cols:
-        order_cols.append(ROW_ID)
-    cols = trimmed.columns
-    cuts = band_cuts(trimmed, unit, order_cols, cfg, price_hist)
-    wide = (cuts.groupBy(*unit).agg(*[
-        F.max(F.when(F.col("cut") == b, F.struct(F.col("cut_key").alias("key"),
-                                                 F.col("cut_take").alias("take")))).alias(f"_c{b}")
-        for b in range(1, cfg.n_bands)]))
-    keyed = trimmed.join(wide, unit, "inner").withColumn("_key", _sort_key(order_cols))
-    is_tie = None
-    for b in range(1, cfg.n_bands):
-        t = F.col("_key") == F.col(f"_c{b}.key")
-        is_tie = t if is_tie is None else (is_tie | t)
-    is_tie = F.coalesce(is_tie, F.lit(False))
-
-    def band(copy_rank: Column | None) -> Column:
-        after = F.lit(1)
-        for b in range(1, cfg.n_bands):
-            cut_key, take = F.col(f"_c{b}.key"), F.col(f"_c{b}.take")
-            beyond = F.col("_key") > cut_key
-            if copy_rank is not None:
-                beyond = beyond | ((F.col("_key") == cut_key) & (copy_rank > take))
-            after = after + F.when(F.coalesce(beyond, F.lit(False)), 1).otherwise(0)
-        return after.cast("long")
-
-    if unique:
-        return keyed.withColumn("price_band", band(None)).select(*cols, "price_band")
-    plain = keyed.where(~is_tie).withColumn("price_band", band(None))
-    # Rows equal to a cut key are copies of one sort key; number them so the
-    # right count of copies stays below the cut. Such groups are small.
-    copy_rank = F.row_number().over(Window.partitionBy(*unit, "_key").orderBy(*cols))
-    ties = keyed.where(is_tie).withColumn("_copy", copy_rank).withColumn("price_band", band(F.col("_copy")))
-    return plain.select(*cols, "price_band").unionByName(ties.select(*cols, "price_band"))
-
-
-def band_stats(banded: DataFrame, unit: list[str] | None = None,
+    unit, ties = unit or ["product_id"], ties or ["order_id"]
+    cuts = cut_lineage(band_cuts(price_cells(trimmed, unit), unit, cfg))
+    held = trimmed.join(cuts, unit)
+    plain = held.where(~_divided(cfg)).withColumn("price_band", _band(cfg))
+    divided = _ranked_at_price(held.where(_divided(cfg)), unit, ties).withColumn("price_band", _band(cfg, F.col("rank")))
+    columns = [*trimmed.columns, "price_band"]
+    return plain.select(*columns).unionByName(divided.select(*columns))
+
+
+def banded_cells(master: DataFrame, unit: list[str] | None = None, ties: list[str] | None = None,
+                 cfg: PricingConfig = DEFAULT, carry: list[str] | None = None,
+                 bounds: DataFrame | None = None) -> DataFrame:
+    """Orders and units per unit, price band and price, for the orders that trimming keeps.
+
+    `bounds` (unit, p5, p95) replaces the exact percentiles. Of the orders
+    themselves, only those at prices where a band ends part-way are read.
+    """
+    unit, ties = unit or ["product_id"], ties or ["order_id"]
+    carry = carry if carry is not None else (["category"] if "category" not in unit else [])
+    cells = cut_lineage(price_cells(master, unit, carry))
+    bounds = bounds if bounds is not None else trim_bounds(cells, unit, cfg)
+    kept = cut_lineage(cells.join(bounds, unit).where(_inside()).select(*cells.columns))
+    held = cut_lineage(kept.join(band_cuts(kept, unit, cfg), unit))
+    plain = held.where(~_divided(cfg)).withColumn("price_band", _band(cfg))
+    at_cuts = cut_lineage(held.where(_divided(cfg)).select(*unit, "price", *_cut_columns(cfg)).distinct())
+    columns = dict.fromkeys([*unit, *carry, "price", "quantity", *ties, *[c for c in [ROW_ID] if c in master.columns]])
+    divided = (_ranked_at_price(master.select(*columns).join(at_cuts, [*unit, "price"]), unit, ties)
+               .withColumn("price_band", _band(cfg, F.col("rank"))))
+    keys = [*unit, *carry, "price_band"]
+    return plain.select(*keys, "price", "orders", "units").unionByName(price_cells(divided, keys))
+
+
+def band_stats(cells: DataFrame, unit: list[str] | None = None,
                cfg: PricingConfig = DEFAULT, carry: list[str] | None = None) -> DataFrame:
-    """Mean price, summed units and order count per unit and band, dropping sparse bands."""
+    """Mean price, summed units and order count per unit and band of `banded_cells`, dropping sparse bands."""
     unit = unit or ["product_id"]
     carry = carry if carry is not None else (["category"] if "category" not in unit else [])
-    return (banded.groupBy(*unit, *carry, "price_band")
-            .agg(exact_mean("price").alias("band_price"),
-                 F.sum("quantity").alias("band_qty"),
-                 F.count(F.lit(1)).alias("band_orders"),
+    # Exact sums, as in functions.exact_mean.
+    paid = F.sum(F.col("price").cast("decimal(16,6)") * F.col("orders")).cast("double")
+    return (cells.groupBy(*unit, *carry, "price_band")
+            .agg((paid / F.sum("orders")).alias("band_price"),
+                 F.sum("units").alias("band_qty"),
+                 F.sum("orders").alias("band_orders"),
                  F.min("price").alias("band_min_price"),
                  F.max("price").alias("band_max_price"))
             .where(F.col("band_orders") >= F.lit(cfg.min_band_orders)))
@@ -238,20 +224,16 @@ def product_totals(master: DataFrame) -> DataFrame:
 
 
 def fit_elasticity(master: DataFrame, unit: list[str] | None = None,
-                   order_cols: list[str] | None = None, cfg: PricingConfig = DEFAULT,
-                   carry: list[str] | None = None) -> DataFrame:
+                   ties: list[str] | None = None, cfg: PricingConfig = DEFAULT,
+                   carry: list[str] | None = None, bounds: DataFrame | None = None) -> DataFrame:
     """Trim, band, summarise and step: one estimate per unit with a usable step."""
-    unit = unit or ["product_id"]
-    trimmed, trimmed_hist = _trimmed_rows(master, unit, None, cfg)
-    banded = price_bands(trimmed, unit, order_cols, cfg, trimmed_hist)
-    stats = band_stats(banded, unit, cfg, carry)
-    steps = step_elasticity(stats, unit, cfg, carry)
-    return weighted_elasticity(steps, unit, cfg, carry)
+    stats = band_stats(banded_cells(master, unit, ties, cfg, carry, bounds), unit, cfg, carry)
+    return weighted_elasticity(step_elasticity(stats, unit, cfg, carry), unit, cfg, carry)
 
 
 def product_elasticity(master: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
     """The elasticity model: one row per product with an estimate, plus its totals."""
-    fitted = fit_elasticity(master, ["product_id"], ["price", "order_id"], cfg, ["category"])
+    fitted = fit_elasticity(master, ["product_id"], ["order_id"], cfg, ["category"])
     return (fitted.join(product_totals(master), "product_id", "inner")
             .select("product_id", "category", "elasticity", "estimation_confidence",
                     "avg_price", "total_revenue", "total_units"))
@@ -259,17 +241,12 @@ def product_elasticity(master: DataFrame, cfg: PricingConfig = DEFAULT) -> DataF
 
 def category_elasticity(master: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
     """The same estimator with the category as the unit; ties by order and product id."""
-    return fit_elasticity(master, ["category"], ["price", "order_id", "product_id"], cfg, [])
+    return fit_elasticity(master, ["category"], ["order_id", "product_id"], cfg, [])
 
 
 def persona_elasticity(master: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
     """The same estimator with the buyer persona as the unit (buyers with a profile only)."""
-    with_persona = master.where(F.col("persona").isNotNull())
-    trimmed, trimmed_hist = _trimmed_rows(with_persona, ["persona"],
-                                          ["persona", "product_id", "order_id", "price", "quantity"], cfg)
-    banded = price_bands(trimmed, ["persona"], ["price", "order_id", "product_id"], cfg, trimmed_hist)
-    stats = band_stats(banded, ["persona"], cfg, [])
-    return weighted_elasticity(step_elasticity(stats, ["persona"], cfg, []), ["persona"], cfg, [])
+    return fit_elasticity(master.where(F.col("persona").isNotNull()), ["persona"], ["order_id", "product_id"], cfg, [])
 
 
 def elasticity_class(e: Column | str, cfg: PricingConfig = DEFAULT) -> Column:

@@ -1,27 +1,9 @@
-"""Exact order statistics per group, without putting a hot group in one task.
+"""Exact ranks and percentiles of groups of any size.
 
-Discrete percentiles (the value at 1-based rank ceil(p * n)) and equal-count
-bands both come down to one question: which value sits at rank k of a group
-sorted by some key? A window partitioned by the group answers it by sorting
-the whole group in one task, which fails when one product or category holds
-a third of all rows. `select_kth` answers it with aggregations instead:
-
-1. Count rows per group (combined map-side).
-2. Groups above `big_group_rows` get split points: a deterministic hash
-   sample of about 4 * n / big_group_rows keys, sorted. Every row of such a
-   group is assigned the bucket between two split points by a branch-free
-   binary search written as one built-in aggregate() over the split array.
-   Small groups form a single bucket.
-3. Counting rows per bucket and a running sum over the (few) buckets of a
-   group tells which bucket holds rank k and how many rows come before it.
-4. Only the target buckets are reduced to a histogram of distinct keys
-   (combined map-side), and a running sum over that histogram finds the key
-   at rank k exactly.
-
-Every task therefore sees at most one bucket (a few million rows at most)
-or one group's bucket counts, whatever the skew. Ties are handled by the
-histograms: the result also reports how many rows sort strictly before the
-selected key and how many copies of it exist.
+A window over a group sorts it in one task, which fails when one product or
+the whole market is the group. `ranked` sorts all rows by range instead: each
+range partition is ranked by itself, and the number of the group's rows in
+earlier partitions is added.
 """
 
 from __future__ import annotations
@@ -31,11 +13,7 @@ from pyspark.sql import functions as F
 
 from pricewise.sources.store import cut_lineage
 
-_KEY, _N, _SPLITS, _BUCKET = "_os_key", "_os_n", "_os_splits", "_os_bucket"
-_GROUP0 = "_os_group"
-# Binary search depth; split arrays are capped below 2 ** _LEVELS.
-_LEVELS = 16
-_MAX_SPLITS = 2 ** _LEVELS - 1
+_PART, _EARLIER = "_range_part", "_rows_in_earlier_parts"
 
 
 def ceil_rank(n: Column, num: int, den: int) -> Column:
@@ -45,173 +23,28 @@ def ceil_rank(n: Column, num: int, den: int) -> Column:
                       F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long"))
 
 
-def select_kth(rows: DataFrame, group_cols: list[str], key: Column | str,
-               targets: DataFrame, rank_col: str = "rank", *,
-               big_group_rows: int = 2_000_000, counts: DataFrame | None = None,
-               weight: str | None = None, unique_keys: bool = False) -> DataFrame:
-    """For every target (group, rank) row, the key at that 1-based rank.
-
-    `rows` holds the group columns and the key (any orderable type, structs
-    included); `targets` holds the group columns, `rank_col` (1 <= rank <= n)
-    and any other columns, which are kept. `counts` (group columns and `n`
-    or `_os_n`), when given, should be cheap to recompute (a small stored
-    table or an aggregate of one). Added columns:
-
-    * `value`: the key at that rank in ascending order;
-    * `value_before`: rows of the group whose key is strictly smaller;
-    * `value_copies`: rows of the group whose key equals `value`.
-
-    With `weight`, each input row stands for that many rows (a histogram of
-    distinct keys with their counts, which is how percentiles of a value
-    with few distinct levels are computed cheaply). The result is a small
-    table, one row per target, checkpointed so later plans read it as a leaf.
-    With `unique_keys` the caller promises no two rows of a group share a
-    key, so the histogram step is skipped.
-    """
-    key = F.col(key) if isinstance(key, str) else key
-    spark_rows = rows
-    g = list(group_cols)
-    if not g:
-        spark_rows = spark_rows.withColumn(_GROUP0, F.lit(0))
-        targets = targets.withColumn(_GROUP0, F.lit(0))
-        g = [_GROUP0]
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    r = spark_rows.select(*g, key.alias(_KEY), w.alias("_os_w"))
-
-    if counts is None:
-        counts = cut_lineage(r.groupBy(*g).agg(F.sum("_os_w").alias(_N)))
-    else:
-        if not group_cols:
-            counts = counts.withColumn(_GROUP0, F.lit(0))
-        counts = counts.select(*g, F.col(_N) if _N in counts.columns else F.col("n").alias(_N))
-
-    # Input rows per group (histogram rows when weighted): that, not the
-    # weighted total, is what one window task would hold. A product with
-    # billions of orders but a thousand distinct prices stays on the simple path.
-    sizes = (r.groupBy(*g).agg(F.count(F.lit(1)).alias(_N)) if weight
-             else counts.select(*g, _N))
-    # One number decides the plan: with no group above big_group_rows, a single
-    # window over each group's histogram (bounded by big_group_rows rows) is enough.
-    largest = sizes.agg(F.max(_N)).first()[0]
-    if largest is None or largest <= big_group_rows:
-        out = _select_in_histograms(r, g, targets, rank_col, unique_keys)
-    else:
-        out = _select_with_splits(r, g, targets, rank_col, sizes, big_group_rows)
-    if _GROUP0 in out.columns:
-        out = out.drop(_GROUP0)
-    return cut_lineage(out)
-
-
-def _histogram_ranks(hist_rows: DataFrame, part: list[str], unique_keys: bool = False) -> DataFrame:
-    """Distinct keys with their weight and the running weight over `part`, ascending."""
-    wk = Window.partitionBy(*part).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    hist = (hist_rows.withColumnRenamed("_os_w", "_os_c") if unique_keys
-            else hist_rows.groupBy(*part, _KEY).agg(F.sum("_os_w").alias("_os_c")))
-    return (hist.withColumn("_os_ct", F.sum("_os_c").over(wk))
-            .withColumn("_os_cb", F.col("_os_ct") - F.col("_os_c")))
-
-
-def _select_in_histograms(r: DataFrame, g: list[str], targets: DataFrame, rank_col: str,
-                          unique_keys: bool = False) -> DataFrame:
-    hist = _histogram_ranks(r, g, unique_keys)
-    rank = F.col(rank_col)
-    return (targets.join(hist, g, "inner")
-            .where((rank > F.col("_os_cb")) & (rank <= F.col("_os_ct")))
-            .withColumn("value", F.col(_KEY))
-            .withColumn("value_before", F.col("_os_cb"))
-            .withColumn("value_copies", F.col("_os_c"))
-            .drop(_KEY, "_os_c", "_os_ct", "_os_cb"))
-
-
-def _select_with_splits(r: DataFrame, g: list[str], targets: DataFrame, rank_col: str,
-                        sizes: DataFrame, big_group_rows: int) -> DataFrame:
-    # Split points for the large groups only; about 4 per big_group_rows input rows.
-    large = sizes.where(F.col(_N) > F.lit(big_group_rows)).withColumn(
-        "_os_s", F.least(F.lit(_MAX_SPLITS).cast("long"),
-                         F.ceil(F.col(_N) * F.lit(4.0 / big_group_rows)).cast("long")))
-    splits = (r.join(large, g, "inner")
-              .where(F.pmod(F.xxhash64(F.col(_KEY)), F.col(_N)) < F.col("_os_s"))
-              .groupBy(*g)
-              .agg(F.slice(F.array_sort(F.collect_list(_KEY)), 1, _MAX_SPLITS).alias(_SPLITS)))
-
-    rb = r.join(splits, g, "left")
-    size = F.coalesce(F.size(F.col(_SPLITS)), F.lit(0))
-    key_col, split_col = F.col(_KEY), F.col(_SPLITS)
-
-    def lift(pos: Column, step: Column) -> Column:
-        cand = pos + step
-        hit = (cand <= size) & (F.try_element_at(split_col, cand) <= key_col)
-        return F.when(F.coalesce(hit, F.lit(False)), cand).otherwise(pos)
-
-    # Binary lifting: the count of split points <= key, one lambda per row.
-    steps = F.array(*[F.lit(1 << level) for level in reversed(range(_LEVELS))])
-    rb = rb.withColumn(_BUCKET, F.when(size == 0, F.lit(0)).otherwise(F.aggregate(steps, F.lit(0), lift)))
-    rb = rb.select(*g, _BUCKET, _KEY, "_os_w")
-
-    # Rows per bucket and the running count over a group's buckets.
-    wb = Window.partitionBy(*g).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = (rb.groupBy(*g, _BUCKET).agg(F.sum("_os_w").alias("_os_bn"))
-                  .withColumn("_os_through", F.sum("_os_bn").over(wb))
-                  .withColumn("_os_bbefore", F.col("_os_through") - F.col("_os_bn")))
-    located = (targets.join(per_bucket, g, "inner")
-               .where((F.col(rank_col) > F.col("_os_bbefore")) & (F.col(rank_col) <= F.col("_os_through")))
-               .drop("_os_bn", "_os_through"))
-    located = cut_lineage(located)
-
-    # Histogram of distinct keys inside the target buckets only.
-    wanted = located.select(*g, _BUCKET).distinct()
-    wk = Window.partitionBy(*g, _BUCKET).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    hist = (rb.join(wanted, g + [_BUCKET], "left_semi")
-            .groupBy(*g, _BUCKET, _KEY).agg(F.sum("_os_w").alias("_os_c"))
-            .withColumn("_os_ct", F.sum("_os_c").over(wk))
-            .withColumn("_os_cb", F.col("_os_ct") - F.col("_os_c")))
-    local = F.col(rank_col) - F.col("_os_bbefore")
-    out = (located.join(hist, g + [_BUCKET], "inner")
-           .where((local > F.col("_os_cb")) & (local <= F.col("_os_ct")))
-           .withColumn("value", F.col(_KEY))
-           .withColumn("value_before", F.col("_os_bbefore") + F.col("_os_cb"))
-           .withColumn("value_copies", F.col("_os_c"))
-           .drop(_BUCKET, _KEY, "_os_bbefore", "_os_c", "_os_ct", "_os_cb"))
-    return out
-
-
-def value_histogram(rows: DataFrame, group_cols: list[str], value: str) -> DataFrame:
-    """Stored histogram of the non-null values per group: group..., `value`, `_os_cnt`.
-
-    Built by one aggregation (combined map-side), so its size is the number
-    of distinct values per group, whatever the number of rows.
-    """
-    g = list(group_cols)
-    return cut_lineage(rows.select(*g, value).where(F.col(value).isNotNull())
-                       .groupBy(*g, value).agg(F.count(F.lit(1)).alias("_os_cnt")))
-
-
-def percentiles_from_histogram(hist: DataFrame, group_cols: list[str], value: str,
-                               probs: dict[str, tuple[int, int]], *,
-                               big_group_rows: int = 2_000_000) -> DataFrame:
-    """Per group, the value at 1-based rank ceil(p * n) of a `value_histogram`."""
-    g = list(group_cols)
-    counts = hist.groupBy(*g).agg(F.sum("_os_cnt").alias(_N)) if g else \
-        hist.agg(F.sum("_os_cnt").alias(_N)).where(F.col(_N) > 0)
-    targets = None
-    for name, (num, den) in probs.items():
-        t = counts.select(*g, F.lit(name).alias("_os_name"), ceil_rank(F.col(_N), num, den).alias("rank"))
-        targets = t if targets is None else targets.unionByName(t)
-    picked = select_kth(hist, g, value, targets, "rank",
-                        big_group_rows=big_group_rows, counts=counts, weight="_os_cnt")
-    aggs = [F.max(F.when(F.col("_os_name") == F.lit(name), F.col("value"))).alias(name) for name in probs]
-    if g:
-        return picked.groupBy(*g).agg(*aggs)
-    return picked.agg(*aggs)
-
-
-def discrete_percentiles(rows: DataFrame, group_cols: list[str], value: str,
-                         probs: dict[str, tuple[int, int]], *,
-                         big_group_rows: int = 2_000_000) -> DataFrame:
-    """Per group, the value at 1-based rank ceil(p * n) for each named p = num/den.
+def ranked(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """`rows` with `rank`, the place from 1 in the row's group by ascending `order`, nulls last.
 
-    One row per group with one column per name (for no grouping: one row,
-    nulls when there are no rows).
+    Group columns must not be null. Rows that are equal in `order` get
+    neighbouring ranks in any order.
     """
-    hist = value_histogram(rows, group_cols, value)
-    return percentiles_from_histogram(hist, group_cols, value, probs, big_group_rows=big_group_rows)
+    sort = [F.col(c).asc_nulls_last() for c in order]
+    parts = cut_lineage(rows.repartitionByRange(*[F.col(c).asc() for c in group], *sort)
+                        .withColumn(_PART, F.spark_partition_id()))
+    earlier = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    counts = parts.groupBy(*group, _PART).agg(F.count(F.lit(1)).alias("_n")).select(
+        *group, _PART, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_EARLIER))
+    within = Window.partitionBy(*group, _PART).orderBy(*sort)
+    return (parts.withColumn("rank", F.row_number().over(within))
+            .join(counts, [*group, _PART])
+            .withColumn("rank", F.col("rank") + F.col(_EARLIER)).drop(_PART, _EARLIER))
+
+
+def discrete_percentiles(rows: DataFrame, value: str, probs: dict[str, tuple[int, int]]) -> DataFrame:
+    """One row: the non-null value at rank ceil(p * n) for each named p = num / den; nulls without rows."""
+    places = ranked(rows.select(value).where(F.col(value).isNotNull()), [], [value])
+    count = places.agg(F.count(F.lit(1)).alias("_n"))
+    return places.crossJoin(F.broadcast(count)).agg(*[
+        F.max(F.when(F.col("rank") == ceil_rank(F.col("_n"), *p), F.col(value))).alias(name)
+        for name, p in probs.items()])

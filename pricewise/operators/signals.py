@@ -63,9 +63,7 @@ def geo_bonus(metrics: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
 
 def market_quartiles(competitor_means: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
     """One row: discrete lower and upper quartiles of SKU means (nulls for no market)."""
-    return discrete_percentiles(competitor_means, [], "avg_comp_price",
-                                {"q25": cfg.market_low, "q75": cfg.market_high},
-                                big_group_rows=cfg.big_group_rows)
+    return discrete_percentiles(competitor_means, "avg_comp_price", {"q25": cfg.market_low, "q75": cfg.market_high})
 
 
 def competitor_bonus(current: DataFrame, quartiles: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:

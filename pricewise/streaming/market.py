@@ -47,7 +47,5 @@ def competitor_market_stream(spark: SparkSession, data_dir: str, store: TableSto
               .select("competitor_product_id",
                       (F.col("t.price_sum").cast("double") / F.col("t.valid_n")).alias("avg_comp_price")))
     stats = latest.agg(F.count(F.lit(1)).alias("skus"), exact_mean("avg_comp_price", places=16).alias("market_avg_price"))
-    quartiles = discrete_percentiles(latest, [], "avg_comp_price",
-                                     {"q25": cfg.market_low, "q75": cfg.market_high},
-                                     big_group_rows=cfg.big_group_rows)
+    quartiles = discrete_percentiles(latest, "avg_comp_price", {"q25": cfg.market_low, "q75": cfg.market_high})
     return stats.crossJoin(F.broadcast(quartiles)).select("skus", "market_avg_price", "q25", "q75")

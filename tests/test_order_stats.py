@@ -1,4 +1,4 @@
-"""The exact k-th selection against a brute-force sort, on both of its paths."""
+"""Ranks and percentiles against a plain sort."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pricewise.operators.order_stats import ceil_rank, discrete_percentiles, select_kth
+from pricewise.operators.order_stats import ceil_rank, discrete_percentiles, ranked
 
 
 def _rows():
@@ -22,39 +22,26 @@ def _rows():
     return out
 
 
-@pytest.mark.parametrize("big_group_rows", [100, 10_000_000])
-def test_select_kth_matches_sorting(spark, big_group_rows):
+def test_ranks_match_sorting_when_a_group_spans_partitions(spark):
     data = _rows()
-    df = spark.createDataFrame(data, "g string, price double, oid string")
-    key = F.struct(F.col("price"), F.col("oid").isNull(), F.col("oid"))
-    counts = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    targets = counts.select("g", F.explode(F.array(
-        F.lit(1).cast("long"), ceil_rank(F.col("n"), 1, 4), ceil_rank(F.col("n"), 1, 2), F.col("n"))).alias("rank"))
-    got = select_kth(df.withColumn("k", key), ["g"], "k", targets, big_group_rows=big_group_rows).collect()
-    by_group = {}
-    for g, p, o in data:
-        by_group.setdefault(g, []).append((p, o is None, o or ""))
-    assert len(got) == 4 * 4
-    for r in got:
-        ordered = sorted(by_group[r.g])
-        want = ordered[r["rank"] - 1]
-        assert (r.value[0], r.value[1], r.value[2] or "") == want
-        assert r.value_before == sum(1 for x in ordered if x < want)
-        assert r.value_copies == sum(1 for x in ordered if x == want)
-
-
-@pytest.mark.parametrize("big_group_rows", [5, 10_000_000])
-def test_discrete_percentiles_use_ceil_rank(spark, big_group_rows):
-    # Percentiles select over per-group histograms (40 distinct prices here), so a
-    # limit of 5 histogram rows sends the larger groups down the split path.
-    data = _rows()
-    df = spark.createDataFrame(data, "g string, price double, oid string")
-    got = {r.g: (r.p5, r.p95) for r in discrete_percentiles(
-        df, ["g"], "price", {"p5": (5, 100), "p95": (95, 100)}, big_group_rows=big_group_rows).collect()}
-    for g in {d[0] for d in data}:
-        prices = sorted(p for gg, p, _ in data if gg == g)
-        n = len(prices)
-        assert got[g] == (prices[max(1, math.ceil(n * 5 / 100)) - 1], prices[max(1, math.ceil(n * 95 / 100)) - 1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = ranked(spark.createDataFrame(data, "g string, price double, oid string"), ["g"], ["price", "oid"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for group in ("hot", "small", "one", "two"):
+        want = sorted(((p, o is None, o or "") for g, p, o in data if g == group))
+        got = sorted((r["rank"], r.price, r.oid is None, r.oid or "") for r in found if r.g == group)
+        assert got == [(i, *row) for i, row in enumerate(want, 1)]
+
+
+@pytest.mark.parametrize("values", [[3.0, 1.0, None, 2.0, 2.0, 9.0], [5.0], [None], []])
+def test_percentiles_take_the_value_at_the_rank_rounded_up(spark, values):
+    row = discrete_percentiles(spark.createDataFrame([(v,) for v in values], "v double"), "v",
+                               {"low": (25, 100), "high": (75, 100)}).collect()
+    real = sorted(v for v in values if v is not None)
+    want = tuple(real[math.ceil(len(real) * p) - 1] if real else None for p in (0.25, 0.75))
+    assert [tuple(r) for r in row] == [want]
 
 
 def test_rank_is_exact_integer_arithmetic(spark):
