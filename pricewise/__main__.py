@@ -4,7 +4,7 @@
         -m pricewise refresh /data/pricing/2025-12
 
 `refresh` runs the whole job (stored joined table, model, reports, CSV
-export); any other job name from pricewise.jobs prints its first rows.
+export, the last two in the folder --output if given); any other job name from pricewise.jobs prints its first rows.
 """
 
 from __future__ import annotations
@@ -26,14 +26,18 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pricewise", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="'refresh' or one of: " + ", ".join(_job_names()))
-    parser.add_argument("data_dir", help="folder with the five raw <table>.parquet inputs")
+    parser.add_argument("data_dir", help="folder with the five raw inputs, <table>.parquet or <table>.csv")
     parser.add_argument("--rows", type=int, default=20, help="rows to print (a preview, not a cap)")
+    parser.add_argument("--output", help="folder for the reports and the export of a refresh")
     args = parser.parse_args(argv)
     name = "full_refresh_run" if args.job == "refresh" else args.job
     if name not in _job_names():
         parser.error(f"unknown job {args.job!r}")
+    if args.output and name != "full_refresh_run":
+        parser.error("--output goes with refresh only")
     spark = SparkSession.builder.appName(f"pricewise-{args.job}").getOrCreate()
-    df = getattr(jobs, name)(spark, args.data_dir)
+    options = {"output": args.output} if args.output else {}
+    df = getattr(jobs, name)(spark, args.data_dir, **options)
     df.show(args.rows, truncate=False)
     return 0
 

@@ -1,9 +1,10 @@
 """Jobs: one function per report or table, each taking (spark, data_dir).
 
-`data_dir` is a folder holding the five raw inputs as `<table>.parquet`.
+`data_dir` is a folder holding the five raw inputs as `<table>.parquet` or
+`<table>.csv` (streams: Parquet only).
 Every job reads the whole tables; the joined analysis table and the
-elasticity model are built once per run (see plans.run.PricingRun) and
-shared by the jobs of the same session.
+elasticity model are built once (see plans.run.PricingRun) and read by all
+jobs, also of later sessions, until an input changes.
 """
 
 from __future__ import annotations
@@ -184,7 +185,7 @@ def competitor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current price, revenue and units per product."""
-    return sig.current_metrics(sig.product_metrics(_run(spark, data_dir).master))
+    return sig.current_metrics(_run(spark, data_dir).metrics)
 
 
 def demand_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,20 +215,20 @@ def market_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points for trending claims per current product."""
     run = _run(spark, data_dir)
-    current = sig.current_metrics(sig.product_metrics(run.master))
+    current = sig.current_metrics(run.metrics)
     return sig.trend_bonus(current, run.clean_products, run.cfg)
 
 
 def geo_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points for a Tier-1 revenue share above 40%."""
     run = _run(spark, data_dir)
-    return sig.geo_bonus(sig.product_metrics(run.master), run.cfg)
+    return sig.geo_bonus(run.metrics, run.cfg)
 
 
 def competitor_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points for pricing below or above the market quartiles."""
     run = _run(spark, data_dir)
-    current = sig.current_metrics(sig.product_metrics(run.master))
+    current = sig.current_metrics(run.metrics)
     return sig.competitor_bonus(current, sig.market_quartiles(run.competitor_means, run.cfg), run.cfg)
 
 
@@ -339,7 +340,7 @@ def deep_cut_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def cliff_below_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose demand cliff lies below their current price."""
     run = _run(spark, data_dir)
-    current = sig.current_metrics(sig.product_metrics(run.master))
+    current = sig.current_metrics(run.metrics)
     cliffs = demand.demand_cliff(demand.band_volume_change(demand.demand_bands(run.master, run.cfg)), run.cfg)
     return diagnostics.cliff_below_current_price(current, cliffs)
 
@@ -347,7 +348,7 @@ def cliff_below_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_estimate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined products with no elasticity estimate, with the counts that explain why."""
     run = _run(spark, data_dir)
-    current = sig.current_metrics(sig.product_metrics(run.master))
+    current = sig.current_metrics(run.metrics)
     trimmed = elasticity.trim_price_outliers(run.master, cfg=run.cfg)
     return diagnostics.missing_estimate_products(current, run.model, run.master, trimmed)
 
@@ -389,7 +390,7 @@ def order_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five raw inputs with their declared schemas; rows stored per table."""
-    return refresh.ingest_raw_tables(spark, data_dir, _run(spark, data_dir).store)
+    return refresh.stored_row_counts(refresh.store_raw_tables(_run(spark, data_dir)))
 
 
 def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,16 +399,18 @@ def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.export_recommendations(spark, price_recommendations(spark, data_dir), run.store)
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job: ingest, joined table, model, reports, export; returns the recommendations."""
-    run = _run(spark, data_dir)
-    return refresh.full_refresh(spark, data_dir, run.cfg, TableStore(spark, run.store_scope + "-refresh"))
+def full_refresh_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole job: ingest, joined table, model, reports, export; returns the recommendations.
+
+    Reports and the export go to the folder `output`, if given.
+    """
+    return refresh.full_refresh(spark, data_dir, output=output)
 
 
 # Streams -----------------------------------------------------------------------
 
 # Version of the streams' state layout; a new layout starts new checkpoints.
-STREAM_STATE_VERSION = "v2"
+STREAM_STATE_VERSION = "v3"
 
 
 def _stream_store(spark: SparkSession, data_dir: str) -> TableStore:

@@ -10,10 +10,9 @@ from pricewise.operators import demand, rules, signals as sig
 from pricewise.schemas import RECOMMENDATION_COLUMNS
 
 
-def signal_inputs(master: DataFrame, clean_products: DataFrame, model: DataFrame,
+def signal_inputs(metrics: DataFrame, master: DataFrame, clean_products: DataFrame, model: DataFrame,
                   competitor_means: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
-    """Per-product signals: one aggregation for metrics and Tier-1 share, cliffs, bonuses."""
-    metrics = sig.product_metrics(master)
+    """Per-product signals: bonuses from the product metrics, demand cliffs from the joined table."""
     current = sig.current_metrics(metrics)
     cliffs = demand.demand_cliff(demand.band_volume_change(demand.demand_bands(master, cfg)), cfg)
     quartiles = sig.market_quartiles(competitor_means, cfg)

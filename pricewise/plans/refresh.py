@@ -23,10 +23,9 @@ from pricewise.sources.raw import read_raw_table
 from pricewise.sources.store import TableStore
 
 
-def store_raw_tables(spark: SparkSession, data_dir: str, store: TableStore,
-                     fmt: str = "parquet") -> dict[str, DataFrame]:
+def store_raw_tables(run: PricingRun) -> dict[str, DataFrame]:
     """Store each raw input with its declared schema as table `raw/<name>`; the stored tables."""
-    return {name: store.save(read_raw_table(spark, data_dir, name, fmt), f"raw/{name}")
+    return {name: run.store.save(read_raw_table(run.spark, run.data_dir, name, run.fmt), f"raw/{name}")
             for name in schemas.RAW_TABLES}
 
 
@@ -40,12 +39,6 @@ def stored_row_counts(stored: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def ingest_raw_tables(spark: SparkSession, data_dir: str, store: TableStore,
-                      fmt: str = "parquet") -> DataFrame:
-    """Store the five raw inputs, replacing earlier copies; rows stored per table."""
-    return stored_row_counts(store_raw_tables(spark, data_dir, store, fmt))
-
-
 def export_recommendations(spark: SparkSession, recs: DataFrame, store: TableStore,
                            name: str = "exports/price_recommendations_csv") -> DataFrame:
     """Write recommendations as a new headed UTF-8 CSV version and read it back, in order."""
@@ -56,16 +49,16 @@ def export_recommendations(spark: SparkSession, recs: DataFrame, store: TableSto
             .orderBy(F.desc("revenue_impact"), F.asc("product_id")))
 
 
-REPORTS = ("category_performance", "persona_spend", "top_states", "occasion_volume",
-           "competitor_benchmark", "most_sensitive_products", "master_row_check")
-
-
 def full_refresh(spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT,
-                 store: TableStore | None = None) -> DataFrame:
-    """The whole job from raw inputs to stored model, reports and exported recommendations."""
-    store = store or TableStore(spark, "refresh")
-    raw = store_raw_tables(spark, data_dir, store)
-    run = PricingRun(spark, data_dir, cfg, store=store, raw_tables=raw)
+                 output: str | None = None) -> DataFrame:
+    """The whole job from raw inputs to stored model, reports and exported recommendations.
+
+    The stored tables are those that other jobs read. Reports, recommendations
+    and their export are stored beside them, or in the folder `output`.
+    """
+    run = PricingRun(spark, data_dir, cfg, rebuild=True)
+    store = TableStore(spark, folder=output) if output else run.store
+    run.raw_tables = store_raw_tables(run)
     master = run.master           # built once, stored
     model = run.model             # replaces the stored model
     run.publish_views()

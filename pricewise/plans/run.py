@@ -4,6 +4,8 @@
 joined analysis table and the elasticity model once in the shared store, so
 every report and the recommendations read the same stored tables instead of
 recomputing the joins (the joined table feeds more than ten reports).
+The store's folder follows from the inputs and the configuration, so later
+sessions find these tables and build them again only after an input changed.
 Cleaned tables and the joined table are also published as temporary views
 for SQL users.
 """
@@ -13,58 +15,62 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
-import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT, PricingConfig
-from pricewise.operators import cleaning, elasticity, master as master_ops
-from pricewise.sources.raw import read_raw_table
+from pricewise import schemas
+from pricewise.operators import cleaning, elasticity, master as master_ops, signals as sig
+from pricewise.sources.raw import input_format, read_raw_table, table_path
 from pricewise.sources.store import TableStore, content_signature, full_path
 
 ROW_ID = "_row_id"
+# To be raised by changes of the code that change what stored tables hold.
+TABLES_VERSION = 1
 _RUNS: dict[tuple, "PricingRun"] = {}
 _LOCK = threading.Lock()
 
 
-def _scope_for(spark: SparkSession, data_dir: str, cfg: PricingConfig) -> str:
-    """A folder name of its own for every run, so two runs never overwrite each other's tables."""
-    digest = hashlib.sha1(f"{full_path(spark, data_dir)}|{cfg!r}".encode()).hexdigest()[:12]
-    return f"run-{digest}-{uuid.uuid4().hex[:8]}"
+def _digest(*parts: object) -> str:
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:12]
 
 
-def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
-    return tuple(content_signature(spark, os.path.join(data_dir, f"{name}.parquet")) for name in (
-        "transactions", "product_metadata", "consumer_insights", "geography_occasion", "competitor_pricing"))
+def _input_signature(spark: SparkSession, data_dir: str, fmt: str) -> tuple:
+    return tuple(content_signature(spark, table_path(data_dir, name, fmt)) for name in schemas.RAW_TABLES)
 
 
 class PricingRun:
-    """Lazily built tables of one run; the joined table and model are stored once."""
+    """Lazily built tables of one run; the joined table and model are stored once.
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT,
-                 store: TableStore | None = None, fmt: str = "parquet",
-                 raw_tables: dict[str, DataFrame] | None = None):
+    They are kept in `<storage root>/pricewise/<input folder's name>-<digest of
+    its path and the configuration>/<digest of its content>/`. With `rebuild`,
+    the run stores a newer version of each instead of reading an earlier one.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT, rebuild: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
-        self.fmt = fmt
-        self.raw_tables = raw_tables or {}
-        self.store_scope = _scope_for(spark, data_dir, cfg)
-        self.store = store or TableStore(spark, self.store_scope)
+        self.rebuild = rebuild
+        self.fmt = input_format(spark, data_dir)
+        self.raw_tables: dict[str, DataFrame] = {}
+        where = full_path(spark, data_dir)
+        self.store = TableStore(spark, os.path.join(
+            f"{os.path.basename(where.rstrip('/'))}-{_digest(TABLES_VERSION, where, cfg)}",
+            _digest(_input_signature(spark, data_dir, self.fmt))))
 
     @classmethod
     def shared(cls, spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT) -> "PricingRun":
         """The run for this session, folder and config, reused while the inputs are unchanged."""
-        key = (spark.sparkContext.applicationId, full_path(spark, data_dir), cfg,
-               _input_signature(spark, data_dir))
+        run = cls(spark, data_dir, cfg)
         with _LOCK:
-            run = _RUNS.get(key)
-            if run is None:
-                run = cls(spark, data_dir, cfg)
-                _RUNS[key] = run
-            return run
+            return _RUNS.setdefault((spark.sparkContext.applicationId, run.store.base), run)
+
+    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self.store.save(build(), name) if self.rebuild else self.store.load_or_save(name, build)
 
     # Raw inputs.
     def raw(self, name: str) -> DataFrame:
@@ -80,7 +86,7 @@ class PricingRun:
         The joined table, the quarantine and the rejection report all start
         from it, so the sort-based deduplication runs once per run.
         """
-        return self.store.save(cleaning.dedup_orders(self.raw("transactions")), "kept_orders")
+        return self._stored("kept_orders", lambda: cleaning.dedup_orders(self.raw("transactions")))
 
     @cached_property
     def clean_transactions(self) -> DataFrame:
@@ -115,13 +121,18 @@ class PricingRun:
         makes every sort key unique (rows equal in price and order id are
         interchangeable copies, so any fixed order among them is valid).
         """
-        plan = self.master_plan().withColumn(ROW_ID, F.monotonically_increasing_id())
-        return self.store.save(plan, "master_view")
+        return self._stored("master_view", lambda: self.master_plan().withColumn(
+            ROW_ID, F.monotonically_increasing_id()))
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        """Totals per product, from one pass over the joined table, which the price, trend, city and market signals share."""
+        return self._stored("product_metrics", lambda: sig.product_metrics(self.master))
 
     @cached_property
     def model(self) -> DataFrame:
-        """The elasticity model, written to the store (replacing any earlier one) and read back."""
-        model = self.store.save(elasticity.product_elasticity(self.master, self.cfg), "product_elasticity")
+        """The stored elasticity model, also published as a view."""
+        model = self._stored("product_elasticity", lambda: elasticity.product_elasticity(self.master, self.cfg))
         model.createOrReplaceTempView("product_elasticity")
         return model
 
@@ -130,9 +141,8 @@ class PricingRun:
         """Per-product pricing signals (one row per joined product), stored once per run."""
         from pricewise.plans import recommend
 
-        plan = recommend.signal_inputs(self.master, self.clean_products, self.model,
-                                       self.competitor_means, self.cfg)
-        return self.store.save(plan, "pricing_signals")
+        return self._stored("pricing_signals", lambda: recommend.signal_inputs(
+            self.metrics, self.master, self.clean_products, self.model, self.competitor_means, self.cfg))
 
     def publish_views(self) -> None:
         """Register the cleaned tables and the joined table by name for SQL."""

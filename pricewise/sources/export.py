@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Quotes inside quoted fields are doubled, padding is kept, text is UTF-8, and
-# the empty string is written as "" so that it reads back distinct from null.
+# Quotes inside quoted fields are doubled, padding is kept, and the empty
+# string is written as "" so that it reads back distinct from null.
 _CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -18,15 +17,18 @@ _CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as CSV part files with one header each into a new folder `path`.
+    """Write `df` as one CSV text in part files into a new folder `path`.
 
-    Rows keep the DataFrame's order: a sorted DataFrame is range-partitioned,
-    so part files in name order hold the rows in sort order. The export is
-    not funnelled through a single task. The folder must not exist yet;
-    replacing an earlier export means writing a new version next to it
+    The first file holds the header and the others the rows in the DataFrame's
+    order, so the files joined by name are one CSV file with one header. All
+    tasks write; no single one gets the whole table. The folder must not exist
+    yet; replacing an earlier export means writing a new version next to it
     (see TableStore.new_version).
     """
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    names = F.struct(*[F.lit(c).alias(c) for c in df.columns])
+    header = df.sparkSession.range(0, 1, 1, 1).select(F.to_csv(names, _CSV_OPTIONS).alias("value"))
+    rows = df.select(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]), _CSV_OPTIONS).alias("value"))
+    header.union(rows).write.mode("errorifexists").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -36,6 +38,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     reader's null marker is set to a character that never occurs in text,
     because with the default ("") a quoted "" would also read as null.
     """
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS)
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    is_header = F.col("_metadata.file_name").startswith("part-00000")
+    for name in schema.names:
+        is_header &= F.col(f"`{name}`").eqNullSafe(F.lit(name))
+    return (spark.read.schema(texts).options(**_CSV_OPTIONS)
             .option("nullValue", "\u0000").option("multiLine", True)
-            .option("mode", "FAILFAST").csv(path))
+            .option("mode", "FAILFAST").csv(path)
+            .where(~is_header)
+            .select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]))

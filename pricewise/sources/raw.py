@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pricewise import schemas
+from pricewise.sources.store import path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -38,6 +39,12 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
+def input_format(spark: SparkSession, data_dir: str) -> str:
+    """csv for a folder that has its orders as transactions.csv only, else parquet."""
+    found = [fmt for fmt in ("parquet", "csv") if path_exists(spark, table_path(data_dir, "transactions", fmt))]
+    return found[0] if found else "parquet"
+
+
 def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw input with its declared column names and types, in declared order."""
     declared = schemas.RAW_TABLES[name]

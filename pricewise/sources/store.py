@@ -13,9 +13,9 @@ save stopped part-way is never read (a rerun simply writes a newer version).
 Old versions stay for rollback; removing them is left to the operator.
 
 The root comes from the session: `spark.checkpoint.dir` (or the directory
-set with SparkContext.setCheckpointDir), else the session's warehouse
-folder (`spark.sql.warehouse.dir`), where Spark keeps managed tables.
-Nothing is written to a folder the session does not name.
+set with SparkContext.setCheckpointDir). Where neither is set and Spark runs
+in this process alone, it is the session's warehouse folder; on a cluster that
+folder may be local to one machine, so the job fails instead.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
@@ -67,11 +68,17 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def content_signature(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and times of the files at `path`, which change when its content does."""
+    """What changes when the content of `path` does.
+
+    The names, sizes and times of the files and folders directly in it, and the
+    number and total size of all files below.
+    """
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return ()
-    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(jpath)))
+    whole = fs.getContentSummary(jpath)
+    listed = sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(jpath))
+    return (whole.getFileCount(), whole.getLength(), *listed)
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -95,11 +102,11 @@ def latest_complete(spark: SparkSession, folder: str, prefix: str = _VERSION_PRE
 
 
 class TableStore:
-    """Named, versioned Parquet tables under <root>/pricewise/<scope>/."""
+    """Named, versioned Parquet tables under `folder`, or else <storage root>/pricewise/<scope>/."""
 
-    def __init__(self, spark: SparkSession, scope: str = "default", root: str | None = None):
+    def __init__(self, spark: SparkSession, scope: str = "default", folder: str | None = None):
         self.spark = spark
-        self.base = os.path.join(root or storage_root(spark), NAMESPACE, scope)
+        self.base = folder or os.path.join(storage_root(spark), NAMESPACE, scope)
 
     def path(self, name: str) -> str:
         """The folder holding the versions of table `name`."""
@@ -128,8 +135,10 @@ class TableStore:
             raise FileNotFoundError(f"no complete version of table {name!r} under {self.path(name)}")
         return self.spark.read.parquet(target)
 
-    def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+    def load_or_save(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The newest complete version of `name`; without one, the result of `build` is saved first."""
+        target = self.current(name)
+        return self.save(build(), name) if target is None else self.spark.read.parquet(target)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -18,11 +18,11 @@ from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import exact_mean
 from pricewise.operators.order_stats import discrete_percentiles
 from pricewise.sources.store import TableStore
-from pricewise.streaming.orders import batch_output_path, read_log, table_stream
+from pricewise.streaming.orders import FILES_PER_BATCH, batch_output_path, read_log, state_on_disk, table_stream
 
 
 def competitor_market_stream(spark: SparkSession, data_dir: str, store: TableStore,
-                             cfg: PricingConfig = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
+                             cfg: PricingConfig = DEFAULT, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One row: SKUs with a valid price, mean of SKU means, and the discrete quartiles."""
     base = store.path("streams/competitor_market")
     changelog = os.path.join(base, "changelog")
@@ -33,9 +33,10 @@ def competitor_market_stream(spark: SparkSession, data_dir: str, store: TableSto
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(batch_output_path(changelog, batch_id))
 
-    (totals.writeStream.outputMode("update").foreachBatch(handle)
-     .option("checkpointLocation", os.path.join(base, "checkpoint"))
-     .trigger(availableNow=True).start().awaitTermination())
+    with state_on_disk(spark):
+        (totals.writeStream.outputMode("update").foreachBatch(handle)
+         .option("checkpointLocation", os.path.join(base, "checkpoint"))
+         .trigger(availableNow=True).start().awaitTermination())
 
     logged = read_log(spark, changelog)
     if logged is None:

@@ -7,20 +7,20 @@ it. A late row with an earlier time therefore replaces the kept row, and an
 invalid earliest row makes the order disappear from the cleaned result,
 exactly as in the batch job.
 
-Each micro-batch is handled by foreachBatch:
+Each micro-batch appends its changed orders to a changelog partitioned by batch
+id and attempt (`batch=<id>/attempt=<time>-<id>`). Readers take the newest
+committed attempt of each batch, so a batch replayed after a stop counts once and
+nothing is ever deleted. The last entry of every order id is what counts; a
+micro-batch reads no earlier ones.
 
-* the changed kept rows are appended to a changelog partitioned by batch id
-  and attempt (`batch=<id>/attempt=<time>-<id>`); readers keep only the
-  newest committed attempt of each batch, so a batch replayed after a stop
-  counts once and nothing is ever deleted;
-* report streams also turn the change into deltas: the new contribution of
-  each changed order minus the contribution of its previous kept row, read
-  from the changelog before this batch. Deltas are additive, so a report is
-  the sum of its delta files, and nothing is recomputed over all orders.
+Report streams log what an order adds to the report: its amounts, and the
+categories that its product had at that time. A correction therefore takes away
+just what was added, also when the catalog has changed since.
 
 Progress (offsets and state) lives in the stream's checkpoint folder; a
 restarted stream resumes after the last committed batch without losing or
-double-counting rows.
+double-counting rows. The state, one row per order, is on the executors' disks
+(RocksDB) unless the session names another state store.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from typing import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,28 +38,42 @@ from pricewise import schemas
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import round_half_away
 from pricewise.operators import cleaning
-from pricewise.sources.store import TableStore, is_dir
+from pricewise.sources.store import TableStore, is_dir, path_exists
 
 TX_COLUMNS = [f.name for f in schemas.TRANSACTIONS.fields]
+# New files that one micro-batch reads at most; the rest go to the next ones.
+FILES_PER_BATCH = 1000
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, if the session names no state store."""
+    unset = spark.conf.get(_STATE_STORE, None) is None
+    if unset:
+        spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_STATE_STORE)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A raw table read as a stream, file by file in arrival order.
 
     `<data_dir>/<name>.parquet` may be a folder of Parquet files (new files
     are picked up as they land) or a single file; files named
     `<name>*.parquet` directly in `data_dir` are then the feed.
     """
-    reader = spark.readStream.schema(schemas.RAW_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.RAW_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     folder = os.path.join(data_dir, f"{name}.parquet")
     if is_dir(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 
-def transactions_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def transactions_stream(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The raw order feed as a stream."""
     return table_stream(spark, data_dir, "transactions", files_per_batch)
 
@@ -74,18 +89,11 @@ def _flatten(updates: DataFrame) -> DataFrame:
         .select(*TX_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _latest_per_order(changes: DataFrame) -> DataFrame:
-    """The newest logged kept row of every order id (max by batch id, combined map-side)."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in TX_COLUMNS if c != "order_id"]), F.col("batch"))
-    return (changes.groupBy("order_id").agg(latest.alias("_row"))
-            .select("order_id", *[F.col(f"_row.{c}").alias(c) for c in TX_COLUMNS if c != "order_id"])
-            .select(*TX_COLUMNS))
+def _latest_per_order(log: DataFrame) -> DataFrame:
+    """The newest logged row of every order id (max by batch id, combined map-side)."""
+    others = [c for c in log.columns if c not in ("order_id", "batch")]
+    return (log.groupBy("order_id").agg(F.max_by(F.struct(*others), "batch").alias("_row"))
+            .select("order_id", "_row.*"))
 
 
 def committed(log: DataFrame) -> DataFrame:
@@ -100,7 +108,7 @@ def batch_output_path(folder: str, batch_id: int) -> str:
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame | None:
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return None
     return committed(spark.read.parquet(folder))
 
@@ -110,111 +118,76 @@ def current_kept_rows(spark: SparkSession, changelog: str) -> DataFrame:
     log = read_log(spark, changelog)
     if log is None:
         return spark.createDataFrame([], schemas.TRANSACTIONS)
-    return _latest_per_order(log)
-
+    return _latest_per_order(log).select(*TX_COLUMNS)
 
-DeltaFn = Callable[[DataFrame, DataFrame], DataFrame]
 
-
-def _run_order_stream(spark: SparkSession, data_dir: str, base: str,
-                      delta: DeltaFn | None = None, files_per_batch: int | None = None) -> None:
-    """Run the kept-row stream over everything available and stop (resumable)."""
+def _run_order_stream(spark: SparkSession, data_dir: str, base: str, files_per_batch: int,
+                      entry: Callable[[DataFrame], DataFrame] = lambda kept: kept) -> str:
+    """Log `entry` of all changed kept rows until everything available is read (resumable); the log's folder."""
     changelog = os.path.join(base, "changelog")
-    deltas = os.path.join(base, "deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Two writes read the batch; keep it for the duration of this handler only.
-        new_rows = _flatten(batch).persist()
-        try:
-            _write_batch(new_rows, batch_id)
-        finally:
-            new_rows.unpersist()
-
-    def _write_batch(new_rows: DataFrame, batch_id: int) -> None:
-        if delta is not None:
-            log = read_log(spark, changelog)
-            if log is not None:
-                logged = log.where(F.col("batch") < F.lit(batch_id))
-                changed = new_rows.select("order_id")
-                prev = _latest_per_order(logged.join(changed, logged["order_id"].eqNullSafe(changed["order_id"]),
-                                                     "left_semi"))
-            else:
-                prev = spark.createDataFrame([], schemas.TRANSACTIONS)
-            delta(new_rows, prev).write.parquet(batch_output_path(deltas, batch_id))
-        new_rows.write.parquet(batch_output_path(changelog, batch_id))
-
-    query = (kept_row_updates(transactions_stream(spark, data_dir, files_per_batch))
-             .writeStream.outputMode("update")
-             .foreachBatch(handle)
-             .option("checkpointLocation", os.path.join(base, "checkpoint"))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+        entry(_flatten(batch)).write.parquet(batch_output_path(changelog, batch_id))
+
+    with state_on_disk(spark):
+        (kept_row_updates(transactions_stream(spark, data_dir, files_per_batch))
+         .writeStream.outputMode("update")
+         .foreachBatch(handle)
+         .option("checkpointLocation", os.path.join(base, "checkpoint"))
+         .trigger(availableNow=True)
+         .start()
+         .awaitTermination())
+    return changelog
 
 
 def clean_orders_stream(spark: SparkSession, data_dir: str, store: TableStore,
-                        cfg: PricingConfig = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
+                        cfg: PricingConfig = DEFAULT, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the order feed into the kept-row changelog; return the cleaned orders."""
-    base = store.path("streams/clean_orders")
-    _run_order_stream(spark, data_dir, base, None, files_per_batch)
-    kept = current_kept_rows(spark, os.path.join(base, "changelog"))
-    return cleaning.with_revenue(cleaning.filter_valid_orders(kept, cfg))
+    changelog = _run_order_stream(spark, data_dir, store.path("streams/clean_orders"), files_per_batch)
+    return cleaning.with_revenue(cleaning.filter_valid_orders(current_kept_rows(spark, changelog), cfg))
 
 
-def _contributions(rows: DataFrame, sign: int, dims: dict[str, DataFrame], keys: list,
-                   cfg: PricingConfig) -> DataFrame:
-    """What kept rows add to the joined table, per report key, times `sign`.
+def _contributions(kept: DataFrame, dims: dict[str, DataFrame], cfg: PricingConfig) -> DataFrame:
+    """What each kept row adds to the joined table, one row per order.
 
-    A clean, catalogued order appears in the joined table once per matching
-    profile row and per matching geography row (at least once each), so its
-    multiplicity is the product of those two counts.
+    An order appears there once per matching catalog, profile and geography row;
+    without a profile or geography row it still counts once. `categories` has its
+    product's categories with their catalog rows, and is null for orders that are
+    invalid or not in the catalog, which add nothing.
     """
-    clean = cleaning.with_revenue(cleaning.filter_valid_orders(rows, cfg))
-    joined = (clean.join(dims["products"], "product_id", "inner")
-              .join(dims["profile_counts"], "user_id", "left")
-              .join(dims["geo_counts"], "order_id", "left"))
-    mult = (F.coalesce(F.col("_profiles"), F.lit(1)) * F.coalesce(F.col("_geo_rows"), F.lit(1))).cast("long")
-    s = F.lit(sign)
-    return joined.groupBy(*keys).agg(
-        (F.count("order_id") * s).alias("orders"),
-        (F.sum(F.col("quantity") * mult) * s).alias("units"),
-        F.sum(F.col("revenue").cast("decimal(38,6)") * mult * s).alias("revenue_sum"),
-        F.sum(F.col("price").cast("decimal(38,6)") * mult * s).alias("price_sum"),
-        (F.sum(mult) * s).alias("rows"))
-
-
-def _static_dims(run_dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "products": run_dims["products"].select("product_id", "category"),
-        "profile_counts": run_dims["consumers"].groupBy("user_id").agg(F.count(F.lit(1)).alias("_profiles")),
-        "geo_counts": run_dims["geography"].groupBy("order_id").agg(F.count(F.lit(1)).alias("_geo_rows")),
-    }
+    valid = cleaning.is_valid_order(cfg)
+    amounts = cleaning.with_revenue(kept.withColumns({
+        c: F.when(valid, F.col(c)) for c in ("price", "quantity", "product_id")}))
+    categories = (dims["products"].groupBy("product_id", "category").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("product_id").agg(F.collect_list(F.struct("category", "n")).alias("categories")))
+    profiles = dims["consumers"].groupBy("user_id").agg(F.count(F.lit(1)).alias("profiles"))
+    places = dims["geography"].groupBy("order_id").agg(F.count(F.lit(1)).alias("places"))
+    return (amounts.join(categories, "product_id", "left").join(profiles, "user_id", "left")
+            .join(places, "order_id", "left")
+            .select("order_id", F.to_date("order_ts").alias("day"), "price", "quantity", "revenue", "categories",
+                    (F.coalesce("profiles", F.lit(1)) * F.coalesce("places", F.lit(1))).alias("copies")))
 
 
 def _report_stream(spark: SparkSession, data_dir: str, base: str, dims: dict[str, DataFrame],
-                   keys: list, cfg: PricingConfig, files_per_batch: int | None) -> DataFrame:
-    static = _static_dims(dims)
-
-    def delta(new_rows: DataFrame, prev: DataFrame) -> DataFrame:
-        both = (_contributions(new_rows, 1, static, keys, cfg)
-                .unionByName(_contributions(prev, -1, static, keys, cfg)))
-        names = [c for c in both.columns if c not in ("orders", "units", "revenue_sum", "price_sum", "rows")]
-        return both.groupBy(*names).agg(*[F.sum(c).alias(c) for c in
-                                         ("orders", "units", "revenue_sum", "price_sum", "rows")])
-
-    _run_order_stream(spark, data_dir, base, delta, files_per_batch)
-    logged = read_log(spark, os.path.join(base, "deltas"))
-    if logged is None:
+                   keys: list[str], cfg: PricingConfig, files_per_batch: int) -> DataFrame | None:
+    """Orders, units and sums per key over the newest contribution of every order."""
+    changelog = _run_order_stream(spark, data_dir, base, files_per_batch,
+                                  lambda kept: _contributions(kept, dims, cfg))
+    log = read_log(spark, changelog)
+    if log is None:
         return None
-    all_deltas = logged.drop("batch")
-    names = [c for c in all_deltas.columns if c not in ("orders", "units", "revenue_sum", "price_sum", "rows")]
-    return (all_deltas.groupBy(*names)
-            .agg(*[F.sum(c).alias(c) for c in ("orders", "units", "revenue_sum", "price_sum", "rows")])
-            .where(F.col("rows") > 0))
+    rows = F.col("copies") * F.col("c.n")
+    return (_latest_per_order(log).select("*", F.explode("categories").alias("c"))
+            .select("order_id", "day", "c.category", "price", "quantity", "revenue", rows.alias("n"))
+            .groupBy(*keys)
+            .agg(F.count("order_id").alias("orders"), F.sum(F.col("quantity") * F.col("n")).alias("units"),
+                 F.sum(F.col("revenue").cast("decimal(38,6)") * F.col("n")).alias("revenue_sum"),
+                 F.sum(F.col("price").cast("decimal(38,6)") * F.col("n")).alias("price_sum"),
+                 F.sum("n").alias("rows")))
 
 
 def category_revenue_stream(spark: SparkSession, data_dir: str, store: TableStore, dims: dict[str, DataFrame],
-                            cfg: PricingConfig = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
+                            cfg: PricingConfig = DEFAULT, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Category orders, revenue and mean price, maintained from the order stream."""
     totals = _report_stream(spark, data_dir, store.path("streams/category_revenue"), dims,
                             ["category"], cfg, files_per_batch)
@@ -229,11 +202,10 @@ def category_revenue_stream(spark: SparkSession, data_dir: str, store: TableStor
 
 def daily_category_revenue_stream(spark: SparkSession, data_dir: str, store: TableStore,
                                   dims: dict[str, DataFrame], cfg: PricingConfig = DEFAULT,
-                                  files_per_batch: int | None = None) -> DataFrame:
+                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Revenue, units and orders per category and event day, late rows in their own day."""
-    day = F.to_date(F.col("order_ts")).alias("day")
     totals = _report_stream(spark, data_dir, store.path("streams/daily_category_revenue"), dims,
-                            ["category", day], cfg, files_per_batch)
+                            ["category", "day"], cfg, files_per_batch)
     if totals is None:
         return spark.createDataFrame([], "category string, day date, orders bigint, units bigint, revenue double")
     return (totals.where(F.col("day").isNotNull())

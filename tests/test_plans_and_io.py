@@ -7,9 +7,12 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from builders import order, product, write_inputs
 from pricewise import jobs, schemas
 from pricewise.operators import cleaning
+from pricewise.plans.run import PricingRun
 from pricewise.sources.export import read_csv, write_csv
 from pricewise.sources.raw import SchemaMismatch, read_raw_table
 
@@ -52,7 +55,8 @@ def test_ingest_counts_every_stored_row(spark):
 
 def test_csv_round_trip_keeps_text_exactly(spark):
     # Made-up awkward text: padding, quotes, commas, the em dash, empty and null.
-    rows = [("P1", "  Bar, \"big\" ", None), ("P2", "", "HIGH — monitor weekly"), ("P3", None, "x\ty")]
+    rows = [("P1", "  Bar, \"big\" ", None), ("P2", "", "HIGH — monitor weekly"), ("P3", None, "x\ty"),
+            ("P4", "two\nlines", "a"), ("product_id", "category", "risk_level")]
     df = spark.createDataFrame(rows, "product_id string, category string, risk_level string")
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
     write_csv(df.orderBy("product_id"), path)
@@ -60,6 +64,15 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     assert [tuple(r) for r in back] == rows
 
 
+def test_export_files_joined_are_one_csv_with_one_header(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
+    numbers = spark.range(1000).select(F.col("id"), (F.col("id") / 8).alias("share"))
+    write_csv(numbers.repartition(5).orderBy(F.desc("id")), path)
+    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in files)
+    assert text.splitlines() == ["id,share"] + [f"{i},{i / 8}" for i in reversed(range(1000))]
+
+
 def test_export_reads_back_the_recommendations(spark, sf001):
     exported = jobs.export_recommendations(spark, sf001)
     assert exported.schema == schemas.RECOMMENDATIONS
@@ -97,3 +110,31 @@ def test_csv_inputs_read_with_declared_or_inferred_types(spark):
     inferred = read_csv_table(spark, path)
     assert inferred.columns == ["product_id", "category", "claims", "ingredient_tags", "pack_size"]
     assert inferred.count() == 2
+
+
+def test_later_sessions_read_the_stored_tables_until_an_input_changes(spark):
+    tx = [order(f"O{i}", "P1", 10.0 + i, 1) for i in range(3)]
+    folder = write_inputs(spark, {"transactions": tx, "product_metadata": [product("P1")]})
+    first = PricingRun(spark, folder)
+    assert first.master.count() == 3
+    # A run of its own, as another session would make it, also for another spelling of the folder.
+    second = PricingRun(spark, f"file://{folder}/")
+    assert second.master.inputFiles() == first.master.inputFiles()
+    rebuilt = PricingRun(spark, folder, rebuild=True)
+    assert rebuilt.master.inputFiles() != first.master.inputFiles()
+    assert PricingRun(spark, folder).master.inputFiles() == rebuilt.master.inputFiles()
+    spark.createDataFrame([order("O9", "P1", 5.0, 1)], schemas.TRANSACTIONS).write.mode("append").parquet(
+        os.path.join(folder, "transactions.parquet"))
+    assert PricingRun(spark, folder).master.count() == 4
+
+
+def test_whole_job_from_csv_into_an_output_folder(spark):
+    tx = [order(f"O{i}", "P1", 10.0 + i % 7, 1 + i % 3) for i in range(60)]
+    parquet = write_inputs(spark, {"transactions": tx, "product_metadata": [product("P1", "Protein\nBar")]})
+    folder, output = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for name in schemas.RAW_TABLES:
+        read_raw_table(spark, parquet, name).write.options(header=True, escape='"').csv(os.path.join(folder, f"{name}.csv"))
+    got = jobs.full_refresh_run(spark, folder, output=output).collect()
+    assert [r.category for r in got] == ["Protein\nBar"]
+    assert got == jobs.price_recommendations(spark, parquet).collect()
+    assert {"reports", "exports", "price_recommendations"} <= set(os.listdir(output))

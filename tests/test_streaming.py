@@ -75,3 +75,21 @@ def test_late_rows_replace_kept_rows_and_resume(spark):
     # Running again with nothing new changes nothing.
     again = clean_orders_stream(spark, folder, store, files_per_batch=1)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
+
+
+def test_correction_after_a_catalog_change_moves_the_order(spark):
+    # Made-up feed: O1 costs 10; its product then moves to another category and a late,
+    # earlier row corrects the price to 12. O2 is not corrected and stays where it was.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _dims(spark, folder)
+    store = TableStore(spark, os.path.basename(folder))
+    run = PricingRun(spark, folder)
+    dims = {"products": run.clean_products, "consumers": run.clean_consumers.limit(0), "geography": run.clean_geography}
+    first = [order("O1", "P1", 10.0, 1, T0 + H), order("O2", "P1", 5.0, 1)]
+    _feed(spark, folder, [first])
+    before = category_revenue_stream(spark, folder, store, dims)
+    assert [(r.category, r.orders, r.revenue) for r in before.collect()] == [("Bar", 2, 15.0)]
+    _feed(spark, folder, [first, [order("O1", "P1", 12.0, 1, T0)]])
+    moved = spark.createDataFrame([product("P1", "Snack")], schemas.PRODUCT_METADATA)
+    after = category_revenue_stream(spark, folder, store, dims | {"products": moved})
+    assert [(r.category, r.orders, r.revenue) for r in after.collect()] == [("Snack", 1, 12.0), ("Bar", 1, 5.0)]
