@@ -5,7 +5,11 @@ with windows of at least twice and less than four times its length, and lies
 whole in at least one of them, so it is known how much the two have in common
 at least, even when one word run in five is changed. The number of bands follows
 from that: it makes a common band as likely as `certainty` asks. What the
-bands retrieve is then checked word run by word run.
+bands retrieve is then checked word run by word run. Templates so short that
+all of their runs must be there are looked up as one run of their own length.
+
+Licenses and their versions share most of their words. Of notices that fit the
+same words of a text, the one that explains more of them counts.
 """
 
 from __future__ import annotations
@@ -16,27 +20,77 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm.presence import Presence
 from pricewise.llm.words import WordCodes, texts
 from pricewise.sources.store import cut_lineage
 
-#: Usual short notices, by SPDX identifier.
+_GNU = (("GPL", "", "1"), ("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"),
+        ("LGPL", "Library ", "2"), ("AGPL", "Affero ", "3"))
+_CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met")
+_BSD_2 = (f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+          "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+          "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for short, kind, version in _GNU:
+        name = f"{short}-{version if '.' in version else version + '.0'}"
+        title = f"GNU {kind}General Public License"
+        yield f"{name}-only", f"under the {title}, version {version}"
+        yield f"{name}-only", f"This work is licensed under the {title}, version {version}"
+        yield f"{name}-or-later", f"This work is licensed under the {title}, version {version} or later"
+        for subject in ("program", "library") if short == "LGPL" else ("program",):
+            start = (f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the {title} "
+                     "as published by the Free Software Foundation")
+            yield f"{name}-only", f"{start}, version {version}"
+            yield f"{name}-or-later", f"{start}, either version {version} of the License, or (at your option) any later version"
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for short, title in _CREATIVE_COMMONS:
+        for version, reach in (("3.0", "Unported"), ("4.0", "International")):
+            yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}"
+            yield f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {title} {version} {reach} License"
+
+
+#: Usual notices, by SPDX identifier. Reserved rights have none, so theirs is of the form for other terms.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                         "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                         "or (at your option) any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    ("Apache-2.0", "under the Apache License, Version 2.0"),
+    ("MIT", "under the MIT License"),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("BSD-3-Clause", _BSD),
+    ("BSD-3-Clause", f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-3-Clause", "under the BSD 3-Clause License"),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-2-Clause", "under the BSD 2-Clause License"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "under the ISC License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "under the Mozilla Public License, Version 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "under the Eclipse Public License, Version 2.0"),
+    ("BSL-1.0", "under the Boost Software License, Version 1.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software"),
 )
 
 
@@ -48,6 +102,11 @@ class Search:
     containment: float = 0.8
     certainty: float = 0.999
 
+    def whole(self, words: int) -> bool:
+        """Whether a template of so many words must be there without a change."""
+        found = words - self.shingle + 1
+        return found < 1 or math.ceil(self.containment * found) == found
+
     def bands(self, half: int) -> int:
         """Bands of one value each that make a common one as likely as `certainty` for windows of 2 * `half` runs.
 
@@ -58,14 +117,15 @@ class Search:
         return math.ceil(math.log(1 - self.certainty) / math.log(1 - alike))
 
 
-def runs(codes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of each run of `width` words."""
-    n = max(0, len(codes) - width + 1)
-    total = np.zeros(n, np.uint64)
-    for k in range(width):
-        total = (total ^ codes[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
+def runs(codes: np.ndarray, widths: set[int]) -> dict[int, np.ndarray]:
+    """Hashes of each run of words, by the number of words."""
+    found, total = {}, np.zeros(len(codes), np.uint64)
+    for k in range(max(widths)):
+        total = (total[:max(0, len(codes) - k)] ^ codes[k:]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(32)
-    return total
+        if k + 1 in widths:
+            found[k + 1] = total
+    return found
 
 
 def half_window(runs_in_template: int) -> int:
@@ -73,17 +133,23 @@ def half_window(runs_in_template: int) -> int:
     return 1 << max(0, runs_in_template - 1).bit_length()
 
 
-def band_keys(found: np.ndarray, half: int, bands: int) -> np.ndarray:
-    """A row of band keys for each window of two halves, stepping by one half; the last may be short."""
-    odd = (np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
-    cuts = np.arange(0, len(found), half)
-    keys = np.empty((max(1, len(cuts) - 1), bands), np.uint64)
-    for band, factor in enumerate(odd):
-        least = np.minimum.reduceat(found * factor, cuts)
-        keys[:, band] = np.minimum(least[:-1], least[1:]) if len(least) > 1 else least
-    # Keys of different bands or window sizes never meet.
-    keys = (keys ^ (odd + np.uint64(half))) * np.uint64(0x9E3779B97F4A7C15)
-    return keys ^ keys >> np.uint64(31)
+def band_keys(found: np.ndarray, bands: dict[int, int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each half in `bands`, a row of so many band keys for each window of two halves.
+
+    Windows step by one half; the last may be short. Halves are powers of two
+    in ascending order.
+    """
+    odd = (np.arange(1, max(bands.values()) + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
+    size = min(bands)
+    cuts = np.arange(0, len(found), size)
+    least = np.stack([np.minimum.reduceat(found * factor, cuts) for factor in odd], axis=1)
+    for half, number in bands.items():
+        least = np.minimum.reduceat(least, np.arange(0, len(least), half // size))
+        size = half
+        keys = (np.minimum(least[:-1], least[1:]) if len(least) > 1 else least)[:, :number]
+        # Keys of different bands or window sizes never meet.
+        keys = (keys ^ (odd[:number] + np.uint64(half))) * np.uint64(0x9E3779B97F4A7C15)
+        yield half, keys ^ keys >> np.uint64(31)
 
 
 def license_notices(spark: SparkSession) -> DataFrame:
@@ -96,30 +162,40 @@ def find_templates(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id"
     """(doc, body, name, containment, start, words) for each template name in each document.
 
     templates has the columns name and text; several texts may share a name,
-    of which the best counts. body is a hash of the document's text. start and
-    words give the window in words, counting those with a letter or digit. Words are
-    compared without case and outer punctuation. Templates with fewer words
-    than a run are not searched. Null and empty texts hold none; equal rows
-    give one.
+    of which the best counts. A name is left out where another one fits all
+    the words that it fits, and more of them or better. body is a hash of the
+    document's text. start and words give the window in words, counting those
+    with a letter or digit. Words are compared without case and outer
+    punctuation. Templates without such words are not searched. Null and empty
+    texts hold none; equal rows give one.
     """
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordCodes()
         for batch in batches:
             rows = []
             for name, content in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                found = np.unique(runs(memory.of(content)[0], rule.shingle))
-                if len(found):
-                    half = half_window(len(found))
-                    rows.append((name, half, found.view(np.int64), band_keys(found, half, rule.bands(half))[0]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
-                 pa.array([r[2] for r in rows], pa.list_(pa.int64())),
-                 pa.array([r[3].view(np.int64) for r in rows], pa.list_(pa.int64()))], ["name", "half", "runs", "bands"])
+                codes, _ = memory.of(content)
+                if not len(codes):
+                    continue
+                width = min(rule.shingle, len(codes))
+                found = runs(codes, {width, len(codes)})
+                inside = np.unique(found[width])
+                if rule.whole(len(codes)):
+                    rows.append((name, len(codes), None, inside.view(np.int64), found[len(codes)].view(np.int64)))
+                else:
+                    half = half_window(len(inside))
+                    (_, keys), = band_keys(inside, {half: rule.bands(half)})
+                    rows.append((name, None, half, inside.view(np.int64), keys[0].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
+                (pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
+                ["name", "width", "half", "runs", "bands"])
 
     known = cut_lineage(templates.select(F.col("name").cast("string"), "text")
-                        .mapInArrow(coded, "name string, half long, runs array<long>, bands array<long>"))
-    keyed = known.select("name", "half", "runs", F.explode("bands").alias("band"))
-    halves = sorted(r.half for r in known.select("half").distinct().collect())
+                        .mapInArrow(coded, "name string, width long, half long, runs array<long>, bands array<long>"))
+    keyed = known.select("name", "runs", F.explode("bands").alias("band"))
+    sizes = known.select("width", "half").distinct().collect()
+    widths = {r.width for r in sizes if r.width}
+    bands = {half: rule.bands(half) for half in sorted(r.half for r in sizes if r.half)}
     present = Presence(keyed, "band")
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,27 +203,40 @@ def find_templates(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id"
         for batch in batches:
             rows = []
             for doc, content in enumerate(texts(batch.column(2))):
-                found = runs(memory.of(content)[0], rule.shingle)
-                for half in halves if len(found) else ():
-                    keys = band_keys(found, half, rule.bands(half))
+                found = runs(memory.of(content)[0], widths | {rule.shingle})
+                for width in widths:
+                    part = min(width, rule.shingle)
+                    for at in np.flatnonzero(present.may_hold(found[width])).tolist():
+                        inside = found[part][at:at + width - part + 1]
+                        rows.append((doc, at, width, inside.view(np.int64), found[width][at:at + 1].view(np.int64)))
+                found = found[rule.shingle]
+                for half, keys in band_keys(found, bands) if bands and len(found) else ():
                     hits = present.may_hold(keys.ravel()).reshape(keys.shape)
                     for window in np.flatnonzero(hits.any(axis=1)).tolist():
                         inside = found[window * half:(window + 2) * half]
-                        rows.append((doc, window * half, inside.view(np.int64), keys[window][hits[window]].view(np.int64)))
+                        rows.append((doc, window * half, len(inside) + rule.shingle - 1, inside.view(np.int64),
+                                     keys[window][hits[window]].view(np.int64)))
             ids = pa.array([r[0] for r in rows], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(ids), batch.column(1).take(ids), pa.array([r[1] for r in rows], pa.int64()),
-                 pa.array([r[2] for r in rows], pa.list_(pa.int64())), pa.array([r[3] for r in rows], pa.list_(pa.int64()))],
-                ["doc", "body", "start", "inside", "bands"])
+                [batch.column(0).take(ids), batch.column(1).take(ids)] + [pa.array([r[k] for r in rows], t) for k, t in (
+                    (1, pa.int64()), (2, pa.int64()), (3, pa.list_(pa.int64())), (4, pa.list_(pa.int64())))],
+                ["doc", "body", "start", "words", "inside", "bands"])
 
     read = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("body"), F.col(text).alias("content"))
     kind = read.schema["doc"].dataType.simpleString()
-    windows = read.mapInArrow(scanned, f"doc {kind}, body long, start long, inside array<long>, bands array<long>")
-    share = F.size(F.array_intersect("runs", "inside")) / F.size("runs")
-    found = (windows.select("doc", "body", "start", "inside", F.explode("bands").alias("band")).join(keyed, "band")
-             .select("doc", "body", "name", F.struct(
-                 share.alias("containment"), (-F.col("start")).alias("start"),
-                 (F.size("inside") + rule.shingle - 1).alias("words")).alias("best"))
-             .where(F.col("best.containment") >= rule.containment))
-    return found.groupBy("doc", "body", "name").agg(F.max("best").alias("best")).select(
-        "doc", "body", "name", "best.containment", (-F.col("best.start")).alias("start"), "best.words")
+    windows = read.mapInArrow(scanned, f"doc {kind}, body long, start long, words long, inside array<long>, bands array<long>")
+    fits = (windows.select("doc", "body", "start", "words", "inside", F.explode("bands").alias("band")).join(keyed, "band")
+            .select("doc", "body", "name", "start", "words", F.size("runs").alias("asked"),
+                    F.array_intersect("runs", "inside").alias("runs"))
+            .withColumn("containment", F.size("runs") / F.col("asked")).where(F.col("containment") >= rule.containment))
+    names = fits.groupBy("doc", "body", "name").agg(
+        F.max(F.struct("containment", (-F.col("start")).alias("start"), "words")).alias("best"),
+        F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs"))
+
+    def weight(x: Column) -> Column:
+        return F.struct(F.size(x["runs"]), x["best"]["containment"])
+
+    rivals = names.groupBy("doc", "body").agg(F.collect_list(F.struct("name", "best", "runs")).alias("names"))
+    found = rivals.select("doc", "body", F.explode(F.filter("names", lambda a: ~F.exists("names", lambda b: (
+        F.size(F.array_except(a["runs"], b["runs"])) == 0) & (weight(b) > weight(a))))).alias("x"))
+    return found.select("doc", "body", "x.name", "x.best.containment", (-F.col("x.best.start")).alias("start"), "x.best.words")

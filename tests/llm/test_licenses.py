@@ -31,3 +31,19 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert {(r.doc, r.name) for r in found} == wanted and len(found) == len(wanted)
     assert find_templates(docs.limit(0), license_notices(spark)).count() == 0
     assert find_templates(docs, license_notices(spark).limit(0)).count() == 0
+
+
+def test_reserved_rights_and_versions_of_one_license(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    lines = [
+        ("All rights reserved.", {"LicenseRef-All-Rights-Reserved"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0-only"}),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0-only"}),
+        (gnu.format(2), {"GPL-2.0-or-later"}), (gnu.format(3), {"GPL-3.0-or-later"}),
+        (gnu.format(2) + " " + prose(90) + " " + gnu.format(3), {"GPL-2.0-or-later", "GPL-3.0-or-later"}),
+        (gnu.replace("General", "Affero General").format(3), {"AGPL-3.0-or-later"}),
+        ("Licensed under CC BY-SA 4.0", {"CC-BY-SA-4.0"}), ("all the rights are reserved", set())]
+    docs = spark.createDataFrame([(i, f"{prose(70)} {line} {prose(i)}") for i, (line, _) in enumerate(lines)], "doc_id long, text string")
+    found = {(r.doc, r.name) for r in find_templates(docs, license_notices(spark)).collect()}
+    assert found == {(i, name) for i, (_, names) in enumerate(lines) for name in names}
