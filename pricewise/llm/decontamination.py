@@ -26,11 +26,14 @@ class Overlap:
     """What counts as a leaked passage.
 
     seeds: masks, 1 for a word that is hashed and 0 for one that is ignored.
+    Wherever the replaced words stand, one of these fits between them in every
+    overlap of 10 to 19 words, and each longer overlap holds such a one.
     min_words, min_share: length of the overlap in words, and the share of
     them that must agree.
     """
 
-    seeds: tuple[str, ...] = ("1111011", "11011011", "1110111", "101101101001")
+    seeds: tuple[str, ...] = ("1111011", "11011011", "1110111", "101101101001",
+                              "111111", "1110001011", "1101000111")
     min_words: int = 10
     min_share: float = 0.8
 

@@ -1,8 +1,9 @@
 """Leaked benchmark passages, whole and with replaced words."""
 
+import itertools
 import random
 
-from pricewise.llm.decontamination import drop_contaminated, leaked_passages
+from pricewise.llm.decontamination import Overlap, drop_contaminated, leaked_passages
 
 RNG = random.Random(11)
 WORDS = ["".join(RNG.choices("abcdefghijklmnop", k=RNG.randint(2, 9))) for _ in range(3_000)]
@@ -24,6 +25,11 @@ def every_fifth(w):
     return ["other" if i % 5 == 4 else x for i, x in enumerate(w)]
 
 
+def any_fifth(w):
+    changed = RNG.sample(range(len(w)), len(w) // 5)
+    return ["other" if i in changed else x for i, x in enumerate(w)]
+
+
 def shouted(w):
     return [x.upper() + "!!" for x in w]
 
@@ -34,6 +40,22 @@ def tables(spark, made):
             spark.createDataFrame([(i, " ".join(w)) for i, w in ITEMS] + [(500, None), (501, "too short")], "item_id long, text string"))
 
 
+def test_a_seed_fits_between_replaced_words_wherever_they_stand():
+    rule = Overlap()
+    for n in range(rule.min_words, 2 * rule.min_words):
+        fits = [{at + k for k, kept in enumerate(seed) if kept == "1"} for seed in rule.seeds for at in range(n - len(seed) + 1)]
+        for changed in itertools.combinations(range(n), n // 5):
+            assert any(fit.isdisjoint(changed) for fit in fits), (n, changed)
+
+
+def test_words_replaced_at_random_places(spark):
+    short = [(i, words(15)) for i in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(words(40) + any_fifth(w) + words(40))) for i, w in short], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(w)) for i, w in short], "item_id long, text string")
+    # Words replaced at an end leave a shorter overlap, which counts too.
+    assert {(r.doc, r.item) for r in leaked_passages(docs, items).collect()} == {(i, i) for i, _ in short}
+
+
 def test_leaks_are_found_and_clean_documents_are_not(spark):
     made = [leak() for _ in range(30)] + [leak(every_fifth) for _ in range(30)] + [leak(shouted) for _ in range(10)]
     clean = [(None, words(500)) for _ in range(50)]
