@@ -1,10 +1,11 @@
 r"""Secrets in texts: known forms, and strings that pass tests of randomness.
 
 Long strings of letters and digits are held against the alphabet that they
-seem to be written in. Three tests ask whether its characters are used evenly
+seem to be written in. Four tests ask whether its characters are used evenly
 (chi-squared), whether low and high ones change places as often as chance has
-it (runs), and whether neighbours are related (serial correlation). Keys and
-tokens pass; names, paths and numbers don't.
+it (runs), whether neighbours are related (serial correlation), and whether
+letters are preferred that are common in words. Keys and tokens pass; names,
+paths, long words and round numbers don't.
 """
 
 from __future__ import annotations
@@ -24,11 +25,21 @@ FORMS = (
 )
 #: Alphabets by the pattern of the strings written in them; the first that fits counts.
 ALPHABETS = (
+    (r"^[0-9]+$", "0123456789"),
     (r"^[0-9a-f]+$", "0123456789abcdef"),
     (r"^[0-9A-F]+$", "0123456789ABCDEF"),
+    (r"^[a-z]+$", "abcdefghijklmnopqrstuvwxyz"),
+    (r"^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (r"^[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
     (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789"),
+    (r"^[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"),
+    (r"^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
+    (r"^[A-Za-z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+#: Letters from common to rare, over some European languages.
+COMMON = "eainstrolduchmgpbfvkwzyqjx"
 
 
 @dataclass(frozen=True)
@@ -82,7 +93,7 @@ def not_random(string: Column) -> Column:
 
     def coded(x: Column) -> Column:
         codes = F.transform(x["chars"], lambda c: F.position(c, x["letters"]) - 1)
-        return F.transform(F.array(F.struct(codes.alias("codes"), F.char_length(x["letters"]).cast("double").alias("k"))), tested)[0]
+        return F.transform(F.array(F.struct(x["chars"].alias("chars"), codes.alias("codes"), F.char_length(x["letters"]).cast("double").alias("k"))), tested)[0]
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda done, v: done + v)
@@ -101,7 +112,11 @@ def not_random(string: Column) -> Column:
             F.abs(changes - expected) / F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(1e-9))))
         middle, variance = (k - 1) / 2, (k * k - 1) / 12
         serial = F.abs(total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle)))) / (variance * F.sqrt(n - 1))
-        return F.least(F.lit(1.0), 3 * F.least(tail(uneven), 2 * tail(runs), 2 * tail(serial)))
+        ranks = F.filter(F.transform(x["chars"], lambda c: F.position(F.lower(c), F.lit(COMMON))), lambda rank: rank > 0)
+        # Alphabets of fewer letters hold the first ones only, which says nothing about words.
+        wordy = F.when((k >= len(COMMON)) & (F.size(ranks) > 0), total(F.transform(ranks, lambda rank: (len(COMMON) + 1) / 2 - rank))
+                       / F.sqrt(F.size(ranks) * (len(COMMON) ** 2 - 1) / 12)).otherwise(F.lit(0.0))
+        return F.least(F.lit(1.0), 4 * F.least(tail(uneven), 2 * tail(runs), 2 * tail(serial), tail(F.greatest(wordy, F.lit(0.0)))))
 
     return F.transform(F.array(string), with_alphabet)[0]
 
@@ -122,8 +137,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ru
     content = F.coalesce(F.col(text), F.lit(""))
     known = F.concat(*[listed(spans(content, pattern, group, least), place, kind)
                        for place, (kind, pattern, group, least) in enumerate(FORMS)])
-    strings = F.filter(spans(content, f"[A-Za-z0-9+/_-]{{{rule.least},}}", 0, rule.least),
-                       lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]"))
+    strings = spans(content, f"[A-Za-z0-9+/_-]{{{rule.least},}}", 0, rule.least)
     tested = F.transform(strings, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"),
         sum(((F.char_length(s["match"]) >= n).cast("int") for n in rule.lengths), F.lit(0)).alias("length"),

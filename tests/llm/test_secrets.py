@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 from pricewise.llm.secrets import find_secrets, span_list
 
@@ -37,5 +38,24 @@ def test_random_strings_are_found_and_ordered_ones_are_not(spark):
     assert not any(found[i] for i in range(100, 200))
 
 
+def test_random_strings_of_every_alphabet(spark):
+    rng = random.Random(7)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = [lower + digits, upper + digits, lower + "234567", upper + "234567", lower, upper, lower + upper, digits,
+                 lower + upper + digits, lower + upper + digits + "+/"]
+    rows = [(len(alphabets) * i + k, "".join(rng.choices(letters, k=size)))
+            for i, size in enumerate((20, 40, 64, 100) * 25) for k, letters in enumerate(alphabets)]
+    found = {r.doc for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.random or r.known}
+    for k in range(len(alphabets)):
+        assert sum(doc % len(alphabets) == k for doc in found) >= 90, alphabets[k]
+
+
+def test_long_words_and_round_numbers_are_not_random(spark):
+    words = ["donaudampfschifffahrtsgesellschaft", "geschwindigkeitsbegrenzung", "electroencephalograph", "counterrevolutionary",
+             "uncharacteristically", "internationalization", "krankenversicherungskarte", "10000000000000000000000"]
+    docs = spark.createDataFrame([*enumerate(words)], "doc_id long, text string")
+    assert not [words[r.doc] for r in find_secrets(docs).collect() if r.random]
+
+
 def test_an_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
