@@ -31,14 +31,15 @@ class Bands:
 
     `limits` rows are (bytes from, lowest ratio, highest ratio), by ascending
     size; a piece of text is held to the last row that it reaches, and is not
-    judged below the first. A text also fails when more than `bad_share` of
-    its full chunks of `chunk_bytes` lie outside their limits.
+    judged below the first. A text longer than `chunk_bytes` also fails when
+    more than `bad_share` of its chunks, the shorter last one included, lie
+    outside their limits. Clean prose has no such chunk, so one is enough.
     """
 
     limits: tuple[tuple[int, float, float], ...] = (
         (200, 1.05, 3.0), (1_000, 1.35, 4.0), (4_000, 1.5, 5.0), (16_000, 1.6, 6.0), (64_000, 1.6, 8.0))
     chunk_bytes: int = 4_096
-    bad_share: float = 0.5
+    bad_share: float = 0.0
     level: int = 3
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -84,7 +85,7 @@ def quality(text: Column, bands: Bands = Bands()) -> Column:
     n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words describe the
     text; base_failed says that it has too few words or repeats too many;
     ratio is the compression ratio of the whole text (null when empty),
-    bad_chunks the number of full chunks outside their limits, and kept the
+    bad_chunks the number of chunks outside their limits, and kept the
     verdict. A null text counts as empty and fails for lack of words.
     """
 
@@ -99,8 +100,8 @@ def quality(text: Column, bands: Bands = Bands()) -> Column:
             failed = len(words) < bands.min_words or 100 * repeats > bands.max_repeat_percent * len(words)
             packed = len(packer.compress(text))
             step = bands.chunk_bytes
-            chunks = [text[i:i + step] for i in range(0, len(text) - step + 1, step)] if len(text) > step else []
-            bad = sum(not within(step, len(packer.compress(c)), bands) for c in chunks)
+            chunks = [text[i:i + step] for i in range(0, len(text), step)] if len(text) > step else []
+            bad = sum(not within(len(c), len(packer.compress(c)), bands) for c in chunks)
             rows.append({
                 "n_words": len(words),
                 "word_chars": len(text.translate(None, _CONTINUATION + _SPACE)),

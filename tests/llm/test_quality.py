@@ -51,5 +51,22 @@ def test_bands_reject_repetition_and_noise_that_word_counts_miss(spark):
     assert [(q.base_failed, q.kept) for q in found] == [(False, False), (False, False)]
 
 
+def test_prose_does_not_hide_a_part_that_is_junk(spark):
+    # Made-up prose; the junk stands for encoded files and stuck keys.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(900)]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+
+    def prose(n):
+        return " ".join(rng.choices(words, k=n))[:n]
+
+    rows = [(prose(4_200) + junk(3_800), False) for junk in (lambda n: "".join(rng.choices(letters, k=n)), lambda n: "a" * n)
+            for _ in range(10)]
+    rows += [(prose(20_000) + "".join(rng.choices(letters, k=16_000)), False) for _ in range(5)]
+    rows += [(prose(n), True) for n in (3_000, 4_300, 8_000, 36_000) for _ in range(5)]
+    found = spark.createDataFrame(rows, "text string, good boolean").select("good", quality("text")["kept"].alias("kept")).collect()
+    assert all(r.kept == r.good for r in found)
+
+
 def test_an_empty_table(spark):
     assert spark.createDataFrame([], "text string").select(quality("text")).count() == 0
