@@ -133,16 +133,32 @@ def half_window(runs_in_template: int) -> int:
     return 1 << max(0, runs_in_template - 1).bit_length()
 
 
+def scattered(x: np.ndarray) -> np.ndarray:
+    """Each number's place in a fixed order of all 64-bit numbers that looks random."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
 def band_keys(found: np.ndarray, bands: dict[int, int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each half in `bands`, a row of so many band keys for each window of two halves.
 
     Windows step by one half; the last may be short. Halves are powers of two
     in ascending order.
     """
-    odd = (np.arange(1, max(bands.values()) + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
+    # Constants with nothing in common, so that a miss in one band says nothing about the next.
+    salt = scattered(np.arange(1, max(bands.values()) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    odd = scattered(salt) | np.uint64(1)
     size = min(bands)
     cuts = np.arange(0, len(found), size)
-    least = np.stack([np.minimum.reduceat(found * factor, cuts) for factor in odd], axis=1)
+
+    def least_of(constant: np.uint64, factor: np.uint64) -> np.ndarray:
+        mixed = (found ^ constant) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= factor
+        return np.minimum.reduceat(mixed, cuts)
+
+    least = np.stack([least_of(*pair) for pair in zip(salt, odd)], axis=1)
     for half, number in bands.items():
         least = np.minimum.reduceat(least, np.arange(0, len(least), half // size))
         size = half

@@ -2,7 +2,9 @@
 
 import random
 
-from pricewise.llm.licenses import NOTICES, find_templates, license_notices
+import numpy as np
+
+from pricewise.llm.licenses import NOTICES, Search, band_keys, find_templates, license_notices
 
 RNG = random.Random(8)
 WORDS = ["".join(RNG.choices("abcdefghijklmnop", k=RNG.randint(2, 9))) for _ in range(3_000)]
@@ -47,3 +49,14 @@ def test_reserved_rights_and_versions_of_one_license(spark):
     docs = spark.createDataFrame([(i, f"{prose(70)} {line} {prose(i)}") for i, (line, _) in enumerate(lines)], "doc_id long, text string")
     found = {(r.doc, r.name) for r in find_templates(docs, license_notices(spark)).collect()}
     assert found == {(i, name) for i, (_, names) in enumerate(lines) for name in names}
+
+
+def test_notices_at_the_end_of_a_text_share_a_band_as_often_as_promised():
+    rng, rule, lost, tries = np.random.default_rng(9), Search(), 0, 20_000
+    for _ in range(tries):
+        # Only the last window holds the template's one run.
+        text = rng.integers(0, 2**64, 4, dtype=np.uint64)
+        (_, windows), = band_keys(text, {1: rule.bands(1)})
+        (_, template), = band_keys(text[-1:], {1: rule.bands(1)})
+        lost += not (windows == template).any()
+    assert lost <= 2 * (1 - rule.certainty) * tries
