@@ -32,7 +32,7 @@ class Overlap:
     them that must agree.
     """
 
-    seeds: tuple[str, ...] = ("1111011", "11011011", "1110111", "101101101001",
+    seeds: tuple[str, ...] = ("1111011", "11011011", "1110111",
                               "111111", "1110001011", "1101000111")
     min_words: int = 10
     min_share: float = 0.8
