@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.sources.store import cut_lineage
+
 _SPACE = " \t\n\v\f\r"
 
 
@@ -30,15 +32,18 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     also when its id repeats; rows with the largest id all keep the line. Ids
     that are null rank below all others. Columns named n_lines or n_dropped
     are replaced.
+
+    The shared keys are stored before they are joined, so that a line which
+    stands in a third of all documents is split over many tasks.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     keys = F.transform(F.split(whole, "\n"), lambda line: F.transform(
         F.array(line_key(line)), lambda key: F.when(F.char_length(key) >= min_chars, F.xxhash64(key)))[0])
     keyed = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(whole).alias("body"), keys.alias("keys"))
-    shared = (keyed.select("doc", F.explode(F.array_distinct("keys")).alias("key"))
-              .where("key is not null").groupBy("key")
-              .agg(F.count(F.lit(1)).alias("docs"), F.max("doc").alias("keeper"))
-              .where(F.col("docs") >= min_docs).select("key", "keeper"))
+    shared = cut_lineage(keyed.select("doc", F.explode(F.array_distinct("keys")).alias("key"))
+                         .where("key is not null").groupBy("key")
+                         .agg(F.count(F.lit(1)).alias("docs"), F.max("doc").alias("keeper"))
+                         .where(F.col("docs") >= min_docs).select("key", "keeper"))
     dropped = (keyed.select("doc", "body", F.posexplode("keys").alias("place", "key"))
                .where("key is not null").join(shared, "key")
                .where(~F.col("doc").eqNullSafe(F.col("keeper")))

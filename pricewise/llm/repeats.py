@@ -127,16 +127,19 @@ def _unit_rows(docs: DataFrame, length: int, piece: int) -> DataFrame:
 def _ranges(rows: DataFrame) -> DataFrame:
     """(doc, body, sure, open) from units: ranges of repeated strings, and those to look at more closely.
 
-    Of equal units, one stands for all from here on.
+    Of equal units, one stands for all from here on. What is known of the
+    pieces is stored before it is joined, so that a passage which stands in a
+    third of all documents is split over many tasks.
     """
     rows = cut_lineage(rows)
-    again = rows.groupBy("piece").count().where("count > 1").select("piece")
+    again = cut_lineage(rows.groupBy("piece").count().where("count > 1").select("piece"))
     some = cut_lineage(rows.join(again, "piece"))
     place = F.struct("doc", "body", "first")
     kinds = some.groupBy("piece", "unit").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("one"))
     unlike = kinds.groupBy("piece").count().where("count > 1").select("piece", F.lit(True).alias("unlike"))
     span = F.struct("first", "last")
-    return (some.join(kinds.join(unlike, "piece", "left"), ["piece", "unit"]).where("times > 1 or unlike")
+    known = cut_lineage(kinds.join(unlike, "piece", "left").where("times > 1 or unlike"))
+    return (some.join(known, ["piece", "unit"])
             .groupBy("doc", "body").agg(
                 F.collect_set(F.when(F.col("times") > 1, span)).alias("sure"),
                 F.collect_set(F.when(F.col("unlike") & place.eqNullSafe(F.col("one")), span)).alias("open")))

@@ -47,3 +47,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert drop_shared_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_hot_line_is_split_over_tasks(spark, splits_hot_keys):
+    docs = spark.range(200_000, numPartitions=8).selectExpr(
+        "id as doc_id", "if(id % 10 < 8, 'the line that most of them share', concat('a line of eight documents: ', id % 7000)) as text")
+    assert splits_hot_keys(drop_shared_lines(docs))

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from pricewise.llm.repeats import drop_repeats
+from pricewise.llm.repeats import _ranges, drop_repeats
 
 
 def plain(texts, length):
@@ -55,3 +55,9 @@ def test_long_texts_equal_rows_and_null_ids(spark):
 
 def test_an_empty_table(spark):
     assert drop_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_hot_passage_is_split_over_tasks(spark, splits_hot_keys):
+    units = spark.range(200_000, numPartitions=8).selectExpr(
+        "id as doc", "xxhash64(id) as body", "if(id % 10 < 8, 0, id % 9000) as piece", "id % 2 as unit", "0L as first", "id % 9 as last")
+    assert splits_hot_keys(_ranges(units))
