@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.compression import quality
 from pricewise.llm.decontamination import leaked_passages
+from pricewise.llm.hyperminhash import similar_documents
 from pricewise.llm.importance import resample
 from pricewise.llm.licenses import find_templates, license_notices
 from pricewise.llm.lines import drop_shared_lines
@@ -45,6 +46,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("component").alias("component_id"))
 
 
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest id among the documents that share 85% of their runs of five words with each document."""
+    found = similar_documents(_table(spark, data_dir, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"),
+                        F.col("doc").eqNullSafe(F.col("component")).alias("kept"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 150% of all words takes, with sources weighing 5, 2, 1 in turn."""
     mixed = mix(_table(spark, data_dir, "documents"), repeating_weights(), share=1.5, limit=2)

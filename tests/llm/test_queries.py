@@ -14,6 +14,7 @@ COLUMNS = {
     "document_secrets": ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"],
     "repeated_passages": ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
     "shared_lines": ["doc_id", "n_lines", "n_dropped", "kept_sha256"],
+    "overlapping_documents": ["doc_id", "n_shingles", "component_id", "kept"],
     "near_duplicate_documents": ["doc_id", "fingerprint", "component_id"],
 }
 
