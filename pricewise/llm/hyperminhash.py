@@ -14,7 +14,7 @@ a group of like documents costs about one comparison each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -90,28 +90,31 @@ def may_be_alike(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array, s
 
 
 def band_count(level: int, similarity: float) -> int:
-    """Bands for sets of 2**level to 2**(level + 1) hashes.
+    """Bands for sets of 2**level to 2**(level + 1) hashes; the last level is for all larger ones too.
 
     Linked sets of this size differ in few hashes, each of which spoils one
-    band at most. These are half as many bands again, and ten more. From 50 on,
-    one pair in a million million shares no band at a similarity of 0.85.
+    band at most, so one band more is enough. With fewer than 8 bands, the one
+    left might be empty. Of large sets with a similarity of 0.85, two pairs in
+    a thousand million share none of the 42.
     """
     differing = int((1 - similarity) / similarity * 2 ** (level + 1))
-    return min(50, 10 + differing * 3 // 2)
+    return min(42, max(8, differing + 1))
 
 
 def band_keys(size: Column, prints: Column, similarity: float) -> Column:
-    """Array of keys; sets that are alike share one. Their sizes are within one level, or in both."""
+    """Array of keys; sets that are alike share one. Sets between two levels have those of both."""
+    last = int(np.log2(_BUCKETS))
+
     def level(n: Column) -> Column:
-        return F.floor(F.log2(n + 0.0001)).cast("int")
+        return F.least(F.lit(last), F.floor(F.log2(n + 0.0001))).cast("int")
 
     def of_level(at: Column) -> Column:
-        count = F.element_at(F.array(*[F.lit(band_count(n, similarity)) for n in range(41)]), at + 1)
-        width = F.floor(F.lit(_BUCKETS) / count).cast("int")
+        count = F.element_at(F.array(*[F.lit(band_count(n, similarity)) for n in range(last + 1)]), at + 1)
+        width = F.floor(F.lit(2 * _BUCKETS) / count / 2).cast("int") * 2
 
         def key(band: Column) -> Column:
-            held = F.substring(prints, band * width * 2 + 1, width * 2)
-            return F.when(F.ltrim(F.hex(held), F.lit("0")) != "", F.xxhash64(at, band, held))
+            held = F.substring(prints, band * width + 1, width)
+            return F.when(held != F.substring(F.lit(bytes(2 * _BUCKETS)), F.lit(1), width), F.xxhash64(at, band, held))
         return F.transform(F.sequence(F.lit(0), count - 1), key)
 
     levels = F.array_distinct(F.array(level(size), F.greatest(F.lit(0), level(size * similarity))))
@@ -119,9 +122,25 @@ def band_keys(size: Column, prints: Column, similarity: float) -> Column:
 
 
 def described(docs: DataFrame, words: int) -> DataFrame:
-    """(doc, row, size, body, prints, hashes): row numbers the rows, body is equal for equal sets."""
+    """(doc, content, size, body, prints) of `docs` (doc, content, text); body is equal for equal sets."""
     kind = docs.schema["doc"].dataType.simpleString()
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordHashes()
+        for batch in batches:
+            found = []
+            for text in texts(batch.column(2)):
+                hashes = run_hashes(text, words, memory)
+                found.append((len(hashes), xxhash.xxh3_128_digest(hashes), registers(hashes).tobytes()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)] + [
+                pa.array([f[n] for f in found], kind) for n, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))],
+                ["doc", "content", "size", "body", "prints"])
+
+    return docs.mapInArrow(read, f"doc {kind}, content long, size long, body binary, prints binary")
+
+
+def whole_sets(docs: DataFrame, words: int) -> DataFrame:
+    """(row, hashes) of `docs` (row, text)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordHashes()
         for batch in batches:
@@ -130,43 +149,34 @@ def described(docs: DataFrame, words: int) -> DataFrame:
                 found.append(run_hashes(text, words, memory))
                 held += len(found[-1])
                 if held > _HASHES_A_BATCH or row == batch.num_rows:
-                    sizes = np.fromiter(map(len, found), np.int64, len(found))
+                    ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([
-                        batch.column(0).slice(start, row - start), pa.array(sizes),
-                        pa.array([xxhash.xxh3_128_digest(h) for h in found]), pa.array([registers(h).tobytes() for h in found]),
-                        pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate(found).view(np.int64))],
-                        ["doc", "size", "body", "prints", "hashes"])
+                        batch.column(0).slice(start, row - start),
+                        pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))], ["row", "hashes"])
                     start, held, found = row, 0, []
 
-    return docs.mapInArrow(read, f"doc {kind}, size long, body binary, prints binary, hashes array<long>").withColumn(
-        "row", F.monotonically_increasing_id())
+    return docs.mapInArrow(read, "row long, hashes array<long>")
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of rows whose sets are alike, by estimate first and then in full."""
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("row").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
-        return pairs
+def _with_both(pairs: DataFrame, of: DataFrame) -> DataFrame:
+    """`pairs` (a, b) with the columns of `of` (row, ...) for both ends."""
+    for end in ("a", "b"):
+        pairs = pairs.join(of.select(*[F.col(c).alias(end if c == "row" else f"{c}_{end}") for c in of.columns]), end)
+    return pairs
 
-    near = cut_lineage(with_both(pairs, "size", "prints").where(
-        may_be_alike("prints_a", "prints_b", "size_a", "size_b", F.lit(similarity))).select("a", "b"))
-    both = F.size(F.array_intersect("hashes_a", "hashes_b"))
-    percent = F.lit(round(100 * similarity))
-    return with_both(near, "size", "hashes").where(
-        100 * both >= percent * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
 
+def similar_groups(kinds: DataFrame, texts_of: Callable[[DataFrame], DataFrame], words: int, similarity: float) -> DataFrame:
+    """(node, root) for rows of `kinds` (row, size, prints) that links join, directly or over others.
 
-def similar_links(sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that join all rows of `sets` (row, size, prints, hashes) that are alike, directly or over others.
-
-    In each round, some members of every band are pivots and are compared with
-    those that no links join them to yet. Then they leave the band, which is
-    done once all others are joined. Later rounds take more pivots.
+    `texts_of` gives (row, text) for a table of rows. In each round, some
+    members of every band are pivots and are compared with those that no links
+    join them to yet. Then they leave the band, which is done once all others
+    are joined. Later rounds take more pivots.
     """
-    members = cut_lineage(sets.select("row", F.explode(band_keys(F.col("size"), F.col("prints"), similarity)).alias("key"))
-                          .withColumn("root", F.col("row")))
-    links, pivots = None, 1
+    members = kinds.select("row", "size", F.explode(band_keys(F.col("size"), F.col("prints"), similarity)).alias("key"),
+                           F.col("row").alias("root"))
+    percent = F.lit(round(100 * similarity))
+    pivots, links, roots = 1, None, None
     while True:
         order = F.xxhash64("row", F.lit(pivots))
         groups = cut_lineage(members.groupBy("key").agg(
@@ -175,17 +185,26 @@ def similar_links(sets: DataFrame, similarity: float) -> DataFrame:
         if groups.isEmpty():
             break
         chosen = (order == F.col("least")) | (order / 2.0 ** 64 + 0.5 < (pivots - 1) / F.col("n"))
-        members = cut_lineage(members.join(groups, "key").select("key", "row", "root", chosen.alias("pivot")))
-        others = members.select("key", F.col("row").alias("other"), F.col("root").alias("other_root"))
-        pairs = (members.where("pivot").join(others, "key").where("root <> other_root")
-                 .select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct())
-        found = cut_lineage(_alike(cut_lineage(pairs), sets, similarity))
+        members = cut_lineage(members.join(groups, "key").select("key", "row", "size", "root", chosen.alias("pivot")))
+        if links is None:
+            held = cut_lineage(members.select("row").distinct())
+            prints = cut_lineage(kinds.join(held, "row").select("row", "size", "prints"))
+            sets = cut_lineage(whole_sets(texts_of(held), words))
+        others = members.select("key", F.col("row").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
+        sizes = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+        pairs = cut_lineage(members.where("pivot").join(others, "key").where(sizes & (F.col("root") != F.col("other_root")))
+                            .select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct())
+        near = cut_lineage(_with_both(pairs, prints).where(
+            may_be_alike("prints_a", "prints_b", "size_a", "size_b", F.lit(similarity))).select("a", "b"))
+        both = F.size(F.array_intersect("hashes_a", "hashes_b"))
+        found = cut_lineage(_with_both(near, sets).where(
+            100 * both >= percent * (F.size("hashes_a") + F.size("hashes_b") - both)).select("a", "b"))
         links = found if links is None else links.unionByName(found)
         roots = component_roots(links)
-        members = cut_lineage(members.where("not pivot").join(roots.withColumnRenamed("root", "joined"), F.col("row") == F.col("node"), "left")
-                              .select("key", "row", F.coalesce("joined", "row").alias("root")))
+        members = cut_lineage(members.where("not pivot").join(roots.select(F.col("node").alias("row"), F.col("root").alias("joined")), "row", "left")
+                              .select("key", "row", "size", F.coalesce("joined", "row").alias("root")))
         pivots *= _PIVOTS
-    return links if links is not None else members.select(F.col("row").alias("a"), F.col("root").alias("b")).where("false")
+    return roots if roots is not None else kinds.select(F.col("row").alias("node"), F.col("row").alias("root"))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
@@ -199,12 +218,19 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     one without words is linked with nothing. Equal sets are compared once.
     Null ids rank last; a component is null if all its ids are.
     """
-    base = cut_lineage(described(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("content")), words))
-    kinds = cut_lineage(base.where("size > 0").groupBy("body").agg(F.min("row").alias("row"), F.min("doc").alias("first")))
-    sets = base.select("row", "size", "prints", "hashes").join(kinds.select("row"), "row", "left_semi")
-    links = cut_lineage(similar_links(sets, similarity))
-    rooted = kinds.join(component_roots(links).withColumnRenamed("node", "row"), "row", "left").select(
-        "body", "first", F.coalesce("root", "row").alias("root"))
+    read = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+    base = cut_lineage(described(read, words))
+    kinds = cut_lineage(base.where("size > 0").groupBy("body").agg(
+        F.min("doc").alias("first"), F.min(F.struct("doc", "content")).alias("one"), F.first("size").alias("size"),
+        F.first("prints").alias("prints")).withColumn("row", F.monotonically_increasing_id()))
+
+    def texts_of(rows: DataFrame) -> DataFrame:
+        wanted = cut_lineage(kinds.join(rows, "row").select("row", F.col("one.doc").alias("d"), F.col("one.content").alias("c")))
+        return read.join(wanted, F.col("doc").eqNullSafe(F.col("d")) & (F.col("content") == F.col("c"))).select("row", "text")
+
+    roots = similar_groups(kinds.select("row", "size", "prints"), texts_of, words, similarity)
+    rooted = cut_lineage(kinds.join(roots.withColumnRenamed("node", "row"), "row", "left").select(
+        "body", "first", F.coalesce("root", "row").alias("root")))
     named = cut_lineage(rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component")), "root").select("body", "component"))
     return base.select("doc", "size", "body").join(named, "body", "left").select(
         "doc", "size", F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc")).alias("component"))
