@@ -7,7 +7,7 @@ and neighbouring strings mostly share that piece and form a unit. Equal
 strings always belong to equal pieces. A piece that occurs once settles its
 unit as unique, and equal units that occur several times are repeated as a
 whole. What remains lies around the ends of repeated passages, and only there
-are strings counted by their own hash.
+are the strings themselves sorted and compared.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.llm.suffixes import repeated_strings
 from pricewise.llm.words import texts
 from pricewise.sources.store import cut_lineage
 
@@ -73,8 +74,7 @@ def units(text: bytes, length: int, piece: int) -> Iterator[tuple[np.ndarray, ..
 
     first and last are the starts of a unit's first and last string, which
     share the place of their least piece (the leftmost of equal ones). So no
-    string occurs twice in one unit. A piece as long as the strings is the
-    whole unit, whose own hash is then 0.
+    string occurs twice in one unit.
     """
     for at, block in blocks(text, length):
         hashes = Hashes(block)
@@ -85,10 +85,7 @@ def units(text: bytes, length: int, piece: int) -> Iterator[tuple[np.ndarray, ..
         first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
         last = np.concatenate((first[1:], [len(least)])) - 1
         place = (least[first] & np.uint64((1 << 20) - 1)).astype(np.int64)
-        if piece == length:
-            yield pieces[place], np.zeros(len(first), np.uint64), first + at, last + at
-        else:
-            yield pieces[place], hashes.of(first, last + length) ^ (last - first).astype(np.uint64), first + at, last + at
+        yield pieces[place], hashes.of(first, last + length) ^ (last - first).astype(np.uint64), first + at, last + at
 
 
 def merged(ranges: list[dict], more: int = 0) -> list[tuple[int, int]]:
@@ -184,9 +181,9 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     rest = cut_lineage(first.where(~settled))
     found = rest.select("doc", "body", "sure")
     looked_at = rest
-    for piece in (length * 9 // 10, length):
-        ranges = cut_lineage(_ranges(_unit_rows(looked_at, length, piece)))
-        found = found.unionAll(ranges.select("doc", "body", "sure"))
-        looked_at = with_ranges(rest.drop("sure", "open"), ranges).where(F.size("open") > 0)
+    ranges = cut_lineage(_ranges(_unit_rows(looked_at, length, length * 9 // 10)))
+    found = found.unionAll(ranges.select("doc", "body", "sure"))
+    looked_at = with_ranges(rest.drop("sure", "open"), ranges).where(F.size("open") > 0)
+    found = found.unionAll(cut_lineage(repeated_strings(looked_at, length)))
     all_found = found.groupBy("doc", "body").agg(F.flatten(F.collect_list("sure")).alias("sure"), F.lit(None).alias("open"))
     return done.unionAll(finished(with_ranges(rest.drop("sure", "open"), all_found)))

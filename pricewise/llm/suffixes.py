@@ -1,0 +1,200 @@
+"""Finding equal strings among many suffixes by a distributed merge sort.
+
+Each task sorts the suffixes of its texts into runs. A run is front-coded: of
+each string, only the bytes that the one before doesn't share are stored. The
+runs are cut at the same splitting strings everywhere, and each range is merged
+by a tree of losers. The tree knows how many bytes every waiting string shares
+with the last one that came out, and never compares these again. Equal strings
+come out next to each other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricewise.llm.words import texts
+from pricewise.sources.store import cut_lineage
+
+#: Strings of a run, and about as many of a range.
+_RUN = 50_000
+#: At most so many strings are looked at to place the splitting strings, which only balance the ranges.
+_SAMPLE = 4_096
+
+
+def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
+    """Number of first bytes that both share; `known` of them are known to be equal."""
+    low, high = known, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def front_coded(strings: list[bytes]) -> tuple[list[int], list[bytes]]:
+    """Of each sorted string, the number of bytes shared with the one before, and the rest."""
+    shared = [0, *map(shared_prefix, strings, strings[1:])][:len(strings)]
+    return shared, [string[n:] for string, n in zip(strings, shared)]
+
+
+def merge(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int, int]]:
+    """(run, place in it, bytes shared with the string before) for all strings of front-coded runs, in order."""
+    leaves = 1 << max(0, len(runs) - 1).bit_length()
+    waiting: list[bytes | None] = [None] * leaves
+    known, place, losers = [0] * leaves, [-1] * leaves, [0] * leaves
+
+    def advance(run: int) -> None:
+        place[run] += 1
+        if run < len(runs) and place[run] < len(runs[run][0]):
+            known[run] = runs[run][0][place[run]]
+            waiting[run] = (waiting[run] or b"")[:known[run]] + runs[run][1][place[run]]
+        else:
+            waiting[run] = None
+
+    def play(a: int, b: int) -> tuple[int, int]:
+        """Winner and loser. Who shares more with the last winner is smaller; else the bytes after that decide."""
+        one, two = waiting[a], waiting[b]
+        if one is None or two is None:
+            return (b, a) if one is None else (a, b)
+        if known[a] != known[b]:
+            return (a, b) if known[a] > known[b] else (b, a)
+        shared = shared_prefix(one, two, known[a])
+        winner, loser = (a, b) if one[shared:shared + 1] <= two[shared:shared + 1] else (b, a)
+        known[loser] = shared
+        return winner, loser
+
+    for run in range(leaves):
+        advance(run)
+    winners = [0] * leaves + list(range(leaves))
+    for node in range(leaves - 1, 0, -1):
+        winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
+    winner = winners[1]
+    while waiting[winner] is not None:
+        yield winner, place[winner], known[winner]
+        advance(winner)
+        node = (winner + leaves) // 2
+        while node:
+            winner, losers[node] = play(winner, losers[node])
+            node //= 2
+
+
+def _sorted_runs(length: int):
+    """Texts (doc, body, content, open) to runs; of strings that are equal within a run, one stays in it."""
+    def run_of(found: list[tuple[bytes, int, int]], batch: pa.RecordBatch) -> pa.RecordBatch:
+        found.sort()
+        again = np.array([a[0] == b[0] for a, b in zip(found, found[1:])] + [False])
+        first = np.append(True, ~again[:-1])
+        shared, rest = front_coded([f[0] for f, one in zip(found, first) if one])
+        rows, starts = np.array([f[1] for f in found]), np.array([f[2] for f in found])
+        sure = again | np.append(False, again[:-1])
+        heads = [f[0] for f in found[::_RUN // 50]]
+
+        def listed(values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        columns = {}
+        for name, some in (("", first), ("sure_", sure)):
+            places = pa.array(rows[some])
+            columns |= {f"{name}docs": listed(batch.column(0).take(places)), f"{name}bodies": listed(batch.column(1).take(places)),
+                        f"{name}starts": listed(pa.array(starts[some], pa.int64()))}
+        return pa.RecordBatch.from_pydict(columns | {
+            "shared": pa.array([shared], pa.list_(pa.int32())), "rest": pa.array([rest], pa.list_(pa.binary())),
+            "heads": pa.array([heads], pa.list_(pa.binary()))})
+
+    def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, (content, ranges) in enumerate(zip(texts(batch.column(2)), batch.column(3).to_pylist())):
+                for start in sorted({at for r in ranges or () for at in range(r["first"], r["last"] + 1)}):
+                    found.append((content[start:start + length], row, start))
+                    if len(found) == _RUN:
+                        yield run_of(found, batch)
+                        found = []
+            if found:
+                yield run_of(found, batch)
+    return sort
+
+
+def _cut_runs(splits: list[bytes]):
+    """Runs to one segment a range; the first string of a segment is whole."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (shared, rest) in enumerate(zip(batch["shared"].to_pylist(), batch["rest"].to_pylist())):
+                last, ends, whole = b"", [0], []
+                for place, (same, more) in enumerate(zip(shared, rest)):
+                    last = last[:same] + more
+                    while len(ends) <= len(splits) and last >= splits[len(ends) - 1]:
+                        ends.append(place)
+                        whole.append(last)
+                ends += [len(rest)] * (len(splits) + 2 - len(ends))
+                for number, (start, end) in enumerate(zip(ends, ends[1:])):
+                    if start < end:
+                        first = whole[number - 1] if number else rest[0]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([number]), pa.array([[0, *shared[start + 1:end]]], pa.list_(pa.int32())),
+                             pa.array([[first, *rest[start + 1:end]]], pa.list_(pa.binary()))]
+                            + [pa.array([batch[name][row].values.slice(start, end - start).to_pylist()], batch[name].type)
+                               for name in ("docs", "bodies", "starts")],
+                            ["range", "shared", "rest", "docs", "bodies", "starts"])
+    return cut
+
+
+def _merge_ranges(length: int):
+    """Segments, sorted by range, to the places of strings that stand in several of them."""
+    def found(segments: list[dict]) -> pa.RecordBatch:
+        again, before = set(), None
+        for run, place, shared in merge([(s["shared"], s["rest"]) for s in segments]):
+            if shared == length:
+                again |= {before, (run, place)}
+            before = (run, place)
+        return [tuple(segments[run][name][place] for name in ("docs", "bodies", "starts")) for run, place in sorted(again)]
+
+    def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict] = []
+        kind = pa.int64()
+
+        def out() -> pa.RecordBatch:
+            rows = found(held)
+            return pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in enumerate((kind, pa.int64(), pa.int64()))],
+                                              ["doc", "body", "start"])
+        for batch in batches:
+            kind = batch["docs"].type.value_type
+            for row in batch.to_pylist():
+                if held and held[0]["range"] != row["range"]:
+                    yield out()
+                    held = []
+                held.append(row)
+        if held:
+            yield out()
+    return merged
+
+
+def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
+    """(doc, body, sure) of `docs` (doc, body, content, open): places of strings that occur at least twice.
+
+    Looked at are the strings of `length` bytes that start in the ranges `open`
+    (first, last); places are ranges too. A string that many texts share takes one
+    place a run in the merge.
+    """
+    kind = docs.schema["doc"].dataType.simpleString()
+    refs = ", ".join(f"{name}docs array<{kind}>, {name}bodies array<long>, {name}starts array<long>" for name in ("", "sure_"))
+    runs = cut_lineage(docs.select("doc", "body", "content", "open").mapInArrow(
+        _sorted_runs(length), f"{refs}, shared array<int>, rest array<binary>, heads array<binary>"))
+    total = runs.agg(F.sum(F.size("rest"))).first()[0] or 0
+    heads = sorted(bytes(r[0]) for r in runs.select(F.explode("heads").alias("head")).orderBy(F.xxhash64("head")).limit(_SAMPLE).collect())
+    ranges = min(len(heads), total // _RUN + 1)
+    splits = sorted({heads[len(heads) * n // ranges] for n in range(1, ranges)})
+    segments = runs.select("shared", "rest", "docs", "bodies", "starts").mapInArrow(
+        _cut_runs(splits), f"range long, shared array<int>, rest array<binary>, docs array<{kind}>, bodies array<long>, starts array<long>")
+    merged = (segments.repartition("range").sortWithinPartitions("range")
+              .mapInArrow(_merge_ranges(length), f"doc {kind}, body long, start long"))
+    within = runs.select(F.explode(F.arrays_zip("sure_docs", "sure_bodies", "sure_starts")).alias("s")).select(
+        F.col("s.sure_docs").alias("doc"), F.col("s.sure_bodies").alias("body"), F.col("s.sure_starts").alias("start"))
+    return merged.unionByName(within).groupBy("doc", "body").agg(
+        F.collect_set(F.struct(F.col("start").alias("first"), F.col("start").alias("last"))).alias("sure"))

@@ -1,0 +1,37 @@
+"""Merging sorted suffixes against plain sorting and counting."""
+
+import random
+from collections import Counter
+
+from pricewise.llm import suffixes
+from pricewise.llm.suffixes import front_coded, merge, repeated_strings, shared_prefix
+
+
+def test_shared_prefixes():
+    assert [shared_prefix(b"abcd", b"abce"), shared_prefix(b"ab", b"ab", 2), shared_prefix(b"x", b"y"), shared_prefix(b"", b"a")] == [3, 2, 0, 0]
+
+
+def test_merging_runs_is_sorting():
+    rng = random.Random(1)
+    for count in (0, 1, 2, 3, 7, 16):
+        runs = [sorted(bytes(rng.choices(b"ab\0", k=rng.choice([0, 3, 5, 8]))) for _ in range(rng.randrange(60))) for _ in range(count)]
+        found = list(merge([front_coded(run) for run in runs]))
+        strings = [runs[run][place] for run, place, _ in found]
+        assert strings == sorted(s for run in runs for s in run)
+        assert [n for *_, n in found] == front_coded(strings)[0]
+
+
+def test_repeated_strings_over_many_runs_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "_RUN", 150)
+    rng = random.Random(2)
+    passages = ["".join(rng.choices("abc", k=60)) for _ in range(5)]
+    rows = []
+    for doc in range(80):
+        text = "".join(rng.choices("abcdefg", k=40)) + rng.choice(passages)[rng.randrange(20):] + "".join(rng.choices("abcdefg", k=30))
+        rows.append((doc, doc * 7, text, [(0, 20), (15, len(text) - 30)]))
+    seen = Counter(text[at:at + 30] for _, _, text, _ in rows for at in range(len(text) - 29))
+    docs = spark.createDataFrame(rows, "doc long, body long, content string, open array<struct<first: long, last: long>>").repartition(6)
+    found = {r.doc: sorted(s.first for s in r.sure) for r in repeated_strings(docs, 30).collect()}
+    expected = {doc: [at for at in range(len(text) - 29) if seen[text[at:at + 30]] > 1] for doc, _, text, _ in rows}
+    assert found == {doc: places for doc, places in expected.items() if places}
+    assert repeated_strings(docs.limit(0), 30).count() == 0
