@@ -70,6 +70,24 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return found
 
 
+def last_bits(prints: np.ndarray) -> np.ndarray:
+    """The last bit of each register, as longs."""
+    return np.packbits((prints & 1).astype(np.uint8)).view(np.int64)
+
+
+def few_bits_differ(a: Column, b: Column, size_a: Column, size_b: Column, similarity: float) -> Column:
+    """Whether the last bits allow two sets to be alike.
+
+    Each hash that only one set has changes one register at most. Of large
+    sets, about half the registers that change flip their bit; the limit lies
+    five standard deviations above that.
+    """
+    differ = sum((F.bit_count(F.element_at(a, n).bitwiseXOR(F.element_at(b, n))) for n in range(1, _BUCKETS // 64 + 1)), F.lit(0))
+    flipped = (1 - similarity) / 2
+    most = _BUCKETS * flipped + 5 * (_BUCKETS * flipped * (1 - flipped)) ** 0.5
+    return differ <= F.least(F.lit(most), (1 - similarity) / similarity * F.least(size_a, size_b) + 1e-6)
+
+
 def chance_equal(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of registers, of those that aren't empty in both, that agree although sets of these sizes share nothing."""
     edges = np.append(2.0 ** -np.arange(57), 0)[:, None]
@@ -122,7 +140,7 @@ def band_keys(size: Column, prints: Column, similarity: float) -> Column:
 
 
 def described(docs: DataFrame, words: int) -> DataFrame:
-    """(doc, content, size, body, prints) of `docs` (doc, content, text); body is equal for equal sets."""
+    """(doc, content, size, body, prints, bits) of `docs` (doc, content, text); body is equal for equal sets."""
     kind = docs.schema["doc"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +149,13 @@ def described(docs: DataFrame, words: int) -> DataFrame:
             found = []
             for text in texts(batch.column(2)):
                 hashes = run_hashes(text, words, memory)
-                found.append((len(hashes), xxhash.xxh3_128_digest(hashes), registers(hashes).tobytes()))
+                prints = registers(hashes)
+                found.append((len(hashes), xxhash.xxh3_128_digest(hashes), prints.tobytes(), last_bits(prints)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)] + [
-                pa.array([f[n] for f in found], kind) for n, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))],
-                ["doc", "content", "size", "body", "prints"])
+                pa.array([f[n] for f in found], kind) for n, kind in enumerate((pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))],
+                ["doc", "content", "size", "body", "prints", "bits"])
 
-    return docs.mapInArrow(read, f"doc {kind}, content long, size long, body binary, prints binary")
+    return docs.mapInArrow(read, f"doc {kind}, content long, size long, body binary, prints binary, bits array<long>")
 
 
 def whole_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -166,14 +185,14 @@ def _with_both(pairs: DataFrame, of: DataFrame) -> DataFrame:
 
 
 def similar_groups(kinds: DataFrame, texts_of: Callable[[DataFrame], DataFrame], words: int, similarity: float) -> DataFrame:
-    """(node, root) for rows of `kinds` (row, size, prints) that links join, directly or over others.
+    """(node, root) for rows of `kinds` (row, size, prints, bits) that links join, directly or over others.
 
     `texts_of` gives (row, text) for a table of rows. In each round, some
     members of every band are pivots and are compared with those that no links
     join them to yet. Then they leave the band, which is done once all others
     are joined. Later rounds take more pivots.
     """
-    members = kinds.select("row", "size", F.explode(band_keys(F.col("size"), F.col("prints"), similarity)).alias("key"),
+    members = kinds.select("row", "size", "bits", F.explode(band_keys(F.col("size"), F.col("prints"), similarity)).alias("key"),
                            F.col("row").alias("root"))
     percent = F.lit(round(100 * similarity))
     pivots, links, roots = 1, None, None
@@ -185,14 +204,16 @@ def similar_groups(kinds: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
         if groups.isEmpty():
             break
         chosen = (order == F.col("least")) | (order / 2.0 ** 64 + 0.5 < (pivots - 1) / F.col("n"))
-        members = cut_lineage(members.join(groups, "key").select("key", "row", "size", "root", chosen.alias("pivot")))
+        members = cut_lineage(members.join(groups, "key").select("key", "row", "size", "bits", "root", chosen.alias("pivot")))
         if links is None:
             held = cut_lineage(members.select("row").distinct())
             prints = cut_lineage(kinds.join(held, "row").select("row", "size", "prints"))
             sets = cut_lineage(whole_sets(texts_of(held), words))
-        others = members.select("key", F.col("row").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
+        others = members.select("key", F.col("row").alias("other"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"),
+                                F.col("root").alias("other_root"))
         sizes = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-        pairs = cut_lineage(members.where("pivot").join(others, "key").where(sizes & (F.col("root") != F.col("other_root")))
+        pairs = cut_lineage(members.where("pivot").join(others, "key").where(sizes & (F.col("root") != F.col("other_root")) & few_bits_differ(
+            F.col("bits"), F.col("other_bits"), F.col("size"), F.col("other_size"), similarity))
                             .select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct())
         near = cut_lineage(_with_both(pairs, prints).where(
             may_be_alike("prints_a", "prints_b", "size_a", "size_b", F.lit(similarity))).select("a", "b"))
@@ -202,7 +223,7 @@ def similar_groups(kinds: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
         links = found if links is None else links.unionByName(found)
         roots = component_roots(links)
         members = cut_lineage(members.where("not pivot").join(roots.select(F.col("node").alias("row"), F.col("root").alias("joined")), "row", "left")
-                              .select("key", "row", "size", F.coalesce("joined", "row").alias("root")))
+                              .select("key", "row", "size", "bits", F.coalesce("joined", "row").alias("root")))
         pivots *= _PIVOTS
     return roots if roots is not None else kinds.select(F.col("row").alias("node"), F.col("row").alias("root"))
 
@@ -222,13 +243,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     base = cut_lineage(described(read, words))
     kinds = cut_lineage(base.where("size > 0").groupBy("body").agg(
         F.min("doc").alias("first"), F.min(F.struct("doc", "content")).alias("one"), F.first("size").alias("size"),
-        F.first("prints").alias("prints")).withColumn("row", F.monotonically_increasing_id()))
+        F.first("prints").alias("prints"), F.first("bits").alias("bits")).withColumn("row", F.monotonically_increasing_id()))
 
     def texts_of(rows: DataFrame) -> DataFrame:
         wanted = cut_lineage(kinds.join(rows, "row").select("row", F.col("one.doc").alias("d"), F.col("one.content").alias("c")))
         return read.join(wanted, F.col("doc").eqNullSafe(F.col("d")) & (F.col("content") == F.col("c"))).select("row", "text")
 
-    roots = similar_groups(kinds.select("row", "size", "prints"), texts_of, words, similarity)
+    roots = similar_groups(kinds.select("row", "size", "prints", "bits"), texts_of, words, similarity)
     rooted = cut_lineage(kinds.join(roots.withColumnRenamed("node", "row"), "row", "left").select(
         "body", "first", F.coalesce("root", "row").alias("root")))
     named = cut_lineage(rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component")), "root").select("body", "component"))
