@@ -9,14 +9,17 @@ jobs, also of later sessions, until an input changes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise import streaming
 from pricewise.config import DEFAULT, PricingConfig
-from pricewise.operators import approx, cleaning, demand, diagnostics, elasticity, insights, regression
+from pricewise.operators import approx, cleaning, demand, diagnostics, elasticity, history, insights, regression
 from pricewise.operators import signals as sig
 from pricewise.plans import recommend, refresh
+from pricewise.plans.history import RunHistory
 from pricewise.plans.run import ROW_ID, PricingRun
 from pricewise.sources.store import TableStore, full_path
 
@@ -386,6 +389,39 @@ def order_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                               kept=run.kept_orders)
 
 
+# Comparing periods and runs -----------------------------------------------------
+
+def channel_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue per sales channel."""
+    return insights.channel_mix(_run(spark, data_dir).master)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue from 2024 to 2025 by price, volume, new and dropped products."""
+    return history.revenue_bridge(_run(spark, data_dir).master)
+
+
+def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of 2025 as the model of 2024 projects them, beside those sold."""
+    run = _run(spark, data_dir)
+    return run.stored("demand_backtest", lambda: history.demand_backtest(run.master, cfg=run.cfg))
+
+
+def demand_backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean error of the projected units of 2025, and of assuming those of 2024."""
+    return history.backtest_errors(demand_backtest(spark, data_dir))
+
+
+def recommendation_changes(spark: SparkSession, data_dir: str, until: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
+    """What the orders and competitor prices since `until` change in the recommendations.
+
+    Both runs are recorded, so later sessions can compare them with others (plans.history.RunHistory).
+    """
+    recorded = RunHistory(spark, data_dir)
+    earlier = recorded.record(PricingRun(spark, data_dir, until=until))
+    return recorded.changes(earlier, recorded.record(_run(spark, data_dir)))
+
+
 # Ingest, export, refresh -------------------------------------------------------
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT, PricingConfig
-from pricewise.functions import exact_mean, exact_sum, round_half_away
+from pricewise.functions import exact_mean, exact_sum, round_half_away, utrim
 
 
 def _money(col: str) -> F.Column:
@@ -54,6 +54,13 @@ def top_states(master: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
             .limit(cfg.top_k))
 
 
+def channel_mix(master: DataFrame) -> DataFrame:
+    """Orders, units and revenue per sales channel, highest revenue first; case and outer spaces don't matter."""
+    return (master.groupBy(F.lower(utrim("channel")).alias("channel"))
+            .agg(F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("units"), _money("revenue").alias("revenue"))
+            .orderBy(F.desc("revenue"), F.asc_nulls_last("channel")))
+
+
 def occasion_volume(master: DataFrame) -> DataFrame:
     """Units and revenue per purchase occasion, highest revenue first."""
     return (master.where(F.col("occasion").isNotNull())
@@ -64,7 +71,7 @@ def occasion_volume(master: DataFrame) -> DataFrame:
 
 def market_average(competitor_means: DataFrame) -> DataFrame:
     """One row: the unweighted mean of all SKU means (null for an empty market)."""
-    return competitor_means.agg(exact_mean("avg_comp_price").alias("market_avg"))
+    return competitor_means.agg(exact_mean("avg_comp_price", places=16).alias("market_avg"))
 
 
 def competitor_benchmark(master: DataFrame, competitor_means: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ for SQL users.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import threading
@@ -34,7 +35,7 @@ _RUNS: dict[tuple, "PricingRun"] = {}
 _LOCK = threading.Lock()
 
 
-def _digest(*parts: object) -> str:
+def digest(*parts: object) -> str:
     return hashlib.sha1(repr(parts).encode()).hexdigest()[:12]
 
 
@@ -48,19 +49,22 @@ class PricingRun:
     They are kept in `<storage root>/pricewise/<input folder's name>-<digest of
     its path and the configuration>/<digest of its content>/`. With `rebuild`,
     the run stores a newer version of each instead of reading an earlier one.
+    With `until`, the run sees only orders and competitor prices before that time.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT, rebuild: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT, rebuild: bool = False,
+                 until: dt.datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
         self.rebuild = rebuild
+        self.until = until
         self.fmt = input_format(spark, data_dir)
         self.raw_tables: dict[str, DataFrame] = {}
         where = full_path(spark, data_dir)
         self.store = TableStore(spark, os.path.join(
-            f"{os.path.basename(where.rstrip('/'))}-{_digest(TABLES_VERSION, where, cfg)}",
-            _digest(_input_signature(spark, data_dir, self.fmt))))
+            f"{os.path.basename(where.rstrip('/'))}-{digest(TABLES_VERSION, where, cfg, *([until] if until else []))}",
+            digest(_input_signature(spark, data_dir, self.fmt))))
 
     @classmethod
     def shared(cls, spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAULT) -> "PricingRun":
@@ -69,14 +73,18 @@ class PricingRun:
         with _LOCK:
             return _RUNS.setdefault((spark.sparkContext.applicationId, run.store.base), run)
 
-    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The run's table `name`, built unless an earlier session stored it."""
         return self.store.save(build(), name) if self.rebuild else self.store.load_or_save(name, build)
 
     # Raw inputs.
     def raw(self, name: str) -> DataFrame:
         if name in self.raw_tables:
             return self.raw_tables[name]
-        return read_raw_table(self.spark, self.data_dir, name, self.fmt)
+        table = read_raw_table(self.spark, self.data_dir, name, self.fmt)
+        if self.until is not None and "timestamp" in table.columns:
+            return table.where(F.col("timestamp") < F.lit(self.until.isoformat()).cast("timestamp_ntz"))
+        return table
 
     # Cleaned inputs.
     @cached_property
@@ -86,7 +94,7 @@ class PricingRun:
         The joined table, the quarantine and the rejection report all start
         from it, so the sort-based deduplication runs once per run.
         """
-        return self._stored("kept_orders", lambda: cleaning.dedup_orders(self.raw("transactions")))
+        return self.stored("kept_orders", lambda: cleaning.dedup_orders(self.raw("transactions")))
 
     @cached_property
     def clean_transactions(self) -> DataFrame:
@@ -121,18 +129,18 @@ class PricingRun:
         makes every sort key unique (rows equal in price and order id are
         interchangeable copies, so any fixed order among them is valid).
         """
-        return self._stored("master_view", lambda: self.master_plan().withColumn(
+        return self.stored("master_view", lambda: self.master_plan().withColumn(
             ROW_ID, F.monotonically_increasing_id()))
 
     @cached_property
     def metrics(self) -> DataFrame:
         """Totals per product, from one pass over the joined table, which the price, trend, city and market signals share."""
-        return self._stored("product_metrics", lambda: sig.product_metrics(self.master))
+        return self.stored("product_metrics", lambda: sig.product_metrics(self.master))
 
     @cached_property
     def model(self) -> DataFrame:
         """The stored elasticity model, also published as a view."""
-        model = self._stored("product_elasticity", lambda: elasticity.product_elasticity(self.master, self.cfg))
+        model = self.stored("product_elasticity", lambda: elasticity.product_elasticity(self.master, self.cfg))
         model.createOrReplaceTempView("product_elasticity")
         return model
 
@@ -141,7 +149,7 @@ class PricingRun:
         """Per-product pricing signals (one row per joined product), stored once per run."""
         from pricewise.plans import recommend
 
-        return self._stored("pricing_signals", lambda: recommend.signal_inputs(
+        return self.stored("pricing_signals", lambda: recommend.signal_inputs(
             self.metrics, self.master, self.clean_products, self.model, self.competitor_means, self.cfg))
 
     def publish_views(self) -> None:

@@ -125,6 +125,11 @@ class TableStore:
         writer.parquet(target)
         return self.spark.read.parquet(target)
 
+    def versions(self, name: str, part: str = "") -> list[str]:
+        """Names of the complete versions of `name`, oldest first; `part` is the folder in them that is written last."""
+        folder = self.path(name)
+        return [v for v in list_dirs(self.spark, folder) if path_exists(self.spark, os.path.join(folder, v, part, "_SUCCESS"))]
+
     def current(self, name: str) -> str | None:
         """Folder of the newest complete version of `name`, or None."""
         return latest_complete(self.spark, self.path(name))
