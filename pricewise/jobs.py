@@ -10,17 +10,19 @@ jobs, also of later sessions, until an input changes.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise import streaming
+from pricewise import schemas, streaming
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.operators import approx, cleaning, demand, diagnostics, elasticity, history, insights, regression
 from pricewise.operators import signals as sig
 from pricewise.plans import recommend, refresh
 from pricewise.plans.history import RunHistory
 from pricewise.plans.run import ROW_ID, PricingRun
+from pricewise.sources.export import read_csv_file, write_csv_file
 from pricewise.sources.store import TableStore, full_path
 
 
@@ -443,6 +445,18 @@ def full_refresh_run(spark: SparkSession, data_dir: str, output: str | None = No
     return refresh.full_refresh(spark, data_dir, output=output)
 
 
+def csv_pricing_run(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """The whole job from five CSV files to `<output>/price_recommendations.csv`; returns that file's rows.
+
+    A rerun replaces the stored model and the file.
+    """
+    recs = refresh.full_refresh(spark, data_dir, output=os.path.join(output, "tables"))
+    order = [F.desc("revenue_impact"), F.asc("product_id")]
+    path = os.path.join(output, "price_recommendations.csv")
+    write_csv_file(recs, path, order)
+    return read_csv_file(spark, path, schemas.RECOMMENDATIONS).orderBy(*order)
+
+
 # Streams -----------------------------------------------------------------------
 
 # Version of the streams' state layout; a new layout starts new checkpoints.

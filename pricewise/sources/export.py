@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,3 +50,32 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("mode", "FAILFAST").csv(path)
             .where(~is_header)
             .select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]))
+
+
+def write_csv_file(df: DataFrame, path: str, order: list[Column]) -> None:
+    """Write `df` by `order` as one headed CSV file at `path`, in place of an earlier one.
+
+    One task writes the file, so this is for reports with a row per product or
+    fewer. It is written next to `path` and renamed when complete; readers see
+    the old file or the new one, never a part.
+    """
+    jvm, gateway = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._gateway
+    work = os.path.join(os.path.dirname(path), f"_{os.path.basename(path)}-{uuid.uuid4().hex}")
+    df.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists").options(header=True, **_CSV_OPTIONS).csv(work)
+    made = jvm.org.apache.hadoop.fs.Path(work)
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    fs = made.getFileSystem(conf)
+    part = next(f.getPath() for f in fs.listStatus(made) if f.getPath().getName().startswith("part-"))
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    replace = gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(part, target, replace)
+    fs.delete(made, True)
+
+
+def read_csv_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a file written by `write_csv_file` with the given schema; null and empty text stay apart."""
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    return (spark.read.schema(texts).options(header=True, enforceSchema=False, nullValue="\u0000", multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
+            .csv(path).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]))

@@ -1,7 +1,7 @@
 """Read the five raw pricing inputs with their declared schemas.
 
-Inputs may be Parquet (the default) or headed CSV. A Parquet file's own
-schema is checked against the declared one before anything is read, so a
+Inputs may be Parquet (the default) or headed CSV, whose columns are found by
+their names in the header, in any order. A file's own schema is checked against the declared one before anything is read, so a
 missing or retyped column fails the job instead of silently turning into
 nulls. Nothing is cleaned here: padding, case, empty strings and repeated
 rows all pass through untouched.
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise import schemas
@@ -35,6 +36,16 @@ def _check_schema(name: str, found: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def _typed(table: str, field: T.StructField) -> Column:
+    """A text column with its declared type; text that doesn't fit fails the job."""
+    text = F.col(f"`{field.name}`")
+    if field.dataType == T.StringType():
+        return text
+    value = text.try_cast(field.dataType)
+    unfit = F.raise_error(F.concat(F.lit(f"{table}: {field.name} can't be "), text)).cast(field.dataType)
+    return F.when(text.isNotNull() & value.isNull(), unfit).otherwise(value).alias(field.name)
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
@@ -55,16 +66,16 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "pa
         return found.select(*[f.name for f in declared.fields])
     if fmt == "csv":
         # Quoted fields may hold commas and line breaks; padding is kept; empty fields are null.
-        # A header in another order than the schema fails instead of mixing up columns.
-        return (spark.read.schema(declared)
-                .option("header", True)
-                .option("enforceSchema", False)
-                .option("multiLine", True)
-                .option("escape", '"')
-                .option("mode", "FAILFAST")
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .csv(path))
+        found = (spark.read.option("header", True)
+                 .option("enforceSchema", False)
+                 .option("multiLine", True)
+                 .option("escape", '"')
+                 .option("mode", "FAILFAST")
+                 .option("ignoreLeadingWhiteSpace", False)
+                 .option("ignoreTrailingWhiteSpace", False)
+                 .csv(path))
+        _check_schema(name, found.schema, T.StructType([T.StructField(f.name, T.StringType()) for f in declared.fields]))
+        return found.select(*[_typed(name, f) for f in declared.fields])
     raise ValueError(f"unsupported input format {fmt!r}")
 
 

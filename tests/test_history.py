@@ -73,3 +73,23 @@ def test_the_market_mean_keeps_half_cents(spark):
     means = spark.createDataFrame([(f"s{i}", mean) for i, mean in enumerate([3.37 / 3] * 3 + [1.13])], "sku string, avg_comp_price double")
     master = spark.createDataFrame([("Bar", 1.0)], "category string, price double")
     assert insights.competitor_benchmark(master, means).first().market_avg_price == 1.13
+
+
+def test_one_csv_file_is_replaced_by_a_rerun(spark, tmp_path):
+    def delivered(folder, price):
+        # Made-up rows: columns in another order, padding, a quoted line break and an empty category.
+        (folder / "transactions.csv").write_text("channel,price,quantity,timestamp,order_id,user_id,product_id\n"
+                                                 f"web,{price},2,2024-05-01 10:00:00.000001,O1,U1,P1\nweb,3.5,1,,O2,,P2\n")
+        (folder / "product_metadata.csv").write_text('category,product_id,claims,ingredient_tags,pack_size\n" Bar\nnew",P1,,,\n"",P2,,,Single\n')
+        (folder / "consumer_insights.csv").write_text("user_id,persona,income_bracket\n")
+        (folder / "geography_occasion.csv").write_text("order_id,state,city_tier,occasion\n")
+        (folder / "competitor_pricing.csv").write_text("competitor_product_id,price,timestamp\n")
+
+    inputs, output = tmp_path / "in", tmp_path / "out"
+    inputs.mkdir()
+    for price in (10.25, 12.0):
+        delivered(inputs, price)
+        found = {r.product_id: (r.category, r.pack_size, r.current_price) for r in jobs.csv_pricing_run(spark, str(inputs), str(output)).collect()}
+        assert found == {"P1": ("Bar\nnew", None, price), "P2": ("Unknown", "Single", 3.5)}
+        assert (output / "price_recommendations.csv").read_text().startswith("product_id,category,pack_size,current_price")
+    assert {p.name for p in output.iterdir() if not p.name.startswith(".")} == {"price_recommendations.csv", "tables"}

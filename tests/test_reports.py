@@ -7,7 +7,7 @@ import pytest
 from builders import T0, order, product, write_inputs
 from pricewise import jobs
 from pricewise.functions import round_exact_cents, utrim
-from pricewise.sources.raw import read_raw_table
+from pricewise.sources.raw import SchemaMismatch, read_raw_table
 from pricewise.streaming.orders import table_stream
 
 
@@ -78,9 +78,14 @@ def test_a_folder_named_by_a_uri_streams_and_shows_new_rows(spark, folder):
     assert jobs.master_row_check(spark, f"file://{grown}").first()[0] == 2
 
 
-def test_a_csv_with_reordered_columns_is_refused(spark, tmp_path):
+def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "consumer_insights.csv").write_text("user_id,income_bracket,persona\nU1,High,Foodie\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_raw_table(spark, str(tmp_path), "consumer_insights", "csv").collect()
+    assert [tuple(r) for r in read_raw_table(spark, str(tmp_path), "consumer_insights", "csv").collect()] == [("U1", "Foodie", "High")]
+    (tmp_path / "consumer_insights.csv").write_text("user_id,income\nU1,High\n")
+    with pytest.raises(SchemaMismatch, match="missing column persona"):
+        read_raw_table(spark, str(tmp_path), "consumer_insights", "csv")
+    (tmp_path / "competitor_pricing.csv").write_text("price,competitor_product_id,timestamp\ncheap,S1,\n")
+    with pytest.raises(Exception, match="price can't be cheap"):
+        read_raw_table(spark, str(tmp_path), "competitor_pricing", "csv").collect()
     (tmp_path / "consumer_insights.csv").write_text('user_id,persona,income_bracket\nU1,"Food\nie",High\n')
     assert [tuple(r) for r in read_raw_table(spark, str(tmp_path), "consumer_insights", "csv").collect()] == [("U1", "Food\nie", "High")]
