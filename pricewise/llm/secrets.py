@@ -10,6 +10,7 @@ paths, long words and round numbers don't.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,7 @@ ALPHABETS = (
     (r"^[A-Za-z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+_FAR = 2**31 - 1
 #: Letters from common to rare, over some European languages.
 COMMON = "eainstrolduchmgpbfvkwzyqjx"
 
@@ -56,22 +58,27 @@ class Randomness:
     lengths: tuple[int, ...] = (24, 32, 48, 64, 128)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column], neutral: int) -> Column:
+    """Each integer of the array combined with all before it.
+
+    Pass k combines those that lie 2**k apart, so the work grows with n * log(n), not with its square.
+    """
+    passes = F.filter(F.array(*[F.lit(1 << n) for n in range(31)]), lambda step: step < F.size(values))
+    return F.aggregate(passes, values, lambda done, step: F.zip_with(done, F.concat(
+        F.array_repeat(F.lit(neutral), step), F.slice(done, F.lit(1), F.size(done) - step)), combine))
+
+
 def spans(text: Column, pattern: str, group: int, least: int) -> Column:
     """Array of (start, end, match) in code points, of the matches whose group is long enough."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
     def placed(both: Column) -> Column:
-        """Start of each match: the lengths of all that stands before it."""
-        return F.aggregate(
-            F.arrays_zip(both["found"].alias("found"), F.slice(both["between"], F.lit(1), F.size(both["found"])).alias("before")),
-            F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int, match: string>>)").alias("spans")),
-            lambda done, x: F.struct(
-                (done["at"] + F.char_length(x["before"]) + F.char_length(x["found"])).alias("at"),
-                F.concat(done["spans"], F.array(F.struct(
-                    (done["at"] + F.char_length(x["before"])).alias("start"),
-                    (done["at"] + F.char_length(x["before"]) + F.char_length(x["found"])).alias("end"),
-                    x["found"].alias("match")))).alias("spans")),
-            lambda done: done["spans"])
+        """End of each match: the lengths of all matches up to it and of what stands between them."""
+        before = F.slice(both["between"], F.lit(1), F.size(both["found"]))
+        lengths = F.zip_with(before, both["found"], lambda a, b: F.char_length(a) + F.char_length(b))
+        ends = F.transform(F.array(lengths), lambda n: running(n, lambda a, b: a + b, 0))[0]
+        return F.zip_with(both["found"], ends, lambda match, end: F.struct(
+            (end - F.char_length(match)).alias("start"), end.alias("end"), match.alias("match")))
 
     both = F.transform(F.array(found), lambda f: F.when(F.size(f) > 0, placed(
         F.struct(f.alias("found"), F.split(text, pattern).alias("between")))))[0]
@@ -79,6 +86,23 @@ def spans(text: Column, pattern: str, group: int, least: int) -> Column:
         "cast(array() as array<struct<start: int, end: int, match: string>>)"))
 
 
+def free_of(found: Column, taken: Column) -> Column:
+    """The spans (start, end) in `found` that overlap none in `taken`, by start."""
+    def placed(x: Column, own: bool) -> Column:
+        return F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(own).alias("own"))
+
+    def kept(both: Column) -> Column:
+        """A span is free if those taken before it end, and those after it start, outside."""
+        last_end = running(F.transform(both, lambda x: F.when(x["own"], F.lit(0)).otherwise(x["end"])), lambda a, b: F.greatest(a, b), 0)
+        starts = F.transform(F.reverse(both), lambda x: F.when(x["own"], F.lit(_FAR)).otherwise(x["start"]))
+        next_start = F.reverse(running(starts, lambda a, b: F.least(a, b), _FAR))
+        return F.filter(F.arrays_zip(both.alias("span"), last_end.alias("before"), next_start.alias("after")), lambda x: (
+            x["span"]["own"] & (x["before"] <= x["span"]["start"]) & (x["after"] >= x["span"]["end"])))
+
+    both = F.sort_array(F.concat(F.transform(found, lambda x: placed(x, True)), F.transform(taken, lambda x: placed(x, False))))
+    return F.transform(F.transform(F.array(both), kept)[0], lambda x: x["span"])
+
+
 def tail(z: Column) -> Column:
     """Share of the normal distribution above z, by a logistic curve (off by 0.00015 at most)."""
     return 1 / (1 + F.exp(F.least(F.lit(700.0), 0.07056 * z * z * z + 1.5976 * z)))
@@ -151,8 +175,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ru
     limits = dict(ranked.where(F.pow(F.lit(10.0), F.col("chance") / 20) <= rule.false_share * F.col("rank") / F.col("total"))
                   .groupBy("length").agg(F.max("chance")).collect())
     limit = F.array(*[F.lit(limits.get(n, -401)) for n in range(len(rule.lengths) + 1)])
-    random = F.filter("strings", lambda s: (s["chance"] > F.element_at(limit, s["length"] + 1)) & ~F.exists(
-        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    random = free_of(F.filter("strings", lambda s: s["chance"] > F.element_at(limit, s["length"] + 1)), F.col("known"))
     return scanned.select("doc", F.coalesce("known", none).alias("known"), listed(random, len(FORMS), "random").alias("random"))
 
 

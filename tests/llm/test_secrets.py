@@ -1,10 +1,15 @@
 """Spans of secrets against Python's regular expressions. All secrets are made up for the test."""
 
+import hashlib
+import itertools
 import random
 import re
 import string
+import time
 
-from pricewise.llm.secrets import find_secrets, span_list
+from pyspark.sql import functions as F
+
+from pricewise.llm.secrets import find_secrets, free_of, running, span_list
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -59,3 +64,32 @@ def test_long_words_and_round_numbers_are_not_random(spark):
 
 def test_an_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_running_sums_and_free_spans(spark):
+    rng = random.Random(3)
+    rows = [([rng.randrange(9) for _ in range(n)],) for n in (0, 1, 2, 3, 7, 8, 100)]
+    found = spark.createDataFrame(rows, "v array<int>").select("v", running(F.col("v"), lambda a, b: a + b, 0).alias("s")).collect()
+    assert all(r.s == list(itertools.accumulate(r.v)) for r in found)
+    for _ in range(5):
+        cuts = sorted(rng.sample(range(300), 80))
+        one = [(a, b) for a, b in zip(cuts, cuts[1:]) if rng.random() < .4]
+        two = [(a, a + rng.randrange(1, 9)) for a in sorted(rng.sample(range(300), 20))]
+        row = spark.createDataFrame([(one, two)], "a array<struct<start: int, end: int>>, b array<struct<start: int, end: int>>")
+        free = row.select(free_of(F.col("a"), F.col("b")).alias("f")).first().f
+        assert [(x.start, x.end) for x in free] == [(a, b) for a, b in one if not any(a < d and c < b for c, d in two)]
+
+
+def test_time_grows_with_the_number_of_matches(spark):
+    # Made-up checksums.
+    def seconds(count):
+        text = "\n".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(count))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.monotonic()
+        row = find_secrets(docs).select(F.size("known").alias("n"), F.element_at("known", -1)["end"].alias("end"), F.size("random").alias("r")).first()
+        assert tuple(row) == (count, len(text), 0)
+        return time.monotonic() - start
+
+    seconds(100)
+    few, many = seconds(4_000), seconds(16_000)
+    assert many < 6 * few
