@@ -15,10 +15,9 @@ def build_master_view(clean_tx: DataFrame, clean_products: DataFrame,
     joins to buyer profiles on user_id and to geography on order_id. Repeated
     profile or geography keys multiply an order; null keys never match.
 
-    Geography is joined first: deduplication already leaves the orders
-    hash-partitioned by order_id, so that join shuffles only the geography
-    side. The joins commute (the inner join filters on order columns only),
-    so the result is the same as joining the catalog first.
+    Orders are read from a stored table, so each join that isn't a broadcast
+    shuffles them once. The joins commute (the inner join filters on order
+    columns only), so their order doesn't change the result.
 
     No side is forced to broadcast: the catalog and profiles grow with the
     data and geography has a row per order. Adaptive execution picks a
