@@ -177,6 +177,20 @@ def whole_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(read, "row long, hashes array<long>")
 
 
+def shared_sizes(sets: DataFrame) -> DataFrame:
+    """(row, shared) of `sets` (row, hashes): how many hashes of each set stand in another one too.
+
+    No two sets have more in common than the lesser of these numbers. Copies
+    that were changed in different places are told apart by it without being
+    compared.
+    """
+    alone = (sets.select("row", F.explode("hashes").alias("hash")).groupBy("hash")
+             .agg(F.min("row").alias("row"), F.max("row").alias("last")).where("row = last")
+             .groupBy("row").agg(F.count(F.lit(1)).alias("alone")))
+    return sets.select("row", F.size("hashes").alias("size")).join(alone, "row", "left").select(
+        "row", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def _with_both(pairs: DataFrame, of: DataFrame) -> DataFrame:
     """`pairs` (a, b) with the columns of `of` (row, ...) for both ends."""
     for end in ("a", "b"):
@@ -204,17 +218,18 @@ def similar_groups(kinds: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
         if groups.isEmpty():
             break
         chosen = (order == F.col("least")) | (order / 2.0 ** 64 + 0.5 < (pivots - 1) / F.col("n"))
-        members = cut_lineage(members.join(groups, "key").select("key", "row", "size", "bits", "root", chosen.alias("pivot")))
+        members = cut_lineage(members.join(groups, "key").withColumn("pivot", chosen).drop("n", "least"))
         if links is None:
             held = cut_lineage(members.select("row").distinct())
             prints = cut_lineage(kinds.join(held, "row").select("row", "size", "prints"))
             sets = cut_lineage(whole_sets(texts_of(held), words))
-        others = members.select("key", F.col("row").alias("other"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"),
-                                F.col("root").alias("other_root"))
-        sizes = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+            members = cut_lineage(members.join(shared_sizes(sets), "row").where(100 * F.col("shared") >= percent * F.col("size")))
+        others = members.select("key", *[F.col(c).alias(f"other_{c}") for c in ("row", "size", "shared", "bits", "root")])
+        most = F.least("shared", "other_shared")
+        sizes = 100 * most >= percent * (F.col("size") + F.col("other_size") - most)
         pairs = cut_lineage(members.where("pivot").join(others, "key").where(sizes & (F.col("root") != F.col("other_root")) & few_bits_differ(
             F.col("bits"), F.col("other_bits"), F.col("size"), F.col("other_size"), similarity))
-                            .select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct())
+                            .select(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b")).distinct())
         near = cut_lineage(_with_both(pairs, prints).where(
             may_be_alike("prints_a", "prints_b", "size_a", "size_b", F.lit(similarity))).select("a", "b"))
         both = F.size(F.array_intersect("hashes_a", "hashes_b"))
@@ -223,7 +238,7 @@ def similar_groups(kinds: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
         links = found if links is None else links.unionByName(found)
         roots = component_roots(links)
         members = cut_lineage(members.where("not pivot").join(roots.select(F.col("node").alias("row"), F.col("root").alias("joined")), "row", "left")
-                              .select("key", "row", "size", "bits", F.coalesce("joined", "row").alias("root")))
+                              .select("key", "row", "size", "shared", "bits", F.coalesce("joined", "row").alias("root")))
         pivots *= _PIVOTS
     return roots if roots is not None else kinds.select(F.col("row").alias("node"), F.col("row").alias("root"))
 
