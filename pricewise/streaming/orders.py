@@ -11,7 +11,9 @@ Each micro-batch appends its changed orders to a changelog partitioned by batch
 id and attempt (`batch=<id>/attempt=<time>-<id>`). Readers take the newest
 committed attempt of each batch, so a batch replayed after a stop counts once and
 nothing is ever deleted. The last entry of every order id is what counts; a
-micro-batch reads no earlier ones.
+micro-batch reads no earlier ones. Once enough batches have been written, the
+newest entry of every order is stored as a snapshot (`snapshots/through=<batch id>-<id>`);
+reports then read the last snapshot and the batches after it.
 
 Report streams log what an order adds to the report: its amounts, and the
 categories that its product had at that time. A correction therefore takes away
@@ -38,11 +40,14 @@ from pricewise import schemas
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import round_half_away
 from pricewise.operators import cleaning
-from pricewise.sources.store import TableStore, is_dir, path_exists
+from pricewise.sources.store import TableStore, is_dir, latest_complete, list_dirs, path_exists
 
 TX_COLUMNS = [f.name for f in schemas.TRANSACTIONS.fields]
 # New files that one micro-batch reads at most; the rest go to the next ones.
 FILES_PER_BATCH = 1000
+# Batches after the last snapshot that make a stream write the next one.
+BATCHES_PER_SNAPSHOT = 50
+_SNAPSHOT = "through="
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -90,10 +95,10 @@ def _flatten(updates: DataFrame) -> DataFrame:
 
 
 def _latest_per_order(log: DataFrame) -> DataFrame:
-    """The newest logged row of every order id (max by batch id, combined map-side)."""
+    """The newest logged row of every order id with its batch (max by batch id, combined map-side)."""
     others = [c for c in log.columns if c not in ("order_id", "batch")]
-    return (log.groupBy("order_id").agg(F.max_by(F.struct(*others), "batch").alias("_row"))
-            .select("order_id", "_row.*"))
+    return (log.groupBy("order_id").agg(F.max("batch").alias("batch"), F.max_by(F.struct(*others), "batch").alias("_row"))
+            .select("order_id", "batch", "_row.*"))
 
 
 def committed(log: DataFrame) -> DataFrame:
@@ -113,17 +118,52 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame | None:
     return committed(spark.read.parquet(folder))
 
 
-def current_kept_rows(spark: SparkSession, changelog: str) -> DataFrame:
-    """The kept raw row of every order id as of the last written batch."""
-    log = read_log(spark, changelog)
-    if log is None:
+def _newer_batches(spark: SparkSession, base: str) -> tuple[str | None, list[int]]:
+    """The last complete snapshot, and the ids of the batches logged after it."""
+    snapshot = latest_complete(spark, os.path.join(base, "snapshots"), _SNAPSHOT)
+    through = int(os.path.basename(snapshot)[len(_SNAPSHOT):].split("-")[0]) if snapshot else -1
+    logged = [int(name.removeprefix("batch=")) for name in list_dirs(spark, os.path.join(base, "changelog")) if name.startswith("batch=")]
+    return snapshot, sorted(n for n in logged if n > through)
+
+
+def newest_entries(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest entry of every order id in the stream's folder `base`; None before the first batch."""
+    snapshot, newer = _newer_batches(spark, base)
+    parts = [spark.read.parquet(snapshot)] if snapshot else []
+    if newer:
+        changelog = os.path.join(base, "changelog")
+        parts.append(committed(spark.read.option("basePath", changelog).parquet(
+            *[os.path.join(changelog, f"batch={n}") for n in newer])))
+    if not parts:
+        return None
+    return parts[0] if not newer else _latest_per_order(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+
+
+def write_snapshot(spark: SparkSession, base: str, batches: int = BATCHES_PER_SNAPSHOT) -> bool:
+    """Store the newest entry of every order id if `batches` or more were logged since the last snapshot.
+
+    To be called while the stream is at rest: a batch that may still be
+    replayed must not be in a snapshot. One that is stopped part-way is never read.
+    """
+    _, newer = _newer_batches(spark, base)
+    if len(newer) < max(1, batches):
+        return False
+    newest_entries(spark, base).write.parquet(
+        os.path.join(base, "snapshots", f"{_SNAPSHOT}{newer[-1]:020d}-{uuid.uuid4().hex[:8]}"))
+    return True
+
+
+def current_kept_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The kept raw row of every order id as of the last written batch of the stream in `base`."""
+    entries = newest_entries(spark, base)
+    if entries is None:
         return spark.createDataFrame([], schemas.TRANSACTIONS)
-    return _latest_per_order(log).select(*TX_COLUMNS)
+    return entries.select(*TX_COLUMNS)
 
 
 def _run_order_stream(spark: SparkSession, data_dir: str, base: str, files_per_batch: int,
-                      entry: Callable[[DataFrame], DataFrame] = lambda kept: kept) -> str:
-    """Log `entry` of all changed kept rows until everything available is read (resumable); the log's folder."""
+                      entry: Callable[[DataFrame], DataFrame] = lambda kept: kept) -> None:
+    """Log `entry` of all changed kept rows in `base` until everything available is read (resumable)."""
     changelog = os.path.join(base, "changelog")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -137,14 +177,15 @@ def _run_order_stream(spark: SparkSession, data_dir: str, base: str, files_per_b
          .trigger(availableNow=True)
          .start()
          .awaitTermination())
-    return changelog
+    write_snapshot(spark, base)
 
 
 def clean_orders_stream(spark: SparkSession, data_dir: str, store: TableStore,
                         cfg: PricingConfig = DEFAULT, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the order feed into the kept-row changelog; return the cleaned orders."""
-    changelog = _run_order_stream(spark, data_dir, store.path("streams/clean_orders"), files_per_batch)
-    return cleaning.with_revenue(cleaning.filter_valid_orders(current_kept_rows(spark, changelog), cfg))
+    base = store.path("streams/clean_orders")
+    _run_order_stream(spark, data_dir, base, files_per_batch)
+    return cleaning.with_revenue(cleaning.filter_valid_orders(current_kept_rows(spark, base), cfg))
 
 
 def _contributions(kept: DataFrame, dims: dict[str, DataFrame], cfg: PricingConfig) -> DataFrame:
@@ -171,13 +212,12 @@ def _contributions(kept: DataFrame, dims: dict[str, DataFrame], cfg: PricingConf
 def _report_stream(spark: SparkSession, data_dir: str, base: str, dims: dict[str, DataFrame],
                    keys: list[str], cfg: PricingConfig, files_per_batch: int) -> DataFrame | None:
     """Orders, units and sums per key over the newest contribution of every order."""
-    changelog = _run_order_stream(spark, data_dir, base, files_per_batch,
-                                  lambda kept: _contributions(kept, dims, cfg))
-    log = read_log(spark, changelog)
-    if log is None:
+    _run_order_stream(spark, data_dir, base, files_per_batch, lambda kept: _contributions(kept, dims, cfg))
+    entries = newest_entries(spark, base)
+    if entries is None:
         return None
     rows = F.col("copies") * F.col("c.n")
-    return (_latest_per_order(log).select("*", F.explode("categories").alias("c"))
+    return (entries.select("*", F.explode("categories").alias("c"))
             .select("order_id", "day", "c.category", "price", "quantity", "revenue", rows.alias("n"))
             .groupBy(*keys)
             .agg(F.count("order_id").alias("orders"), F.sum(F.col("quantity") * F.col("n")).alias("units"),

@@ -10,6 +10,7 @@ from builders import T0, order, product, write_inputs
 from pricewise import jobs, schemas
 from pricewise.plans.run import PricingRun
 from pricewise.sources.store import TableStore
+from pricewise.streaming.orders import newest_entries, write_snapshot
 from pricewise.streaming import category_revenue_stream, clean_orders_stream, daily_category_revenue_stream
 
 H = dt.timedelta(hours=1)
@@ -93,3 +94,29 @@ def test_correction_after_a_catalog_change_moves_the_order(spark):
     moved = spark.createDataFrame([product("P1", "Snack")], schemas.PRODUCT_METADATA)
     after = category_revenue_stream(spark, folder, store, dims | {"products": moved})
     assert [(r.category, r.orders, r.revenue) for r in after.collect()] == [("Snack", 1, 12.0), ("Bar", 1, 5.0)]
+
+
+def test_reports_read_the_last_snapshot_and_newer_batches(spark):
+    # Made-up feed: O1 is corrected after the first snapshot, O3 comes after the second.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _dims(spark, folder)
+    store = TableStore(spark, os.path.basename(folder))
+    base = store.path("streams/clean_orders")
+    files = [[order("O1", "P1", 10.0, 1, T0 + H), order("O2", "P1", 5.0, 1)], [order("O4", "P1", 1.0, 1)],
+             [order("O1", "P1", 12.0, 1, T0)], [order("O3", "P2", 3.0, 1)]]
+
+    def prices(count):
+        _feed(spark, folder, files[:count])
+        return {r.order_id: r.price for r in clean_orders_stream(spark, folder, store, files_per_batch=1).collect()}
+
+    def batches_read():
+        return {part.split("batch=")[1].split("/")[0] for part in newest_entries(spark, base).inputFiles() if "batch=" in part}
+
+    assert not write_snapshot(spark, base, 1)
+    assert prices(2) == {"O1": 10.0, "O2": 5.0, "O4": 1.0}
+    assert not write_snapshot(spark, base, 3) and len(batches_read()) == 2
+    assert write_snapshot(spark, base, 2) and not batches_read()
+    assert not write_snapshot(spark, base, 1)
+    assert prices(3) == {"O1": 12.0, "O2": 5.0, "O4": 1.0} and batches_read() == {"2"}
+    assert write_snapshot(spark, base, 1)
+    assert prices(4) == {"O1": 12.0, "O2": 5.0, "O4": 1.0, "O3": 3.0} and batches_read() == {"3"}
