@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricewise import schemas, streaming
 from pricewise.config import DEFAULT, PricingConfig
-from pricewise.operators import approx, cleaning, demand, diagnostics, elasticity, history, insights, regression
+from pricewise.operators import approx, cleaning, demand, diagnostics, elasticity, history, insights, price_moves, regression
 from pricewise.operators import signals as sig
 from pricewise.plans import recommend, refresh
 from pricewise.plans.history import RunHistory
@@ -403,6 +403,18 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.revenue_bridge(_run(spark, data_dir).master)
 
 
+def price_index_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price indices of our products and of the competitor market."""
+    run = _run(spark, data_dir)
+    return price_moves.price_index(run.clean_transactions, run.raw("product_metadata"), run.raw("competitor_pricing"))
+
+
+def repurchase_after_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether buyers come back after a product's price rose or fell, per category and size of the change."""
+    run = _run(spark, data_dir)
+    return price_moves.repurchases(run.clean_transactions, cleaning.normalize_category(run.raw("product_metadata"), run.cfg), cfg=run.cfg)
+
+
 def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of 2025 as the model of 2024 projects them, beside those sold."""
     run = _run(spark, data_dir)
