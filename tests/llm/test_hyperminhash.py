@@ -7,7 +7,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from pricewise.llm.hyperminhash import WordHashes, band_keys, chance_equal, registers, run_hashes, similar_documents
+from pricewise.llm.hyperminhash import WordHashes, band_keys, chance_equal, registers, run_hashes, shared_sizes, similar_documents
 
 
 def plain_set(text):
@@ -95,6 +95,11 @@ def test_registers_that_agree_by_chance():
         assert abs(equal / filled - expected) < 5 * (expected / filled) ** 0.5 + 0.05 * expected
 
 
+def test_hashes_that_other_sets_have_too(spark):
+    sets = spark.createDataFrame([(1, [5, 6, 7]), (2, [6, 7, 8, 9]), (3, [7]), (4, [1, 2])], "row long, hashes array<long>")
+    assert dict(map(tuple, shared_sizes(sets).collect())) == {1: 2, 2: 2, 3: 1, 4: 0}
+
+
 def test_hashes_of_runs():
     memory = WordHashes()
     assert len(run_hashes(b"a b c d e f a b c d e", 5, memory)) == 6
