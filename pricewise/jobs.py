@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricewise import schemas, streaming
 from pricewise.config import DEFAULT, PricingConfig
-from pricewise.operators import approx, cleaning, demand, diagnostics, elasticity, history, insights, price_moves, regression
+from pricewise.operators import approx, catalog_elasticity, cleaning, demand, diagnostics, elasticity, history, insights, price_moves, regression, substitutes
 from pricewise.operators import signals as sig
 from pricewise.plans import recommend, refresh
 from pricewise.plans.history import RunHistory
@@ -436,6 +436,24 @@ def recommendation_changes(spark: SparkSession, data_dir: str, until: dt.datetim
     return recorded.changes(earlier, recorded.record(_run(spark, data_dir)))
 
 
+def whole_catalog_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elasticity of every product sold, from all orders and from those of 2024; stored for later jobs."""
+    run = _run(spark, data_dir)
+    return run.stored("whole_catalog_elasticity", lambda: catalog_elasticity.elasticity_now_and_before(run.master, cfg=run.cfg))
+
+
+def whole_catalog_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the whole catalog's elasticities of 2024 predict the quantities of 2025, beside the banded model's."""
+    run = _run(spark, data_dir)
+    return catalog_elasticity.quantity_errors(run.master, whole_catalog_elasticity(spark, data_dir), cfg=run.cfg)
+
+
+def substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five of its category that share most of its buyers."""
+    run = _run(spark, data_dir)
+    return substitutes.substitute_products(run.clean_transactions, cleaning.normalize_category(run.raw("product_metadata"), run.cfg))
+
+
 # Ingest, export, refresh -------------------------------------------------------
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
