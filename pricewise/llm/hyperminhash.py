@@ -198,18 +198,25 @@ def _with_both(pairs: DataFrame, of: DataFrame) -> DataFrame:
     return pairs
 
 
+def _moved(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """`rows` with each root replaced by the one that it has joined in `joined` (node, root), if any."""
+    to = joined.select(F.col("node").alias("root"), F.col("root").alias("joined"))
+    return rows.join(to, "root", "left").withColumn("root", F.coalesce("joined", "root")).drop("joined")
+
+
 def similar_groups(kinds: DataFrame, texts_of: Callable[[DataFrame], DataFrame], words: int, similarity: float) -> DataFrame:
     """(node, root) for rows of `kinds` (row, size, prints, bits) that links join, directly or over others.
 
     `texts_of` gives (row, text) for a table of rows. In each round, some
     members of every band are pivots and are compared with those that no links
     join them to yet. Then they leave the band, which is done once all others
-    are joined. Later rounds take more pivots.
+    are joined. Later rounds take more pivots, and link the groups that earlier
+    ones joined, so that few new links take little work.
     """
     members = kinds.select("row", "size", "bits", F.explode(band_keys(F.col("size"), F.col("prints"), similarity)).alias("key"),
                            F.col("row").alias("root"))
     percent = F.lit(round(100 * similarity))
-    pivots, links, roots = 1, None, None
+    pivots, rounds = 1, []
     while True:
         order = F.xxhash64("row", F.lit(pivots))
         groups = cut_lineage(members.groupBy("key").agg(
@@ -219,7 +226,7 @@ def similar_groups(kinds: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
             break
         chosen = (order == F.col("least")) | (order / 2.0 ** 64 + 0.5 < (pivots - 1) / F.col("n"))
         members = cut_lineage(members.join(groups, "key").withColumn("pivot", chosen).drop("n", "least"))
-        if links is None:
+        if not rounds:
             held = cut_lineage(members.select("row").distinct())
             prints = cut_lineage(kinds.join(held, "row").select("row", "size", "prints"))
             sets = cut_lineage(whole_sets(texts_of(held), words))
@@ -227,20 +234,24 @@ def similar_groups(kinds: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
         others = members.select("key", *[F.col(c).alias(f"other_{c}") for c in ("row", "size", "shared", "bits", "root")])
         most = F.least("shared", "other_shared")
         sizes = 100 * most >= percent * (F.col("size") + F.col("other_size") - most)
+        ends = F.struct("row", "root"), F.struct(F.col("other_row").alias("row"), F.col("other_root").alias("root"))
         pairs = cut_lineage(members.where("pivot").join(others, "key").where(sizes & (F.col("root") != F.col("other_root")) & few_bits_differ(
             F.col("bits"), F.col("other_bits"), F.col("size"), F.col("other_size"), similarity))
-                            .select(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b")).distinct())
+                            .select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
+                            .select(*[F.col(f"{end}.{c}").alias(name) for end, names in (("one", ("a", "root_a")), ("other", ("b", "root_b")))
+                                      for c, name in zip(("row", "root"), names)]))
         near = cut_lineage(_with_both(pairs, prints).where(
-            may_be_alike("prints_a", "prints_b", "size_a", "size_b", F.lit(similarity))).select("a", "b"))
+            may_be_alike("prints_a", "prints_b", "size_a", "size_b", F.lit(similarity))).select("a", "b", "root_a", "root_b"))
         both = F.size(F.array_intersect("hashes_a", "hashes_b"))
-        found = cut_lineage(_with_both(near, sets).where(
-            100 * both >= percent * (F.size("hashes_a") + F.size("hashes_b") - both)).select("a", "b"))
-        links = found if links is None else links.unionByName(found)
-        roots = component_roots(links)
-        members = cut_lineage(members.where("not pivot").join(roots.select(F.col("node").alias("row"), F.col("root").alias("joined")), "row", "left")
-                              .select("key", "row", "size", "shared", "bits", F.coalesce("joined", "row").alias("root")))
+        links = _with_both(near, sets).where(
+            100 * both >= percent * (F.size("hashes_a") + F.size("hashes_b") - both)).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        rounds.append(cut_lineage(component_roots(links)))
+        members = cut_lineage(_moved(members.where("not pivot").drop("pivot"), rounds[-1]))
         pivots *= _PIVOTS
-    return roots if roots is not None else kinds.select(F.col("row").alias("node"), F.col("row").alias("root"))
+    roots = kinds.select(F.col("row").alias("node"), F.col("row").alias("root"))
+    for joined in rounds:
+        roots = _moved(roots, joined)
+    return roots
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
