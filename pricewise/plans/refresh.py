@@ -64,7 +64,7 @@ def full_refresh(spark: SparkSession, data_dir: str, cfg: PricingConfig = DEFAUL
     run.publish_views()
     reports = {
         "category_performance": insights.category_performance(master),
-        "persona_spend": insights.persona_spend(master),
+        "persona_spend": insights.persona_spend(run.profiled_master),
         "top_states": insights.top_states(master, cfg),
         "occasion_volume": insights.occasion_volume(master),
         "competitor_benchmark": insights.competitor_benchmark(master, run.competitor_means),

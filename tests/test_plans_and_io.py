@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -138,3 +139,34 @@ def test_whole_job_from_csv_into_an_output_folder(spark):
     assert [r.category for r in got] == ["Protein\nBar"]
     assert got == jobs.price_recommendations(spark, parquet).collect()
     assert {"reports", "exports", "price_recommendations"} <= set(os.listdir(output))
+
+
+def test_orders_are_shuffled_once_to_be_joined(spark):
+    n = 4000
+    folder = write_inputs(spark, {
+        "transactions": [order(f"O{i % (n - 5)}", f"P{i % 7}", 10.0, 1, user=f"U{i % 900}") for i in range(n)],
+        "product_metadata": [product(f"P{i}") for i in range(7)],
+        "consumer_insights": [(f"U{i % 899}", f"persona {i}", "Low") for i in range(900)],
+        "geography_occasion": [(f"O{i}", f"state {i}", "Tier 1", "Gym") for i in range(n)]})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    try:
+        plan = PricingRun(spark, folder).master_plan()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Orders and their geography, each once; nothing by buyer.
+    assert plan.count("hashpartitioning(order_id") == 2
+    assert "hashpartitioning(user_id" not in plan
+    joined = jobs.build_master_view(spark, folder)
+    twice = joined.where("user_id = 'U0'").groupBy("order_id").count().where("count = 2").count()
+    assert twice == joined.where("user_id = 'U0'").select("order_id").distinct().count() > 0
+    assert {r.persona for r in joined.where("user_id = 'U0'").collect()} == {"persona 0", "persona 899"}
+
+
+def test_crowded_order_ids_keep_their_earliest_row(spark):
+    start = dt.datetime(2024, 3, 1)
+    rows = [order(None if i % 2 else f"O{i % 6}", "P1", 1.0 + i, 1, start - dt.timedelta(hours=i)) for i in range(60)]
+    tx = spark.createDataFrame(rows, schemas.TRANSACTIONS)
+    assert cleaning._crowded(tx, "order_id", 1000) is None
+    found = {r.order_id: r.price for r in cleaning.dedup_orders(tx, most=20).collect()}
+    assert found == {r.order_id: r.price for r in cleaning.dedup_orders(tx).collect()} == {None: 60.0, "O0": 55.0, "O2": 57.0, "O4": 59.0}
