@@ -120,3 +120,19 @@ def test_reports_read_the_last_snapshot_and_newer_batches(spark):
     assert prices(3) == {"O1": 12.0, "O2": 5.0, "O4": 1.0} and batches_read() == {"2"}
     assert write_snapshot(spark, base, 1)
     assert prices(4) == {"O1": 12.0, "O2": 5.0, "O4": 1.0, "O3": 3.0} and batches_read() == {"3"}
+
+
+def test_reading_the_log_never_gathers_a_batch_in_one_task(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _dims(spark, folder)
+    _feed(spark, folder, [[order("O1", "P1", 1.0, 1)], [order("O1", "P1", 2.0, 1, T0 - H), order("O2", "P1", 3.0, 1)]])
+    store = TableStore(spark, os.path.basename(folder))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = clean_orders_stream(spark, folder, store, files_per_batch=1)
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.order_id, r.price) for r in cleaned.collect()) == [("O1", 2.0), ("O2", 3.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
