@@ -93,3 +93,17 @@ def test_one_csv_file_is_replaced_by_a_rerun(spark, tmp_path):
         assert found == {"P1": ("Bar\nnew", None, price), "P2": ("Unknown", "Single", 3.5)}
         assert (output / "price_recommendations.csv").read_text().startswith("product_id,category,pack_size,current_price")
     assert {p.name for p in output.iterdir() if not p.name.startswith(".")} == {"price_recommendations.csv", "tables"}
+
+
+def test_run_up_to_a_time_reads_the_joined_orders_of_the_whole_run(spark):
+    cut = dt.datetime(2025, 10, 1)
+    day = dt.timedelta(days=1)
+    data = write_inputs(spark, {
+        "transactions": [order("1", "A", 2.0, 1, cut - day), order("1", "A", 3.0, 1, cut + day), order("2", "A", -1.0, 1, cut - day),
+                         order("2", "A", 4.0, 1, cut), order("3", "A", 5.0, 1, cut), order("4", "A", 6.0, 1, None),
+                         order("4", "A", 7.0, 1, cut - day)],
+        "product_metadata": [product("A")]})
+    earlier, whole = PricingRun(spark, data, until=cut), PricingRun(spark, data)
+    assert sorted((r.order_id, r.price) for r in earlier.master.collect()) == [("1", 2.0), ("4", 7.0)]
+    assert sorted((r.order_id, r.price) for r in whole.master.collect()) == [("1", 2.0), ("3", 5.0), ("4", 7.0)]
+    assert earlier.master.inputFiles() == whole.master.inputFiles()
