@@ -10,6 +10,7 @@ from builders import T0, order, product, write_inputs
 from pricewise import jobs, schemas
 from pricewise.plans.run import PricingRun
 from pricewise.sources.store import TableStore
+from pricewise.streaming import orders
 from pricewise.streaming.orders import newest_entries, write_snapshot
 from pricewise.streaming import category_revenue_stream, clean_orders_stream, daily_category_revenue_stream
 
@@ -136,3 +137,27 @@ def test_reading_the_log_never_gathers_a_batch_in_one_task(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def _adaptive_in_batches(spark, monkeypatch, report):
+    """The setting under which micro-batches join their orders, where Spark may split a hot buyer's orders."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _dims(spark, folder)
+    _feed(spark, folder, [[order("O1", "P1", 10.0, 1)], [order("O2", "P1", 5.0, 2)]])
+    run = PricingRun(spark, folder)
+    dims = {"products": run.clean_products, "consumers": run.clean_consumers, "geography": run.clean_geography}
+    seen, join = [], orders._contributions
+
+    def noted(kept, *others):
+        seen.append(kept.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return join(kept, *others)
+
+    monkeypatch.setattr(orders, "_contributions", noted)
+    rows = report(spark, folder, TableStore(spark, os.path.basename(folder)), dims, files_per_batch=1).collect()
+    # U1 has two profiles, so each order counts twice.
+    assert [(r.category, r.orders, r.revenue) for r in rows] == [("Bar", 2, 40.0)]
+    return seen
+
+
+def test_category_stream_joins_adaptively(spark, monkeypatch):
+    assert _adaptive_in_batches(spark, monkeypatch, category_revenue_stream) == ["true", "true"]
