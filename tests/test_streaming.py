@@ -161,3 +161,7 @@ def _adaptive_in_batches(spark, monkeypatch, report):
 
 def test_category_stream_joins_adaptively(spark, monkeypatch):
     assert _adaptive_in_batches(spark, monkeypatch, category_revenue_stream) == ["true", "true"]
+
+
+def test_daily_stream_joins_adaptively(spark, monkeypatch):
+    assert _adaptive_in_batches(spark, monkeypatch, daily_category_revenue_stream) == ["true", "true"]
