@@ -170,3 +170,11 @@ def test_crowded_order_ids_keep_their_earliest_row(spark):
     assert cleaning._crowded(tx, "order_id", 1000) is None
     found = {r.order_id: r.price for r in cleaning.dedup_orders(tx, most=20).collect()}
     assert found == {r.order_id: r.price for r in cleaning.dedup_orders(tx).collect()} == {None: 60.0, "O0": 55.0, "O2": 57.0, "O4": 59.0}
+
+
+def test_large_order_tables_are_dealt_out_in_small_shares(spark):
+    tx = spark.createDataFrame([order(f"O{n % 4000}", "P", 1.0, n) for n in range(8000)], schemas.TRANSACTIONS)
+    kept = cleaning.dedup_orders(tx, per_task=100)
+    shares = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 4000 and max(shares) <= 100
+    assert {(r.order_id, r.quantity) for r in kept.collect()} == {(f"O{n}", n) for n in range(4000)}
