@@ -35,6 +35,11 @@ def test_ranks_match_sorting_when_a_group_spans_partitions(spark):
         assert got == [(i, *row) for i, row in enumerate(want, 1)]
 
 
+def test_ranked_rows_are_shuffled_once(spark):
+    found = ranked(spark.createDataFrame(_rows(), "g string, price double, oid string"), ["g"], ["price", "oid"])
+    assert "hashpartitioning" not in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("values", [[3.0, 1.0, None, 2.0, 2.0, 9.0], [5.0], [None], []])
 def test_percentiles_take_the_value_at_the_rank_rounded_up(spark, values):
     row = discrete_percentiles(spark.createDataFrame([(v,) for v in values], "v double"), "v",
