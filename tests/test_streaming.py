@@ -9,7 +9,7 @@ import tempfile
 from builders import T0, order, product, write_inputs
 from pricewise import jobs, schemas
 from pricewise.plans.run import PricingRun
-from pricewise.sources.store import TableStore
+from pricewise.sources.store import TableStore, list_dirs, stored_bytes
 from pricewise.streaming import orders
 from pricewise.streaming.orders import newest_entries, write_snapshot
 from pricewise.streaming import category_revenue_stream, clean_orders_stream, daily_category_revenue_stream
@@ -165,3 +165,16 @@ def test_category_stream_joins_adaptively(spark, monkeypatch):
 
 def test_daily_stream_joins_adaptively(spark, monkeypatch):
     assert _adaptive_in_batches(spark, monkeypatch, daily_category_revenue_stream) == ["true", "true"]
+
+
+def test_a_large_feed_gets_more_state_partitions(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _dims(spark, folder)
+    _feed(spark, folder, [[order("O1", "P1", 10.0, 1, T0)], [order("O2", "P1", 20.0, 2, T0)]])
+    monkeypatch.setattr(orders, "BYTES_PER_PARTITION", -(-stored_bytes(spark, f"{folder}/transactions*.parquet") // 11))
+    store, run = TableStore(spark, os.path.basename(folder)), PricingRun(spark, folder)
+    daily = daily_category_revenue_stream(spark, folder, store, {
+        "products": run.clean_products, "consumers": run.clean_consumers, "geography": run.clean_geography})
+    assert [(r.orders, r.units, r.revenue) for r in daily.collect()] == [(2, 6, 100.0)]
+    state = [n for n in list_dirs(spark, os.path.join(store.path("streams/daily_category_revenue"), "checkpoint", "state", "0")) if n.isdigit()]
+    assert len(state) == 11 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
