@@ -88,3 +88,17 @@ def test_a_hot_product_is_split_over_tasks(spark):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("most", [100, 0])
+def test_only_orders_at_wanted_prices_are_shuffled(spark, master, orders, most):
+    prices = spark.createDataFrame([("hot", 1.25, "a"), ("flat", 1.0, "b"), ("six", 99.0, "c")], "product_id string, price double, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = elasticity._orders_at(master, prices, ["product_id", "price"], most)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan and "LeftSemi" in plan) == (most > 0)
+        assert sorted((r.order_id, r.name) for r in found.collect()) == sorted(
+            (row[2], {"hot": "a", "flat": "b"}[row[0]]) for row in orders if (row[0], row[3]) in {("hot", 1.25), ("flat", 1.0)})
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
