@@ -3,17 +3,18 @@
 Each is one grouped aggregation: partial aggregates are combined map-side,
 so a category or state holding a third of all rows costs one partial row
 per task before the shuffle. Distinct counts add one more shuffle on
-(group, id); the approximate variants replace them with HyperLogLog++
-sketches that also combine map-side.
+(group, id), of orders only those with several joined rows; the approximate
+variants replace them with HyperLogLog++ sketches that also combine map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT, PricingConfig
 from pricewise.functions import exact_mean, exact_sum, round_half_away, utrim
+from pricewise.operators.master import SOLE_ROW
 
 
 def _money(col: str) -> F.Column:
@@ -24,13 +25,27 @@ def _mean_price(col: str = "price") -> F.Column:
     return round_half_away(exact_mean(col), 2)
 
 
+def with_orders(master: DataFrame, by: list[str], *others: Column) -> DataFrame:
+    """The number of distinct order ids per group as `orders`, then `others`.
+
+    The joined table tells which rows are the only ones of their order. All ids
+    are counted in place; only those of other rows are shuffled, to take off repeats.
+    """
+    if SOLE_ROW not in master.columns:
+        return master.groupBy(*by).agg(F.count_distinct("order_id").alias("orders"), *others)
+    counted = master.groupBy(*by).agg(F.count("order_id").alias("orders"), *others)
+    repeats = master.where(~F.col(SOLE_ROW)).groupBy(*by).agg(
+        (F.count_distinct("order_id") - F.count("order_id")).alias("orders"))
+    return counted.unionByName(repeats, allowMissingColumns=True).groupBy(*by).agg(
+        F.sum("orders").alias("orders"), *[F.max(c).alias(c) for c in counted.columns if c not in (*by, "orders")])
+
+
 def category_performance(master: DataFrame, approx_rsd: float | None = None) -> DataFrame:
     """Orders, revenue and mean price per category, highest revenue first."""
-    orders = (F.count_distinct("order_id") if approx_rsd is None
-              else F.approx_count_distinct("order_id", approx_rsd))
-    return (master.groupBy("category")
-            .agg(orders.alias("orders"), _money("revenue").alias("revenue"),
-                 _mean_price().alias("avg_price"))
+    others = _money("revenue").alias("revenue"), _mean_price().alias("avg_price")
+    found = (with_orders(master, ["category"], *others) if approx_rsd is None
+             else master.groupBy("category").agg(F.approx_count_distinct("order_id", approx_rsd).alias("orders"), *others))
+    return (found
             .orderBy(F.desc("revenue"), F.asc("category")))
 
 
@@ -47,17 +62,15 @@ def persona_spend(master: DataFrame, approx_rsd: float | None = None) -> DataFra
 
 def top_states(master: DataFrame, cfg: PricingConfig = DEFAULT) -> DataFrame:
     """The k state and tier pairs with the highest revenue (a top-k report)."""
-    return (master.where(F.col("state").isNotNull())
-            .groupBy("state", "tier_rank")
-            .agg(F.count_distinct("order_id").alias("orders"), _money("revenue").alias("revenue"))
+    return (with_orders(master.where(F.col("state").isNotNull()), ["state", "tier_rank"], _money("revenue").alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc("state"), F.asc("tier_rank"))
             .limit(cfg.top_k))
 
 
 def channel_mix(master: DataFrame) -> DataFrame:
     """Orders, units and revenue per sales channel, highest revenue first; case and outer spaces don't matter."""
-    return (master.groupBy(F.lower(utrim("channel")).alias("channel"))
-            .agg(F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("units"), _money("revenue").alias("revenue"))
+    return (with_orders(master.withColumn("channel", F.lower(utrim("channel"))), ["channel"],
+                        F.sum("quantity").alias("units"), _money("revenue").alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc_nulls_last("channel")))
 
 

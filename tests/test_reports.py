@@ -7,6 +7,8 @@ import pytest
 from builders import T0, order, product, write_inputs
 from pricewise import jobs
 from pricewise.functions import round_exact_cents, utrim
+from pricewise.operators.master import SOLE_ROW
+from pricewise.plans.run import PricingRun
 from pricewise.sources.raw import SchemaMismatch, read_raw_table
 from pricewise.streaming.orders import table_stream
 
@@ -89,3 +91,20 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         read_raw_table(spark, str(tmp_path), "competitor_pricing", "csv").collect()
     (tmp_path / "consumer_insights.csv").write_text('user_id,persona,income_bracket\nU1,"Food\nie",High\n')
     assert [tuple(r) for r in read_raw_table(spark, str(tmp_path), "consumer_insights", "csv").collect()] == [("U1", "Food\nie", "High")]
+
+
+def test_orders_with_several_rows_count_once(spark):
+    folder = write_inputs(spark, {
+        "transactions": [order("O1", "P1", 10.0, 1), order("O2", "P1", 10.0, 1), order("O3", "P1", 10.0, 1, user="U2"),
+                         order("O4", "P2", 10.0, 1, channel="Web "), order(None, "P1", 10.0, 1), order("O5", "P3", 10.0, 1, channel=None)],
+        "product_metadata": [product("P1"), product("P2", "Shake"), product("P2", "Shake"), product("P2", "Bar"), product("P3", "Bar")],
+        "consumer_insights": [("U2", "Foodie", "High"), ("U2", "Gym", "High")],
+        "geography_occasion": [("O1", "Ohio", "Tier 1", "Gift"), ("O2", "Ohio", "Tier 1", "Gift"), ("O2", "Ohio", "Tier 1", "Snack"),
+                               ("O2", "Iowa", "Tier 1", "Gift")]})
+    joined = PricingRun.shared(spark, folder).master
+    assert {(r.order_id, r[SOLE_ROW]) for r in joined.collect()} == {
+        ("O1", True), ("O2", False), ("O3", False), ("O4", False), (None, True), ("O5", True)}
+    assert {(r.category, r.orders, r.revenue) for r in jobs.category_performance(spark, folder).collect()} == {
+        ("Protein Bar", 3, 70.0), ("Shake", 1, 20.0), ("Bar", 2, 20.0)}
+    assert {(r.state, r.orders, r.revenue) for r in jobs.top_states(spark, folder).collect()} == {("Ohio", 2, 30.0), ("Iowa", 1, 10.0)}
+    assert {(r.channel, r.orders, r.units) for r in jobs.channel_mix_report(spark, folder).collect()} == {("web", 4, 10), (None, 1, 1)}
