@@ -178,3 +178,11 @@ def test_large_order_tables_are_dealt_out_in_small_shares(spark):
     shares = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 4000 and max(shares) <= 100
     assert {(r.order_id, r.quantity) for r in kept.collect()} == {(f"O{n}", n) for n in range(4000)}
+
+
+def test_the_view_of_clean_orders_stores_none(spark):
+    folder = write_inputs(spark, {"transactions": [order("O1", "P1", 10.0, 2), order("O1", "P1", 10.0, 3), order("O2", "P1", -1.0, 1)],
+                                  "product_metadata": [product("P1")]})
+    jobs.full_refresh_run(spark, folder)
+    assert PricingRun(spark, folder).store.versions("kept_orders") == []
+    assert [(r.order_id, r.quantity, r.revenue) for r in spark.table("clean_transactions").collect()] == [("O1", 2, 20.0)]
